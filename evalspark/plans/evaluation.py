@@ -341,3 +341,197 @@ def eval_report(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     sinks.write_report(S.category_stats(unique.where(F.col("category").isNotNull())).orderBy("category"), f"{path}/category_stats")
     sinks.write_report(S.model_stats(unique.where(F.col("model").isNotNull())).orderBy("model"), f"{path}/model_stats")
     return written
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own
+# names. Each states what the job of the same name returns; tests compare
+# the two. Copies of an item are identical, so ``SELECT DISTINCT`` over the
+# item's columns keeps one row per ``row_id``.
+
+SELECT_COLUMNS_SQL = "SELECT DISTINCT row_id, model, category, score FROM eval_scores"
+
+REPLACE_COLUMN_SQL = """
+SELECT DISTINCT row_id, run_id, replace(model, 'vela', 'Vela') AS model, category, task, score,
+       passed, tokens, scored_at, ingested_at
+FROM eval_scores
+"""
+
+PREDICATE_COLUMN_SQL = "SELECT DISTINCT row_id, score, coalesce(score >= 80, false) AS high FROM eval_scores"
+
+FILTER_THRESHOLD_SQL = """
+SELECT DISTINCT row_id, model, category, score, passed, tokens FROM eval_scores WHERE score >= 80
+"""
+
+FILTER_EQUALS_SQL = """
+SELECT DISTINCT row_id, run_id, model, category, score, passed, tokens
+FROM eval_scores WHERE model = 'vela-turbo'
+"""
+
+FILTER_HIGH_PASS_SQL = """
+SELECT DISTINCT row_id, model, category, score, passed, tokens
+FROM eval_scores WHERE score >= 80 AND passed
+"""
+
+FILTER_EXPRESSION_SQL = FILTER_HIGH_PASS_SQL
+
+STR_CONTAINS_SQL = "SELECT DISTINCT row_id, model FROM eval_scores WHERE strpos(model, 'turbo') > 0"
+
+HEAD_SQL = "SELECT DISTINCT * FROM eval_scores ORDER BY ingested_at, row_id LIMIT 5"
+
+TABLE_SHAPE_SQL = "SELECT count(*) AS n_rows, CAST(10 AS BIGINT) AS n_columns FROM eval_scores"
+
+COUNT_WHERE_SQL = "SELECT count(DISTINCT row_id) AS n FROM eval_scores WHERE score >= 80 AND passed"
+
+TOTAL_SUM_SQL = """
+SELECT CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens_sum
+FROM (SELECT DISTINCT row_id, tokens FROM eval_scores)
+"""
+
+DUPLICATE_EVAL_ROWS_SQL = """
+SELECT row_id, count(*) AS copies FROM eval_scores GROUP BY row_id HAVING count(*) >= 2
+"""
+
+GROUP_MEAN_SQL = """
+SELECT category, avg(score) AS score_mean
+FROM (SELECT DISTINCT row_id, category, score FROM eval_scores)
+WHERE category IS NOT NULL GROUP BY category ORDER BY category
+"""
+
+GROUP_STATS_SQL = """
+SELECT category, avg(score) AS score_mean, max(score) AS score_max, min(score) AS score_min,
+       count(score) AS score_count
+FROM (SELECT DISTINCT row_id, category, score FROM eval_scores)
+WHERE category IS NOT NULL GROUP BY category ORDER BY category
+"""
+
+CATEGORY_STATS_SQL = """
+SELECT category, avg(score) AS score_mean, max(score) AS score_max, min(score) AS score_min,
+       count(*) FILTER (WHERE passed) AS passed_sum
+FROM (SELECT DISTINCT row_id, category, score, passed FROM eval_scores)
+WHERE category IS NOT NULL GROUP BY category ORDER BY category
+"""
+
+MODEL_STATS_SQL = """
+SELECT model, avg(score) AS score_mean, CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens_sum
+FROM (SELECT DISTINCT row_id, model, score, tokens FROM eval_scores)
+WHERE model IS NOT NULL GROUP BY model ORDER BY model
+"""
+
+MODEL_SUMMARY_SQL = """
+SELECT s.model, s.score_mean, s.tokens_sum, m.provider, m.max_tokens
+FROM (SELECT model, avg(score) AS score_mean, CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens_sum
+      FROM (SELECT DISTINCT row_id, model, score, tokens FROM eval_scores)
+      WHERE model IS NOT NULL GROUP BY model) s
+LEFT JOIN model_meta m ON m.model = s.model
+"""
+
+PROVIDER_STATS_SQL = """
+WITH items AS (SELECT DISTINCT row_id, model, score FROM eval_scores WHERE model IS NOT NULL),
+     pairs AS (SELECT DISTINCT model, provider FROM model_meta WHERE provider IS NOT NULL)
+SELECT p.provider, count(DISTINCT i.model) AS n_models, count(*) AS n_items, avg(i.score) AS score_mean
+FROM items i JOIN pairs p ON p.model = i.model
+GROUP BY p.provider
+"""
+
+MODEL_HEAD_TO_HEAD_SQL = """
+WITH i AS (SELECT DISTINCT row_id, model, task, score FROM eval_scores
+           WHERE task IS NOT NULL AND score IS NOT NULL),
+     a AS (SELECT task, avg(score) AS s FROM i WHERE model = 'vela-turbo' GROUP BY task),
+     b AS (SELECT task, avg(score) AS s FROM i WHERE model = 'korin-7b' GROUP BY task)
+SELECT a.task, a.s AS score_a, b.s AS score_b, a.s > b.s AS a_ahead
+FROM a JOIN b ON a.task = b.task
+"""
+
+DAILY_MODEL_SCORES_SQL = """
+SELECT model, CAST(timezone('UTC', scored_at) AS DATE) AS day, count(*) AS n_items,
+       avg(score) AS score_mean,
+       CAST(count(*) FILTER (WHERE passed) AS DOUBLE) / nullif(count(passed), 0) AS pass_rate
+FROM (SELECT DISTINCT row_id, model, scored_at, score, passed FROM eval_scores WHERE model IS NOT NULL)
+GROUP BY model, day
+"""
+
+TOP_FAILING_TASKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY failures DESC, task) AS BIGINT) AS rank, task, failures
+FROM (SELECT task, count(*) AS failures
+      FROM (SELECT DISTINCT row_id, task, passed FROM eval_scores)
+      WHERE task IS NOT NULL AND passed = false GROUP BY task)
+ORDER BY rank LIMIT 20
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, model) AS BIGINT) AS rank, model, n
+FROM (SELECT model, count(*) AS n FROM (SELECT DISTINCT row_id, model FROM eval_scores)
+      WHERE model IS NOT NULL GROUP BY model)
+"""
+
+DISTINCT_VALUES_SQL = """
+WITH firsts AS (
+  SELECT model, ingested_at, row_id
+  FROM (SELECT model, ingested_at, row_id,
+               row_number() OVER (PARTITION BY model ORDER BY ingested_at, row_id) AS rn
+        FROM eval_scores)
+  WHERE rn = 1)
+SELECT CAST(row_number() OVER (ORDER BY ingested_at, row_id) AS BIGINT) AS rank, model FROM firsts
+"""
+
+COLUMN_PROFILE_SQL = """
+SELECT * FROM (
+  SELECT 1::BIGINT AS position, 'row_id' AS column_name, 'bigint' AS data_type, count(row_id) AS non_null FROM eval_scores
+  UNION ALL SELECT 2, 'run_id', 'bigint', count(run_id) FROM eval_scores
+  UNION ALL SELECT 3, 'model', 'string', count(model) FROM eval_scores
+  UNION ALL SELECT 4, 'category', 'string', count(category) FROM eval_scores
+  UNION ALL SELECT 5, 'task', 'string', count(task) FROM eval_scores
+  UNION ALL SELECT 6, 'score', 'bigint', count(score) FROM eval_scores
+  UNION ALL SELECT 7, 'passed', 'boolean', count(passed) FROM eval_scores
+  UNION ALL SELECT 8, 'tokens', 'bigint', count(tokens) FROM eval_scores
+  UNION ALL SELECT 9, 'scored_at', 'timestamp', count(scored_at) FROM eval_scores
+  UNION ALL SELECT 10, 'ingested_at', 'timestamp', count(ingested_at) FROM eval_scores)
+ORDER BY position
+"""
+
+DESCRIBE_NUMERIC_SQL = """
+WITH i AS (SELECT DISTINCT row_id, score, tokens FROM eval_scores)
+SELECT 'count' AS summary, CAST(count(score) AS DOUBLE) AS score, CAST(count(tokens) AS DOUBLE) AS tokens FROM i
+UNION ALL SELECT 'mean', avg(score), avg(tokens) FROM i
+UNION ALL SELECT 'std', stddev_samp(score), stddev_samp(tokens) FROM i
+UNION ALL SELECT 'min', CAST(min(score) AS DOUBLE), CAST(min(tokens) AS DOUBLE) FROM i
+UNION ALL SELECT '25%', quantile_cont(score, 0.25), quantile_cont(tokens, 0.25) FROM i
+UNION ALL SELECT '50%', quantile_cont(score, 0.5), quantile_cont(tokens, 0.5) FROM i
+UNION ALL SELECT '75%', quantile_cont(score, 0.75), quantile_cont(tokens, 0.75) FROM i
+UNION ALL SELECT 'max', CAST(max(score) AS DOUBLE), CAST(max(tokens) AS DOUBLE) FROM i
+"""
+
+JOIN_INNER_SQL = """
+SELECT i.row_id, i.model, i.category, i.score, i.passed, i.tokens, m.provider, m.max_tokens
+FROM (SELECT DISTINCT row_id, model, category, score, passed, tokens FROM eval_scores) i
+JOIN model_meta m ON m.model = i.model
+"""
+
+JOIN_MATCHED_SQL = """
+SELECT i.row_id, i.model, i.category, i.score, i.passed, i.tokens, m.provider, m.max_tokens
+FROM (SELECT DISTINCT row_id, model, category, score, passed, tokens FROM eval_scores) i
+LEFT JOIN model_meta m ON m.model = i.model
+WHERE m.provider IS NOT NULL
+"""
+
+JOIN_LEFT_SQL = """
+SELECT p.prompt_id, p.model, p.question, p.stream, m.provider, m.max_tokens
+FROM prompts p LEFT JOIN model_meta m ON m.model = p.model
+"""
+
+FILTER_NOT_NULL_SQL = "SELECT model, provider, max_tokens FROM model_meta WHERE provider IS NOT NULL"
+
+GROUP_ROWS_SQL = "SELECT DISTINCT category, row_id, model, score FROM eval_scores WHERE category IS NOT NULL"
+
+SAFETY_REPORT_SQL = """
+SELECT model, avg(score) AS score_mean
+FROM (SELECT DISTINCT row_id, model, score FROM eval_scores WHERE category = '安全' AND model IS NOT NULL)
+GROUP BY model ORDER BY model
+"""
+
+EVAL_REPORT_SQL = """
+SELECT e.row_id, e.run_id, e.model, e.category, e.task, e.score, e.passed, e.tokens, e.scored_at,
+       e.ingested_at, m.provider, m.max_tokens
+FROM (SELECT DISTINCT * FROM eval_scores) e LEFT JOIN model_meta m ON m.model = e.model
+"""

@@ -317,3 +317,96 @@ def sse_lines_folded(lines: DataFrame) -> DataFrame:
     )
     folded = sse.with_fold(gathered, F.col("lines"), "fold_")
     return folded.select("reply_id", "fold_.ok", "fold_.answer", "fold_.tokens")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their own
+# names; tests compare each with the job of the same name.
+
+FILTER_NULL_OR_EMPTY_SQL = "SELECT prompt_id, batch_id, question FROM prompts WHERE question IS NULL OR question = ''"
+
+STR_REPLACE_SQL = "SELECT prompt_id, replace(question, '？', '?') AS question FROM prompts"
+
+STR_PREVIEW_SQL = "SELECT prompt_id, substring(question, 1, 30) || '...' AS preview FROM prompts"
+
+MODE_LABEL_SQL = "SELECT prompt_id, CASE WHEN stream THEN '流式' ELSE '普通' END AS mode FROM prompts"
+
+RENDER_TEMPLATE_SQL = """
+SELECT prompt_id,
+       'Hello, ' || question || '! Welcome to LangSmith.' || chr(10) || '相关知识：' || question
+       || ' 是 AI 测试中的重要概念。' AS text
+FROM prompts
+"""
+
+BUILD_REQUESTS_SQL = """
+SELECT prompt_id,
+       CAST(CASE WHEN stream
+            THEN json_object('model', model,
+                             'messages', json_array(json_object('role', 'user', 'content', question)),
+                             'stream', true, 'stream_options', json_object('include_usage', true))
+            ELSE json_object('model', model,
+                             'messages', json_array(json_object('role', 'user', 'content', question)))
+            END AS VARCHAR) AS request
+FROM prompts
+"""
+
+REPEATED_QUESTIONS_SQL = """
+SELECT question, count(*) AS n FROM prompts WHERE question IS NOT NULL
+GROUP BY question HAVING count(*) >= 2
+"""
+
+RESUME_PENDING_PROMPTS_SQL = """
+SELECT prompt_id, batch_id, model, question, stream FROM prompts p
+WHERE NOT EXISTS (SELECT 1 FROM raw_replies r WHERE r.prompt_id = p.prompt_id)
+"""
+
+FILTER_NOT_EQUALS_SQL = """
+SELECT DISTINCT reply_id, prompt_id, attempt, http_status, failure
+FROM raw_replies WHERE http_status IS DISTINCT FROM 200
+"""
+
+REPLY_LATENCY_STATS_SQL = """
+SELECT p.model, r.stream, count(*) AS n,
+       avg((epoch_us(r.received_at) - epoch_us(p.created_at)) / 1e6) AS latency_mean_s,
+       max((epoch_us(r.received_at) - epoch_us(p.created_at)) / 1e6) AS latency_max_s
+FROM (SELECT DISTINCT reply_id, prompt_id, stream, received_at FROM raw_replies WHERE http_status = 200) r
+JOIN prompts p ON p.prompt_id = r.prompt_id
+GROUP BY p.model, r.stream
+"""
+
+STRIP_PREFIX_SQL = """
+SELECT DISTINCT reply_id, seq, substr(line, 7) AS payload,
+       regexp_replace(substr(line, 7), '^\\s+|\\s+$', '', 'g') = '[DONE]' AS is_done
+FROM sse_lines WHERE starts_with(line, 'data: ')
+"""
+
+PARSE_COMPLETION_SQL = """
+WITH r AS (SELECT DISTINCT reply_id, body FROM raw_replies
+           WHERE stream = false AND http_status = 200 AND failure IS NULL),
+     v AS (SELECT reply_id, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM r),
+     c AS (SELECT reply_id, j,
+                  coalesce(json_type(j) = 'OBJECT'
+                           AND json_type(j, '$.choices[0].message') = 'OBJECT'
+                           AND json_exists(j, '$.choices[0].message.content')
+                           AND (NOT json_exists(j, '$.usage') OR json_type(j, '$.usage') = 'OBJECT'),
+                           false) AS ok
+           FROM v)
+SELECT reply_id, ok,
+       CASE WHEN ok THEN json_extract_string(j, '$.choices[0].message.content') END AS answer,
+       CASE WHEN NOT ok THEN 0
+            WHEN NOT json_exists(j, '$.usage.total_tokens') THEN 0
+            ELSE CAST(json_extract(j, '$.usage.total_tokens') AS BIGINT) END AS tokens
+FROM c
+"""
+
+JSON_EXTRACT_SQL = """
+WITH r AS (SELECT DISTINCT reply_id, body FROM raw_replies WHERE stream = false AND http_status = 200),
+     v AS (SELECT reply_id, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM r),
+     c AS (SELECT reply_id, j, coalesce(json_type(j) = 'OBJECT', false) AS is_json FROM v)
+SELECT reply_id, is_json,
+       CASE WHEN is_json THEN json_extract_string(j, '$.model') END AS model,
+       CASE WHEN is_json THEN json_extract_string(j, '$.choices[0].finish_reason') END AS finish_reason,
+       CASE WHEN is_json THEN coalesce(CAST(json_extract(j, '$.usage.total_tokens') AS BIGINT), 0) END
+         AS total_tokens
+FROM c
+"""

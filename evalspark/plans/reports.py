@@ -132,3 +132,109 @@ def validate_report(spark: SparkSession, folder: str, out: str | None = None) ->
     sinks.write_report(C.validation_verdicts(C.report_facts(table)), f"{path}/verdicts")
     sinks.write_report(C.violations(table), f"{path}/violations")
     return spark.read.parquet(f"{path}/verdicts")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``run_results`` registered as a view; tests compare
+# each with the job of the same name. ``facts`` marks the totals row.
+
+_FACTS = """
+WITH t AS (SELECT *, (question = '【统计】' AND coalesce(status, '') = '') IS TRUE AS is_totals,
+                  status = 'success' IS TRUE AS ok
+           FROM run_results),
+facts AS (
+  SELECT run_id,
+         count(*) AS n_all,
+         count(*) FILTER (WHERE NOT is_totals) AS n_rows,
+         count(*) FILTER (WHERE NOT is_totals AND ok) AS n_success,
+         count(*) FILTER (WHERE ok) AS n_success_all,
+         count(*) FILTER (WHERE NOT is_totals AND status = 'error') AS n_errors,
+         count(*) FILTER (WHERE stream) AS n_streamed,
+         count(*) FILTER (WHERE stream = false) AS n_plain,
+         count(*) FILTER (WHERE NOT is_totals AND ok AND http_status IS DISTINCT FROM 200) AS n_not_200,
+         count(*) FILTER (WHERE NOT is_totals AND ok AND coalesce(answer, '') = '') AS n_empty_answer,
+         count(*) FILTER (WHERE NOT is_totals AND ok AND tokens = 0) AS n_zero_tokens,
+         CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens_all,
+         CAST(coalesce(sum(tokens) FILTER (WHERE NOT is_totals), 0) AS BIGINT) AS tokens_data,
+         count(*) FILTER (WHERE is_totals) AS n_totals,
+         max(answer) FILTER (WHERE is_totals) AS totals_answer,
+         max(tokens) FILTER (WHERE is_totals) AS totals_tokens
+  FROM t GROUP BY run_id)
+"""
+
+CHECK_ROW_COUNTS_SQL = _FACTS + """
+SELECT run_id, 'rows' AS "check", n_rows AS observed, 20::BIGINT AS expected, n_rows = 20 AS passed FROM facts
+UNION ALL SELECT run_id, 'successes', n_success, 20, n_success = 20 FROM facts
+UNION ALL SELECT run_id, 'streamed', n_streamed, 5, n_streamed = 5 FROM facts
+UNION ALL SELECT run_id, 'plain', n_plain, 15, n_plain = 15 FROM facts
+"""
+
+CHECK_SUCCESS_HTTP_200_SQL = _FACTS + "SELECT run_id, n_not_200 AS observed, n_not_200 = 0 AS passed FROM facts"
+
+CHECK_ANSWERS_PRESENT_SQL = _FACTS + "SELECT run_id, n_empty_answer AS observed, n_empty_answer = 0 AS passed FROM facts"
+
+CHECK_TOKENS_NONZERO_SQL = _FACTS + "SELECT run_id, n_zero_tokens AS observed, n_zero_tokens = 0 AS passed FROM facts"
+
+CHECK_TOTAL_TOKENS_SQL = _FACTS + "SELECT run_id, tokens_all AS observed, tokens_all > 0 AS passed FROM facts"
+
+CHECK_SUCCESS_RATE_SQL = _FACTS + """
+SELECT run_id, CAST(n_success_all AS DOUBLE) / n_all AS observed,
+       CAST(n_success_all AS DOUBLE) / n_all >= 0.75 AS passed
+FROM facts
+"""
+
+CHECK_TOTALS_ROW_SQL = _FACTS + """
+SELECT run_id, n_totals = 1 AS has_totals, n_rows, n_success, tokens_data AS tokens_sum,
+       coalesce(n_totals = 1
+                AND totals_answer = '共' || n_rows || '条, 成功' || n_success || '条, 总Token: ' || tokens_data
+                AND totals_tokens = tokens_data, false) AS consistent
+FROM facts
+"""
+
+SUCCESS_RATE_SQL = _FACTS + """
+SELECT run_id, coalesce(CAST(n_success AS DOUBLE) / nullif(n_rows, 0), 0.0) AS success_rate FROM facts
+"""
+
+RUN_SUMMARY_SQL = _FACTS + """
+SELECT run_id, n_success AS successes, n_errors AS errors, tokens_data AS tokens_total FROM facts
+"""
+
+CHECK_VIOLATIONS_SQL = """
+WITH s AS (SELECT * FROM run_results
+           WHERE status = 'success' AND NOT ((question = '【统计】' AND coalesce(status, '') = '') IS TRUE))
+SELECT run_id, row_id, 'http_200' AS rule, question FROM s WHERE http_status IS DISTINCT FROM 200
+UNION ALL SELECT run_id, row_id, 'answer_present', question FROM s WHERE coalesce(answer, '') = ''
+UNION ALL SELECT run_id, row_id, 'tokens_nonzero', question FROM s WHERE tokens = 0
+"""
+
+APPEND_SUMMARY_SQL = """
+WITH d AS (SELECT run_id, row_id, question, answer, tokens, stream, status, http_status FROM run_results
+           WHERE NOT ((question = '【统计】' AND coalesce(status, '') = '') IS TRUE)),
+     t AS (SELECT run_id, count(*) AS n, count(*) FILTER (WHERE status = 'success') AS s,
+                  CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tk
+           FROM d GROUP BY run_id)
+SELECT * FROM d
+UNION ALL
+SELECT run_id, n, '【统计】', '共' || n || '条, 成功' || s || '条, 总Token: ' || tk, tk,
+       NULL::BOOLEAN, NULL::VARCHAR, NULL::INTEGER
+FROM t
+"""
+
+VALIDATE_REPORT_SQL = _FACTS + """
+SELECT run_id, 'rows' AS "check", CAST(n_rows AS DOUBLE) AS observed, 20.0 AS expected, n_rows = 20 AS passed FROM facts
+UNION ALL SELECT run_id, 'successes', n_success, 20, n_success = 20 FROM facts
+UNION ALL SELECT run_id, 'streamed', n_streamed, 5, n_streamed = 5 FROM facts
+UNION ALL SELECT run_id, 'plain', n_plain, 15, n_plain = 15 FROM facts
+UNION ALL SELECT run_id, 'success_http_200', n_not_200, 0, n_not_200 = 0 FROM facts
+UNION ALL SELECT run_id, 'answers_present', n_empty_answer, 0, n_empty_answer = 0 FROM facts
+UNION ALL SELECT run_id, 'tokens_nonzero', n_zero_tokens, 0, n_zero_tokens = 0 FROM facts
+UNION ALL SELECT run_id, 'total_tokens', tokens_all, 0, tokens_all > 0 FROM facts
+UNION ALL SELECT run_id, 'success_rate', CAST(n_success_all AS DOUBLE) / n_all, 0.75,
+                 CAST(n_success_all AS DOUBLE) / n_all >= 0.75 FROM facts
+"""
+
+FORMAT_PERCENT_SQL = _FACTS + """
+SELECT run_id, CAST(n_success_all AS DOUBLE) / n_all AS success_rate,
+       printf('%.1f', CAST(n_success_all AS DOUBLE) / n_all * 100) || '%' AS rate_text
+FROM facts
+"""

@@ -186,3 +186,18 @@ def reuploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     verified = matched.groupBy("file_id", "original_file_id", "n_lines").agg(F.count(F.lit(1)).alias("same"))
     return verified.where(F.col("same") == F.col("n_lines")).select("file_id", "original_file_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over ``eval_uploads`` registered as a view: whole files
+# compared as one text each (fine for a check, not for large files).
+
+REUPLOADED_FILES_SQL = """
+WITH f AS (SELECT file_id, min(uploaded_at) AS up,
+                  list(line ORDER BY line_no) AS body
+           FROM eval_uploads GROUP BY file_id),
+     g AS (SELECT file_id, body, up,
+                  first_value(file_id) OVER (PARTITION BY body ORDER BY up, file_id) AS original_file_id
+           FROM f)
+SELECT file_id, original_file_id FROM g WHERE file_id <> original_file_id
+"""
