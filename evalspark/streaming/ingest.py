@@ -1 +1,41 @@
-"""placeholder"""
+"""Continuous merge of the evaluation log into a curated table keyed by ``row_id``.
+
+Each micro-batch drops repeated deliveries within itself and appends only the
+rows whose ``row_id`` the curated table lacks (:func:`evalspark.sources.sinks.insert_new_rows`).
+That merge is idempotent, so a batch replayed after a crash, or a replay of
+the whole log, leaves the table unchanged. Late rows are kept whatever their
+arrival time: no watermark limits how late a copy may come.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from evalspark import config, schemas
+from evalspark.sources import sinks
+from evalspark.sources.tables import stream_table
+from evalspark.streaming.runner import run_available_now
+
+
+def upsert_batches(path: str, keys: list[str]):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        sinks.insert_new_rows(batch, path, keys)
+
+    return merge
+
+
+def eval_scores_ingest_stream(
+    spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Merge the evaluation log in ``folder`` into the curated table and return the table."""
+    base = config.work_path(spark, "eval_scores_ingest_stream", folder)
+    path = table or f"{base}/curated"
+    query = (
+        stream_table(spark, folder, "eval_scores", max_files_per_trigger)
+        .writeStream.foreachBatch(upsert_batches(path, ["row_id"]))
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available_now(query)
+    return sinks.read_store(spark, path, schemas.EVAL_SCORES).select(*schemas.EVAL_SCORES.fieldNames())

@@ -1 +1,91 @@
-"""placeholder"""
+"""Hourly item counts and mean scores per model over the evaluation log as a stream.
+
+Items that arrive more than a day after they were scored are late and left
+out (a stateless filter). The watermark on ``scored_at`` trails the newest
+score by a day, which every kept item satisfies, so no kept item is dropped;
+copies of an item are removed within that watermark. Windows are written in
+append mode to a Parquet file sink, each exactly once when the watermark
+passes its end and it can no longer change.
+
+When a run stops because the log is exhausted, windows the watermark has not
+yet closed are computed by the same aggregation over the recent tail of the
+log (a batch read pruned by ``scored_at``) and written as provisional rows;
+they are replaced on every run and never overlap the final ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evalspark import config
+from evalspark.operators.relational import one_per_key
+from evalspark.sources.tables import read_table, stream_table
+from evalspark.streaming.runner import run_available_now
+
+LATENESS = "24 hours"
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """Items with a model that arrived at most a day after scoring."""
+    on_time = F.col("ingested_at") <= F.col("scored_at") + F.expr(f"INTERVAL {LATENESS}")
+    return df.where(F.col("model").isNotNull() & on_time).select("row_id", "model", "score", "scored_at")
+
+
+def hourly(df: DataFrame) -> DataFrame:
+    w = F.window("scored_at", "1 hour")
+    agg = df.groupBy(w.alias("w"), "model").agg(F.count(F.lit(1)).alias("n_items"), F.avg("score").alias("score_mean"))
+    return agg.select(
+        "model", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_items", "score_mean"
+    )
+
+
+def hourly_stream(events: DataFrame) -> DataFrame:
+    deduped = kept(events).withWatermark("scored_at", LATENESS).dropDuplicatesWithinWatermark(["row_id"])
+    return hourly(deduped)
+
+
+def _hour_floor(ts: Column) -> Column:
+    return F.date_trunc("hour", ts)
+
+
+def windowed_scores_stream(
+    spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the hourly aggregation over the log in ``folder``; return final and provisional windows."""
+    base = out or config.work_path(spark, "windowed_scores_stream", folder)
+    final, provisional = f"{base}/final", f"{base}/provisional"
+    query = (
+        hourly_stream(stream_table(spark, folder, "eval_scores", max_files_per_trigger))
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True)
+        .start(final)
+    )
+    run_available_now(query)
+    watermark = _watermark(query)
+    tail = kept(read_table(spark, folder, "eval_scores"))
+    if watermark is not None:
+        tail = tail.where(F.col("scored_at") >= _hour_floor(F.lit(watermark).cast("timestamp")))
+    hourly(one_per_key(tail, ["row_id"])).write.mode("overwrite").parquet(provisional)
+    columns = ["model", "window_start", "window_end", "n_items", "score_mean"]
+    done = spark.read.parquet(final).select(*columns) if _has_rows_folder(spark, final) else None
+    pending = spark.read.parquet(provisional).select(*columns)
+    return pending if done is None else done.unionByName(pending)
+
+
+def _watermark(query) -> str | None:
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark or mark.startswith("1970-01-01"):
+        return None
+    return mark
+
+
+def _has_rows_folder(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
