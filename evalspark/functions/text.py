@@ -81,4 +81,5 @@ def sse_payload(line: Column) -> Column:
 
 def is_end_marker(payload: Column) -> Column:
     """True when the payload trims to the end-of-stream marker."""
-    return F.coalesce(strip_white_space(payload) == F.lit(_SSE_END_MARKER), F.lit(False))
+    trimmed = F.when(payload.contains(_SSE_END_MARKER), strip_white_space(payload) == F.lit(_SSE_END_MARKER))
+    return F.coalesce(trimmed, F.lit(False))

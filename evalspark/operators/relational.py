@@ -17,14 +17,37 @@ META_COLUMNS = ("provider", "max_tokens")
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key.
-
-    For tables whose rows with equal keys are identical copies this removes
-    the copies. It is one shuffle on the key; partial aggregation before the
-    shuffle drops copies that share a partition. Project the needed columns
-    first so the shuffle moves only those.
+    """Keep one row per key, for tables whose rows with equal keys are identical copies.
+
+    Because copies agree in every column, removing exact duplicate rows keeps
+    exactly one row per key. That is planned as a hash aggregation on the
+    projected columns, with partial de-duplication inside each partition
+    before the single shuffle; a ``dropDuplicates(keys)`` would keep
+    ``first()`` of string columns, which forces a sort-based aggregation.
+    Project the needed columns (including ``keys``) first, so the shuffle
+    moves only those.
+    """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not among {df.columns}")
+    return df.distinct()
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a freshly scanned table over the cluster before CPU-heavy row work.
+
+    A scan yields one task per file split; a table stored as a few large row
+    groups can give fewer tasks than there are cores, and per-row parsing
+    would then run on a few cores. Only then the rows are repartitioned
+    (by ``keys`` when given, so a later de-duplication on them needs no
+    further shuffle). A large table already scans into many splits and is
+    left as it is. Call it on a scan (plus filters and projections), before
+    any shuffle.
     """
-    return df.dropDuplicates(list(keys))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
 
 
 def select_columns(df: DataFrame, *columns: str) -> DataFrame:

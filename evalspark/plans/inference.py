@@ -41,6 +41,14 @@ def replies(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_replies")
 
 
+def replies_to_parse(spark: SparkSession, folder: str, where=None, key: str = "reply_id") -> DataFrame:
+    """Stored attempts, filtered at the scan, spread over the cluster for parsing."""
+    df = replies(spark, folder)
+    if where is not None:
+        df = df.where(where)
+    return R.spread(df, key)
+
+
 # ---------------------------------------------------------------- prompts
 
 
@@ -95,7 +103,7 @@ def resume_pending_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def classified(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every stored attempt classified, copies removed (one row per ``reply_id``)."""
-    rows = I.classify_replies(replies(spark, folder), keep=keep)
+    rows = I.classify_replies(replies_to_parse(spark, folder), keep=keep)
     return R.one_per_key(rows, ["reply_id"])
 
 
@@ -106,23 +114,23 @@ def classify_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Answer and tokens of each plain 200 reply that came with a response."""
-    plain = replies(spark, folder).where(
-        (F.col("stream") == F.lit(False)) & (F.col("http_status") == F.lit(200)) & F.col("failure").isNull()
+    plain = replies_to_parse(
+        spark, folder, (F.col("stream") == F.lit(False)) & (F.col("http_status") == F.lit(200)) & F.col("failure").isNull()
     )
     return R.one_per_key(I.parse_completions(plain.select("reply_id", "body")), ["reply_id"])
 
 
 def assemble_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Answer and tokens of each streamed 200 reply, folded from its SSE body."""
-    streamed = replies(spark, folder).where(
-        (F.col("stream") == F.lit(True)) & (F.col("http_status") == F.lit(200)) & F.col("failure").isNull()
+    streamed = replies_to_parse(
+        spark, folder, (F.col("stream") == F.lit(True)) & (F.col("http_status") == F.lit(200)) & F.col("failure").isNull()
     )
     return R.one_per_key(I.assemble_streams(streamed.select("reply_id", "body")), ["reply_id"])
 
 
 def json_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Model, finish reason and total tokens read from plain 200 bodies, tolerating bad JSON."""
-    plain = replies(spark, folder).where((F.col("stream") == F.lit(False)) & (F.col("http_status") == F.lit(200)))
+    plain = replies_to_parse(spark, folder, (F.col("stream") == F.lit(False)) & (F.col("http_status") == F.lit(200)))
     return R.one_per_key(I.extract_reply_fields(plain.select("reply_id", "body")), ["reply_id"])
 
 
@@ -154,7 +162,7 @@ def reply_outcome_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Prompts per number of attempts, and how many of them finally succeeded."""
-    rows = I.classify_replies(replies(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
+    rows = I.classify_replies(replies_to_parse(spark, folder, key="prompt_id"), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
     last = I.final_attempts(rows, ["status"])
     return last.groupBy("n_attempts").agg(
         F.count(F.lit(1)).alias("prompts"),
@@ -196,7 +204,7 @@ def answer_length_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: prompts, attempted, pending, and finally successful prompts."""
-    rows = I.classify_replies(replies(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
+    rows = I.classify_replies(replies_to_parse(spark, folder, key="prompt_id"), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
     last = I.final_attempts(rows, ["status"]).select("prompt_id", "status")
     joined = prompts(spark, folder).select("prompt_id", "batch_id").join(last, "prompt_id", "left")
     return joined.groupBy("batch_id").agg(
@@ -216,7 +224,7 @@ def inference_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     Each prompt with attempts gives one data row from its last attempt; each
     batch with data rows gets a totals row computed before it is appended.
     """
-    rows = I.classify_replies(replies(spark, folder), keep=("attempt",))
+    rows = I.classify_replies(replies_to_parse(spark, folder, key="prompt_id"), keep=("attempt",))
     last = I.final_attempts(rows, ["stream", "status", "http_status", "answer", "tokens"])
     data = prompts(spark, folder).select("prompt_id", "batch_id", "question").join(last, "prompt_id")
     data = data.select("batch_id", "prompt_id", "question", "answer", "tokens", "stream", "status", "http_status")

@@ -42,6 +42,11 @@ def uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "eval_uploads")
 
 
+def uploads_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload lines spread over the cluster for parsing."""
+    return R.spread(uploads(spark, folder))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.regexp_extract(field, r'^"(.*)"$', 1)
     text = F.when(field.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -105,7 +110,7 @@ def classify_upload_lines(lines: DataFrame) -> DataFrame:
 
 def parsed_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Typed evaluation rows of every line that parses (no writes)."""
-    rows = classify_upload_lines(uploads(spark, folder)).where(~F.col("bad"))
+    rows = classify_upload_lines(uploads_to_parse(spark, folder)).where(~F.col("bad"))
     return rows.select(*PARSED_UPLOAD.fieldNames())
 
 
@@ -124,7 +129,7 @@ def ingest_eval_uploads(
     target = target or f"{base}/eval_rows"
     quarantine = quarantine or f"{base}/quarantine"
     staging = f"{base}/staging"
-    sinks.write_report(classify_upload_lines(uploads(spark, folder)), staging)
+    sinks.write_report(classify_upload_lines(uploads_to_parse(spark, folder)), staging)
     staged = spark.read.parquet(staging)
     good = staged.where(~F.col("bad")).select(*PARSED_UPLOAD.fieldNames())
     sinks.insert_new_rows(good, target, ["file_id", "line_no"])
