@@ -248,7 +248,7 @@ def inference_report(spark: SparkSession, folder: str, out: str | None = None) -
     per batch, writes the report partitioned by batch (replacing earlier
     reports of the same batches) and returns the written report. The
     per-batch success count, error count and token total are in
-    :func:`batch_summary`.
+    :func:`batch_summary` (or :func:`summarize_batches` of the written report).
     """
     path = out or config.work_path(spark, "inference_report", folder)
     sinks.write_report(inference_result_rows(spark, folder), path, partition_by=["batch_id"])
@@ -256,8 +256,8 @@ def inference_report(spark: SparkSession, folder: str, out: str | None = None) -
     return written.select("batch_id", "prompt_id", "question", "answer", "tokens", "stream", "status", "http_status")
 
 
-def batch_summary(report: DataFrame) -> DataFrame:
-    """Success count, error count and token total per batch of a written report."""
+def summarize_batches(report: DataFrame) -> DataFrame:
+    """Success count, error count and token total per batch of an inference report."""
     data = report.where(F.col("prompt_id").isNotNull())
     return data.groupBy("batch_id").agg(
         F.count_if(F.col("status") == F.lit(schemas.SUCCESS)).alias("successes"),
@@ -266,6 +266,15 @@ def batch_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Success count, error count and token total of each inference batch.
+
+    The numbers an inference run reports per batch, derived from the stored
+    replies (one row per prompt, its last attempt) without writing anything.
+    """
+    return summarize_batches(inference_result_rows(spark, folder))
+
+
 def raw_reply_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge raw replies into the reply store, one row per ``reply_id``.
 

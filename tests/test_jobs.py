@@ -84,8 +84,12 @@ def test_inference_report_matches_brute_force(spark, tmp_path):
         n, s, tk = len(mine), sum(r.status == "success" for r in mine), sum(r.tokens or 0 for r in mine)
         assert (t.question, t.answer, t.tokens) == ("【统计】", f"共{n}条, 成功{s}条, 总Token: {tk}", tk)
     assert len(totals) == len({r.batch_id for r in data})
-    summary = {r.batch_id: r for r in P.batch_summary(report).collect()}
+    summary = {r.batch_id: r for r in P.summarize_batches(report).collect()}
     assert set(summary) == {t.batch_id for t in totals}
+    for t in totals:
+        s = summary[t.batch_id]
+        assert t.answer == f"共{s.successes + s.errors}条, 成功{s.successes}条, 总Token: {s.tokens_total}"
+    assert sorted(tuple(r) for r in P.batch_summary(spark, folder).collect()) == sorted(tuple(r) for r in summary.values())
 
 
 def test_batch_progress_and_retry_profile_agree(spark):
