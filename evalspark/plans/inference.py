@@ -12,6 +12,8 @@ then moves the small classified rows instead of the reply bodies.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,18 +190,25 @@ def reply_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_length_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer length in code points and tokens of successful attempts, per model and mode."""
-    ok = classified(spark, folder).where((F.col("status") == F.lit(schemas.SUCCESS)) & F.col("answer").isNotNull())
+    """Answer length in code points and tokens of successful attempts, per model and mode.
+
+    The success condition is applied inside the aggregates rather than as a
+    filter: a filter on classified columns would be pushed below the
+    classification and repeat the whole body parse inside the predicate.
+    """
+    rows = classified(spark, folder)
+    ok = (F.col("status") == F.lit(schemas.SUCCESS)) & F.col("answer").isNotNull()
     models = prompts(spark, folder).select("prompt_id", "model")
-    return (
-        ok.join(models, "prompt_id")
+    stats = (
+        rows.join(models, "prompt_id")
         .groupBy("model", "stream")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(F.char_length("answer")).alias("chars_mean"),
-            F.avg("tokens").alias("tokens_mean"),
+            F.count_if(ok).alias("n"),
+            F.avg(F.when(ok, F.char_length("answer"))).alias("chars_mean"),
+            F.avg(F.when(ok, F.col("tokens"))).alias("tokens_mean"),
         )
     )
+    return stats.where(F.col("n") > F.lit(0))
 
 
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +312,8 @@ def batch_call(
     by ``(prompt_id, attempt)``; delivery to the endpoint is at least once
     if a task dies mid-call. Without an endpoint URL (argument or the
     ``spark.evalspark.endpoint.url`` setting) every call is recorded as a
-    connection failure. Returns the store.
+    connection failure. Each run's raw attempts land in their own folder
+    next to the store before the merge. Returns the store.
     """
     path = store or config.work_path(spark, "batch_call", folder)
     url = spark.conf.get("spark.evalspark.endpoint.url", None)
@@ -318,7 +328,11 @@ def batch_call(
         transport,
         parallelism or spark.sparkContext.defaultParallelism,
     )
-    sinks.insert_new_rows(I.with_reply_ids(attempts), path, ["prompt_id", "attempt"])
+    # The calling stage writes its own output (no shuffle after it), so a
+    # failure further on can never re-run calls; the merge reads that copy.
+    landed = f"{path}_attempts/{uuid.uuid4().hex}"
+    I.with_reply_ids(attempts).write.parquet(landed)
+    sinks.insert_new_rows(spark.read.parquet(landed), path, ["prompt_id", "attempt"])
     return sinks.read_store(spark, path).select(*RAW_REPLY_COLUMNS)
 
 

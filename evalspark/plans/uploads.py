@@ -108,10 +108,21 @@ def classify_upload_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def good_rows(classified: DataFrame) -> DataFrame:
+    """Typed rows of the lines that parse.
+
+    Kept with a generator (zero or one row per line) instead of a filter:
+    a filter on ``bad`` would be pushed below the parsing projection and
+    parse every line a second time inside the predicate.
+    """
+    names = PARSED_UPLOAD.fieldNames()
+    keep = F.when(~F.col("bad"), F.array(F.struct(*names))).otherwise(F.array())
+    return classified.select(F.inline(keep))
+
+
 def parsed_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Typed evaluation rows of every line that parses (no writes)."""
-    rows = classify_upload_lines(uploads_to_parse(spark, folder)).where(~F.col("bad"))
-    return rows.select(*PARSED_UPLOAD.fieldNames())
+    return good_rows(classify_upload_lines(uploads_to_parse(spark, folder)))
 
 
 def ingest_eval_uploads(

@@ -85,14 +85,16 @@ def read_existing(df: DataFrame, path: str) -> DataFrame | None:
         raise
 
 
-def insert_new_rows(df: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> DataFrame:
+def insert_new_rows(df: DataFrame, path: str, keys: Sequence[str], buckets: int = 32) -> None:
     """Append the rows of ``df`` whose key is not yet stored at ``path``.
 
     The store is partitioned by a hash bucket of the key, so the lookup of
     existing keys reads only the buckets a batch touches (dynamic partition
-    pruning) instead of the whole store. Rows repeated within ``df`` are
-    written once. Running the same input again appends nothing, which makes
-    the merge safe to retry after a crash. Returns the rows that were new.
+    pruning) instead of the whole store, and each batch writes one file per
+    bucket it touches. Rows repeated within ``df`` are written once. Running
+    the same input again appends nothing, which makes the merge safe to
+    retry after a crash. Choose ``buckets`` so that one bucket of the grown
+    store stays a few hundred megabytes.
     """
     keys = list(keys)
     fresh = df.dropDuplicates(keys).withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
@@ -104,9 +106,8 @@ def insert_new_rows(df: DataFrame, path: str, keys: Sequence[str], buckets: int
             .where(F.col("already_stored").isNull())
             .drop("already_stored")
         )
-    fresh = fresh.select(*df.columns, KEY_BUCKET)
+    fresh = fresh.select(*df.columns, KEY_BUCKET).repartition(KEY_BUCKET)
     fresh.write.mode("append").partitionBy(KEY_BUCKET).option("compression", "zstd").parquet(path)
-    return fresh.drop(KEY_BUCKET)
 
 
 def read_store(df_or_spark, path: str, schema: T.StructType | None = None) -> DataFrame:

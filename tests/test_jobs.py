@@ -28,7 +28,8 @@ def test_spreadsheet_csv_has_bom_and_python_booleans(spark, tmp_path):
 def test_insert_new_rows_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "store")
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k bigint, v string")
-    assert sinks.insert_new_rows(df, path, ["k"]).count() == 2
+    sinks.insert_new_rows(df, path, ["k"])
+    assert sinks.read_store(spark, path).count() == 2
     sinks.insert_new_rows(df, path, ["k"])
     more = spark.createDataFrame([(2, "b"), (3, "c")], "k bigint, v string")
     sinks.insert_new_rows(more, path, ["k"])
