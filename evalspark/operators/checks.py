@@ -181,16 +181,21 @@ def required_columns_verdict(
     required: Sequence[str] = REQUIRED_RESULT_COLUMNS,
     ignore: Sequence[str] = schemas.REPORT_BOOKKEEPING_COLUMNS,
 ) -> DataFrame:
-    """``missing, extra, passed`` for a table's column names; reads no data."""
+    """``missing, extra, passed`` for a table's column names; reads no data.
+
+    The one-row verdict is built from literals in the JVM, so no Python
+    worker is started for it.
+    """
     missing, extra = column_differences(columns, required, ignore)
-    schema = T.StructType(
-        [
-            T.StructField("missing", T.ArrayType(T.StringType())),
-            T.StructField("extra", T.ArrayType(T.StringType())),
-            T.StructField("passed", T.BooleanType()),
-        ]
+
+    def names(values: list[str]):
+        return F.array(*[F.lit(v) for v in values]).cast(T.ArrayType(T.StringType()))
+
+    return spark.range(1).select(
+        names(missing).alias("missing"),
+        names(extra).alias("extra"),
+        F.lit(not missing and not extra).alias("passed"),
     )
-    return spark.createDataFrame([(missing, extra, not missing and not extra)], schema)
 
 
 def data_rows(reports: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def classify_replies_stream(
     query = (
         classify_replies(stream_table(spark, folder, "raw_replies", max_files_per_trigger))
         .writeStream.foreachBatch(upsert_batches(path, ["reply_id"]))
-        .option("checkpointLocation", f"{base}/checkpoint")
+        .option("checkpointLocation", f"{path}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )

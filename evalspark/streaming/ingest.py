@@ -27,13 +27,17 @@ def upsert_batches(path: str, keys: list[str]):
 def eval_scores_ingest_stream(
     spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merge the evaluation log in ``folder`` into the curated table and return the table."""
+    """Merge the evaluation log in ``folder`` into the curated table and return the table.
+
+    The stream's checkpoint lives inside the table folder (``_checkpoint``,
+    which table readers skip), so a table and its progress move together.
+    """
     base = config.work_path(spark, "eval_scores_ingest_stream", folder)
     path = table or f"{base}/curated"
     query = (
         stream_table(spark, folder, "eval_scores", max_files_per_trigger)
         .writeStream.foreachBatch(upsert_batches(path, ["row_id"]))
-        .option("checkpointLocation", f"{base}/checkpoint")
+        .option("checkpointLocation", f"{path}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )

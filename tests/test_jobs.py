@@ -163,10 +163,13 @@ def test_ingest_stream_keeps_one_row_per_item_and_replays(spark, tmp_path):
     table = str(tmp_path / "curated")
     first = ingest.eval_scores_ingest_stream(spark, folder, table=table)
     assert_same(first, folder, "SELECT DISTINCT * FROM eval_scores")
-    # A second run over the same log, under a new checkpoint, replays the whole log.
-    spark.conf.set("spark.sql.streaming.checkpointLocation", str(tmp_path / "other"))
     again = ingest.eval_scores_ingest_stream(spark, folder, table=table)
     assert again.count() == first.count()
+    # Replaying the whole log (its progress forgotten) leaves the table unchanged.
+    from evalspark.sources import sinks as S
+
+    S.insert_new_rows(spark.read.parquet(f"{folder}/eval_scores.parquet"), table, ["row_id"])
+    assert S.read_store(spark, table).count() == first.count()
 
 
 def test_windowed_scores_match_batch_sql(spark, tmp_path):
