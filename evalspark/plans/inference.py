@@ -291,7 +291,7 @@ def raw_reply_store(spark: SparkSession, folder: str, store: str | None = None)
     nothing. Later parsing reads the store. Returns the store.
     """
     path = store or config.work_path(spark, "raw_reply_store", folder)
-    sinks.insert_new_rows(replies(spark, folder), path, ["reply_id"])
+    sinks.insert_new_rows(replies(spark, folder), path, ["reply_id"], identical_copies=True)
     return sinks.read_store(spark, path, schemas.RAW_REPLIES).select(*RAW_REPLY_COLUMNS)
 
 

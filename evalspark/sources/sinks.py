@@ -85,7 +85,9 @@ def read_existing(df: DataFrame, path: str) -> DataFrame | None:
         raise
 
 
-def insert_new_rows(df: DataFrame, path: str, keys: Sequence[str], buckets: int = 32) -> None:
+def insert_new_rows(
+    df: DataFrame, path: str, keys: Sequence[str], buckets: int = 32, identical_copies: bool = False
+) -> None:
     """Append the rows of ``df`` whose key is not yet stored at ``path``.
 
     The store is partitioned by a hash bucket of the key, so the lookup of
@@ -94,10 +96,13 @@ def insert_new_rows(df: DataFrame, path: str, keys: Sequence[str], buckets: int
     bucket it touches. Rows repeated within ``df`` are written once. Running
     the same input again appends nothing, which makes the merge safe to
     retry after a crash. Choose ``buckets`` so that one bucket of the grown
-    store stays a few hundred megabytes.
+    store stays a few hundred megabytes. With ``identical_copies`` (rows
+    with equal keys are equal in every column) repeated rows are removed by
+    a hash aggregation instead of keeping the first row per key.
     """
     keys = list(keys)
-    fresh = df.dropDuplicates(keys).withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    unique = df.distinct() if identical_copies else df.dropDuplicates(keys)
+    fresh = unique.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     existing = read_existing(df, path)
     if existing is not None:
         seen = existing.select(KEY_BUCKET, *keys).withColumn("already_stored", F.lit(True))

@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evalspark import config, schemas
 from evalspark.operators.inference import classify_replies
+from evalspark.operators.relational import spread
 from evalspark.sources import sinks
 from evalspark.sources.tables import stream_table
 from evalspark.streaming.ingest import upsert_batches
 from evalspark.streaming.runner import run_available_now
 
 
+def _classify_batch(batch: DataFrame) -> DataFrame:
+    # A micro-batch of few files is spread over the cores before parsing.
+    return classify_replies(spread(batch, "reply_id"))
+
+
 def classify_replies_stream(
     spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -25,8 +31,8 @@ def classify_replies_stream(
     base = config.work_path(spark, "classify_replies_stream", folder)
     path = table or f"{base}/results"
     query = (
-        classify_replies(stream_table(spark, folder, "raw_replies", max_files_per_trigger))
-        .writeStream.foreachBatch(upsert_batches(path, ["reply_id"]))
+        stream_table(spark, folder, "raw_replies", max_files_per_trigger)
+        .writeStream.foreachBatch(upsert_batches(path, ["reply_id"], prepare=_classify_batch))
         .option("checkpointLocation", f"{path}/_checkpoint")
         .trigger(availableNow=True)
         .start()

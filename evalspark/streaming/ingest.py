@@ -17,9 +17,16 @@ from evalspark.sources.tables import stream_table
 from evalspark.streaming.runner import run_available_now
 
 
-def upsert_batches(path: str, keys: list[str]):
+def upsert_batches(path: str, keys: list[str], prepare=None):
+    """A ``foreachBatch`` function merging each micro-batch into ``path`` by ``keys``.
+
+    Rows with equal keys are identical copies in every log this is used for.
+    ``prepare`` transforms the batch first (for example, classifies it).
+    """
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.insert_new_rows(batch, path, keys)
+        rows = prepare(batch) if prepare is not None else batch
+        sinks.insert_new_rows(rows, path, keys, identical_copies=True)
 
     return merge
 

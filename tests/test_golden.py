@@ -28,7 +28,8 @@ META = T.StructType(
     ]
 )
 
-# Five items per model, categories factual, reasoning, safety, factual, reasoning.
+# Scores made up for the test: five items per model, categories factual,
+# reasoning, safety, factual, reasoning.
 SCORES = {
     "qwen": ([85, 72, 90, 78, 88], [120, 250, 89, 150, 200]),
     "deepseek": ([92, 80, 75, 86, 68], [110, 230, 95, 130, 280]),
