@@ -297,12 +297,14 @@ def group_rows(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
     The write is partitioned by category: every task writes its own file into
     each category folder it holds, so a category with most of the rows is
-    still written in parallel. Returns the written rows.
+    still written in parallel. The exact category also stays a data column,
+    because folder names cannot tell an empty text from a missing one and
+    would re-type a category such as ``123``. Returns the written rows.
     """
     path = out or config.work_path(spark, "group_rows", folder)
     rows = S.group_rows(_with_key(spark, folder, "category", ["model", "score"]), "category", ["row_id", "model", "score"])
-    rows.write.mode("overwrite").partitionBy("category").parquet(path)
-    written = spark.read.parquet(path)
+    rows.withColumn("category_folder", F.col("category")).write.mode("overwrite").partitionBy("category_folder").parquet(path)
+    written = spark.read.schema("category string, row_id bigint, model string, score bigint, category_folder string").parquet(path)
     return written.select("category", "row_id", "model", "score")
 
 
