@@ -85,6 +85,16 @@ def read_existing(df: DataFrame, path: str) -> DataFrame | None:
         raise
 
 
+def store_buckets(spark, path: str, default: int) -> int:
+    """Bucket count a store was created with (kept in its ``_layout`` marker)."""
+    try:
+        return int(spark.read.json(f"{path}/_layout").first()["buckets"])
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return default
+        raise
+
+
 def insert_new_rows(
     df: DataFrame, path: str, keys: Sequence[str], buckets: int = 32, identical_copies: bool = False
 ) -> None:
@@ -95,15 +105,20 @@ def insert_new_rows(
     pruning) instead of the whole store, and each batch writes one file per
     bucket it touches. Rows repeated within ``df`` are written once. Running
     the same input again appends nothing, which makes the merge safe to
-    retry after a crash. Choose ``buckets`` so that one bucket of the grown
-    store stays a few hundred megabytes. With ``identical_copies`` (rows
-    with equal keys are equal in every column) repeated rows are removed by
-    a hash aggregation instead of keeping the first row per key.
+    retry after a crash. ``buckets`` applies when the store is created; its
+    count is recorded in the store (``_layout``) and reused by every later
+    merge, so a store is never split two ways. Choose it so that one bucket
+    of the grown store stays a few hundred megabytes. With
+    ``identical_copies`` (rows with equal keys are equal in every column)
+    repeated rows are removed by a hash aggregation instead of keeping the
+    first row per key.
     """
+    spark = df.sparkSession
     keys = list(keys)
-    unique = df.distinct() if identical_copies else df.dropDuplicates(keys)
-    fresh = unique.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     existing = read_existing(df, path)
+    count = store_buckets(spark, path, buckets) if existing is not None else buckets
+    unique = df.distinct() if identical_copies else df.dropDuplicates(keys)
+    fresh = unique.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(count)))
     if existing is not None:
         seen = existing.select(KEY_BUCKET, *keys).withColumn("already_stored", F.lit(True))
         fresh = (
@@ -113,6 +128,8 @@ def insert_new_rows(
         )
     fresh = fresh.select(*df.columns, KEY_BUCKET).repartition(KEY_BUCKET)
     fresh.write.mode("append").partitionBy(KEY_BUCKET).option("compression", "zstd").parquet(path)
+    if existing is None:
+        spark.range(1).select(F.lit(count).alias("buckets")).write.mode("overwrite").json(f"{path}/_layout")
 
 
 def read_store(df_or_spark, path: str, schema: T.StructType | None = None) -> DataFrame:

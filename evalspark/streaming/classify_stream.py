@@ -18,6 +18,10 @@ from evalspark.sources.tables import stream_table
 from evalspark.streaming.ingest import upsert_batches
 from evalspark.streaming.runner import run_available_now
 
+# Layout of the state and outputs; a new value starts new default folders,
+# so a changed job never resumes from an incompatible checkpoint.
+LAYOUT = "v1"
+
 
 def _classify_batch(batch: DataFrame) -> DataFrame:
     # A micro-batch of few files is spread over the cores before parsing.
@@ -28,7 +32,7 @@ def classify_replies_stream(
     spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Classify the raw replies in ``folder`` as a stream into the result table; return the table."""
-    base = config.work_path(spark, "classify_replies_stream", folder)
+    base = config.work_path(spark, "classify_replies_stream", folder, LAYOUT)
     path = table or f"{base}/results"
     query = (
         stream_table(spark, folder, "raw_replies", max_files_per_trigger)

@@ -16,6 +16,10 @@ from evalspark.sources import sinks
 from evalspark.sources.tables import stream_table
 from evalspark.streaming.runner import run_available_now
 
+# Layout of the state and outputs; a new value starts new default folders,
+# so a changed job never resumes from an incompatible checkpoint.
+LAYOUT = "v1"
+
 
 def upsert_batches(path: str, keys: list[str], prepare=None):
     """A ``foreachBatch`` function merging each micro-batch into ``path`` by ``keys``.
@@ -39,7 +43,7 @@ def eval_scores_ingest_stream(
     The stream's checkpoint lives inside the table folder (``_checkpoint``,
     which table readers skip), so a table and its progress move together.
     """
-    base = config.work_path(spark, "eval_scores_ingest_stream", folder)
+    base = config.work_path(spark, "eval_scores_ingest_stream", folder, LAYOUT)
     path = table or f"{base}/curated"
     query = (
         stream_table(spark, folder, "eval_scores", max_files_per_trigger)

@@ -40,6 +40,10 @@ STATE = T.StructType(
     ]
 )
 
+# Layout of the state and outputs; a new value starts new default folders,
+# so a changed job never resumes from an incompatible checkpoint.
+LAYOUT = "v1"
+
 
 def _is_end_marker(line: str) -> bool:
     return line.startswith("data: ") and line[6:].strip() == "[DONE]"
@@ -132,7 +136,7 @@ def assemble_stream_incremental(
     recomputed on every run and never overlap the emitted ones. Running it
     again resumes from the checkpoint.
     """
-    base = out or config.work_path(spark, "assemble_stream_incremental", folder)
+    base = out or config.work_path(spark, "assemble_stream_incremental", folder, LAYOUT)
     result, provisional = f"{base}/result", f"{base}/provisional"
     query = (
         fold_log(stream_table(spark, folder, "sse_lines", max_files_per_trigger), lateness, int(idle_s * 1000), int(tombstone_s * 1000))

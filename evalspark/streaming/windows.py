@@ -25,6 +25,10 @@ from evalspark.streaming.runner import run_available_now
 
 LATENESS = "24 hours"
 
+# Layout of the state and outputs; a new value starts new default folders,
+# so a changed job never resumes from an incompatible checkpoint.
+LAYOUT = "v1"
+
 
 def kept(df: DataFrame) -> DataFrame:
     """Items with a model that arrived at most a day after scoring."""
@@ -46,14 +50,15 @@ def hourly_stream(events: DataFrame) -> DataFrame:
 
 
 def _hour_floor(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
 def windowed_scores_stream(
     spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the hourly aggregation over the log in ``folder``; return final and provisional windows."""
-    base = out or config.work_path(spark, "windowed_scores_stream", folder)
+    base = out or config.work_path(spark, "windowed_scores_stream", folder, LAYOUT)
     final, provisional = f"{base}/final", f"{base}/provisional"
     query = (
         hourly_stream(stream_table(spark, folder, "eval_scores", max_files_per_trigger))

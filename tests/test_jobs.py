@@ -36,6 +36,15 @@ def test_insert_new_rows_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in sinks.read_store(spark, path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_store_keeps_its_bucket_count(spark, tmp_path):
+    path = str(tmp_path / "store")
+    sinks.insert_new_rows(spark.range(100).withColumnRenamed("id", "k"), path, ["k"], buckets=4)
+    sinks.insert_new_rows(spark.range(150).withColumnRenamed("id", "k"), path, ["k"], buckets=64)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 150
+    assert stored.select("key_bucket").distinct().count() == 4
+
+
 def test_eval_report_without_metadata_keeps_item_columns(spark, tmp_path):
     folder = tmp_path / "tables"
     folder.mkdir()
