@@ -263,12 +263,13 @@ def final_attempts(classified: DataFrame, payload: Sequence[str]) -> DataFrame:
     """One row per prompt: its attempt count and the ``payload`` of its last attempt.
 
     The last attempt has the highest attempt number, ties broken by the
-    larger reply id. Stored copies of an attempt count once. The rows are
-    hash-partitioned by prompt once; removing copies and picking the last
-    attempt both reuse that partitioning, so there is a single shuffle.
-    ``max`` of a struct picks the last attempt without sorting.
+    larger reply id. Stored copies of an attempt are identical and count
+    once (a hash de-duplication). Picking the last attempt is ``max`` of a
+    struct led by ``(attempt, reply_id)``: a hash aggregation with partial
+    results per partition, so even a prompt with a huge number of attempts
+    sends one row per partition through the shuffle, and nothing is sorted.
     """
-    unique = classified.repartition("prompt_id").dropDuplicates(["prompt_id", "reply_id"])
+    unique = classified.select("prompt_id", "attempt", "reply_id", *payload).distinct()
     last = F.max(F.struct(F.col("attempt"), F.col("reply_id"), *[F.col(c) for c in payload]))
     return unique.groupBy("prompt_id").agg(F.count(F.lit(1)).alias("n_attempts"), last.alias("last_")).select(
         "prompt_id", "n_attempts", *[F.col("last_")[c].alias(c) for c in payload]

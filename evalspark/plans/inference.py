@@ -164,7 +164,7 @@ def reply_outcome_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Prompts per number of attempts, and how many of them finally succeeded."""
-    rows = I.classify_replies(replies_to_parse(spark, folder, key="prompt_id"), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
+    rows = I.classify_replies(replies_to_parse(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
     last = I.final_attempts(rows, ["status"])
     return last.groupBy("n_attempts").agg(
         F.count(F.lit(1)).alias("prompts"),
@@ -213,7 +213,7 @@ def answer_length_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: prompts, attempted, pending, and finally successful prompts."""
-    rows = I.classify_replies(replies_to_parse(spark, folder, key="prompt_id"), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
+    rows = I.classify_replies(replies_to_parse(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
     last = I.final_attempts(rows, ["status"]).select("prompt_id", "status")
     joined = prompts(spark, folder).select("prompt_id", "batch_id").join(last, "prompt_id", "left")
     return joined.groupBy("batch_id").agg(
@@ -233,7 +233,7 @@ def inference_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     Each prompt with attempts gives one data row from its last attempt; each
     batch with data rows gets a totals row computed before it is appended.
     """
-    rows = I.classify_replies(replies_to_parse(spark, folder, key="prompt_id"), keep=("attempt",))
+    rows = I.classify_replies(replies_to_parse(spark, folder), keep=("attempt",))
     last = I.final_attempts(rows, ["stream", "status", "http_status", "answer", "tokens"])
     data = prompts(spark, folder).select("prompt_id", "batch_id", "question").join(last, "prompt_id")
     data = data.select("batch_id", "prompt_id", "question", "answer", "tokens", "stream", "status", "http_status")
