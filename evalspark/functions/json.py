@@ -24,8 +24,13 @@ def get(v: Column, path: str, type_name: str = "variant") -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the variant is a JSON object; false for null, arrays and scalars."""
-    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+    """True when the variant is a JSON object; false for null, arrays and scalars.
+
+    Only an object casts to a struct; a one-field struct of type variant
+    never fails on the field, and the cast looks up one key instead of
+    copying every field.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<probe: variant>").isNotNull(), F.lit(False))
 
 
 def has_key(v: Column, path: str) -> Column:
