@@ -199,6 +199,26 @@ def model_head_to_head(spark: SparkSession, folder: str, model_a: str = "vela-tu
     return both.withColumn("a_ahead", F.col("score_a") > F.col("score_b"))
 
 
+def model_category_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact model and category: items, mean score and pass rate.
+
+    One hash aggregation on the two keys after removing copies; null model
+    or category rows belong to no cell. The pass rate counts passed items
+    over items with a non-null verdict (null when there are none).
+    """
+    base = items(
+        scores(spark, folder).where(F.col("model").isNotNull() & F.col("category").isNotNull()),
+        ["model", "category", "score", "passed"],
+    )
+    return base.groupBy("model", "category").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.avg("score").alias("score_mean"),
+        F.try_divide(F.count_if(F.col("passed") == F.lit(True)).cast("double"), F.count("passed").cast("double")).alias(
+            "pass_rate"
+        ),
+    )
+
+
 def utc_day(ts: str) -> F.Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int"))
@@ -453,6 +473,14 @@ FROM (SELECT DISTINCT row_id, model, scored_at, score, passed FROM eval_scores W
 GROUP BY model, day
 """
 
+MODEL_CATEGORY_STATS_SQL = """
+SELECT model, category, count(*) AS n_items, avg(score) AS score_mean,
+       CAST(count(*) FILTER (WHERE passed) AS DOUBLE) / nullif(count(passed), 0) AS pass_rate
+FROM (SELECT DISTINCT row_id, model, category, score, passed FROM eval_scores
+      WHERE model IS NOT NULL AND category IS NOT NULL)
+GROUP BY model, category
+"""
+
 TOP_FAILING_TASKS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY failures DESC, task) AS BIGINT) AS rank, task, failures
 FROM (SELECT task, count(*) AS failures

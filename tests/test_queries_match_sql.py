@@ -32,6 +32,7 @@ CASES = [
     (E.model_head_to_head, E.MODEL_HEAD_TO_HEAD_SQL, ()),
     (E.daily_model_scores, E.DAILY_MODEL_SCORES_SQL, ()),
     (E.top_failing_tasks, E.TOP_FAILING_TASKS_SQL, ()),
+    (E.model_category_stats, E.MODEL_CATEGORY_STATS_SQL, ()),
     (E.value_counts, E.VALUE_COUNTS_SQL, ()),
     (E.distinct_values, E.DISTINCT_VALUES_SQL, ()),
     (E.column_profile, E.COLUMN_PROFILE_SQL, ()),
