@@ -9,7 +9,6 @@ sending a prompt again.
 
 from __future__ import annotations
 
-import json
 import os
 import socket
 import time
