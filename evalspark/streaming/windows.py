@@ -57,9 +57,14 @@ def _hour_floor(ts: Column) -> Column:
 def windowed_scores_stream(
     spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the hourly aggregation over the log in ``folder``; return final and provisional windows."""
+    """Run the hourly aggregation over the log in ``folder``; return final and provisional windows.
+
+    The watermark reached is recorded next to the output, so a run that
+    finds no new input still knows which windows are closed. Provisional
+    windows never repeat a final one.
+    """
     base = out or config.work_path(spark, "windowed_scores_stream", folder, LAYOUT)
-    final, provisional = f"{base}/final", f"{base}/provisional"
+    final, provisional, mark_path = f"{base}/final", f"{base}/provisional", f"{base}/watermark"
     query = (
         hourly_stream(stream_table(spark, folder, "eval_scores", max_files_per_trigger))
         .writeStream.format("parquet")
@@ -70,14 +75,21 @@ def windowed_scores_stream(
     )
     run_available_now(query)
     watermark = _watermark(query)
-    tail = kept(read_table(spark, folder, "eval_scores"))
     if watermark is not None:
-        tail = tail.where(F.col("scored_at") >= _hour_floor(F.lit(watermark).cast("timestamp")))
-    hourly(one_per_key(tail, ["row_id"])).write.mode("overwrite").parquet(provisional)
+        spark.range(1).select(F.lit(watermark).alias("watermark")).write.mode("overwrite").json(mark_path)
+    else:
+        watermark = _recorded_watermark(spark, mark_path)
     columns = ["model", "window_start", "window_end", "n_items", "score_mean"]
     done = spark.read.parquet(final).select(*columns) if _has_rows_folder(spark, final) else None
-    pending = spark.read.parquet(provisional).select(*columns)
-    return pending if done is None else done.unionByName(pending)
+    tail = kept(read_table(spark, folder, "eval_scores"))
+    if watermark is not None:
+        tail = tail.where(F.col("scored_at") >= _hour_floor(F.lit(watermark).cast("timestamp")))
+    pending = hourly(one_per_key(tail, ["row_id"]))
+    if done is not None:
+        pending = pending.join(done.select("model", "window_start"), ["model", "window_start"], "left_anti")
+    pending.select(*columns).write.mode("overwrite").parquet(provisional)
+    written = spark.read.parquet(provisional).select(*columns)
+    return written if done is None else done.unionByName(written)
 
 
 def _watermark(query) -> str | None:
@@ -88,6 +100,13 @@ def _watermark(query) -> str | None:
     return mark
 
 
+def _recorded_watermark(spark: SparkSession, path: str) -> str | None:
+    try:
+        return spark.read.json(path).first()["watermark"]
+    except Exception:
+        return None
+
+
 def _has_rows_folder(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

@@ -193,3 +193,5 @@ def test_windowed_scores_match_batch_sql(spark, tmp_path):
     GROUP BY ALL
     """
     assert_same(got, folder, sql)
+    # A second run finds no new input; it must return the same windows once each.
+    assert_same(windows.windowed_scores_stream(spark, folder, out=str(tmp_path / "w")), folder, sql)
