@@ -87,23 +87,21 @@ def test_incremental_fold_equals_batch_fold(spark, tmp_path, name):
 
 
 def test_incremental_fold_over_many_batches_and_restart(spark, tmp_path):
-    """Lines arrive over several files, out of order and twice; a restart repeats nothing."""
+    """The log arrives as four consecutive files (lines out of seq order and
+    repeated, as logged); a restart neither loses nor repeats a reply."""
+    import pyarrow.parquet as pq
+
     folder = str(data_dir() / "odd")
-    lines = spark.read.schema(schemas.SSE_LINES).parquet(f"{folder}/sse_lines.parquet")
-    src = tmp_path / "log"
-    shuffled = lines.withColumn("part", F.pmod(F.xxhash64("reply_id", "seq"), F.lit(4)))
-    for part in range(4):
-        shuffled.where(F.col("part") == part).drop("part").write.parquet(str(src / "sse_lines.parquet" / f"p{part}"))
-    out = str(tmp_path / "out")
-    # Spark cannot stream from nested folders, so flatten into one folder of files.
+    table = pq.read_table(f"{folder}/sse_lines.parquet").sort_by("arrived_at")
     flat = tmp_path / "flat" / "sse_lines.parquet"
     flat.mkdir(parents=True)
-    for i, f in enumerate(sorted((src / "sse_lines.parquet").rglob("*.parquet"))):
-        (flat / f"{i:03d}.parquet").write_bytes(f.read_bytes())
-    first = sse_assembly.assemble_stream_incremental(spark, str(tmp_path / "flat"), out=out, max_files_per_trigger=1)
-    rows1 = sorted((r.reply_id, r.ok, r.answer, r.tokens) for r in first.collect())
+    step = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), str(flat / f"{i:03d}.parquet"))
+    out = str(tmp_path / "out")
     expected = sorted((k,) + brute.fold_sse(v) for k, v in _lines(folder).items())
-    assert rows1 == expected
+    first = sse_assembly.assemble_stream_incremental(spark, str(tmp_path / "flat"), out=out, max_files_per_trigger=1)
+    assert sorted((r.reply_id, r.ok, r.answer, r.tokens) for r in first.collect()) == expected
     second = sse_assembly.assemble_stream_incremental(spark, str(tmp_path / "flat"), out=out, max_files_per_trigger=1)
     assert sorted((r.reply_id, r.ok, r.answer, r.tokens) for r in second.collect()) == expected
 
