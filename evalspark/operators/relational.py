@@ -45,7 +45,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     any shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= parallelism:
         return df
     return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
 
