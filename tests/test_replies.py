@@ -159,3 +159,16 @@ def test_wire_cases(spark):
             assert answer.startswith("未知错误: "), name
         else:
             assert answer == expected[2], name
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_live_log_fold_equals_body_fold(spark, name):
+    """Folding a reply's logged lines gives the same row as folding its stored body
+    (replies whose stored body is missing are left out)."""
+    folder = str(data_dir() / name)
+    with_body = {r[0] for r in raw_rows(folder) if r[4] is not None}
+    from_log = {r.reply_id: tuple(r)[1:] for r in P.sse_lines_folded(spark.read.parquet(f"{folder}/sse_lines.parquet")).collect()}
+    from_body = {r.reply_id: tuple(r)[1:] for r in P.assemble_stream(spark, folder).collect()}
+    shared = set(from_log) & set(from_body) & with_body
+    assert shared and len(shared) >= 0.9 * len(from_log)
+    assert {k: from_log[k] for k in shared} == {k: from_body[k] for k in shared}
