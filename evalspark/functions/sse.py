@@ -41,9 +41,32 @@ def body_lines(body: Column) -> Column:
     return F.split(F.coalesce(body, F.lit("")), LINE_BREAK)
 
 
+# A data line of a body: ``data: `` at the start of the body or right after a
+# line break; the payload runs to the end of that line.
+_BODY_DATA_LINE = r"(?:^|(?<=[\r\n]))data: ([^\r\n]*)"
+
+
+def body_payloads(body: Column) -> Column:
+    """Payloads of the data lines of a whole body, in order, in one regex pass.
+
+    Equal to splitting the body at line breaks and keeping the text after
+    ``data: `` of the lines that start with it, without building the lines.
+    """
+    return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(_BODY_DATA_LINE), 1)
+
+
+def line_payloads(lines: Column) -> Column:
+    """Payloads of the data lines among an ordered array of lines."""
+    return F.transform(F.filter(lines, lambda l: l.startswith("data: ")), sse_payload)
+
+
 def chunks(lines: Column) -> Column:
     """Stage 1: parsed JSON chunks before the end marker, as ``array<variant>``."""
-    payloads = F.transform(F.filter(lines, lambda l: l.startswith("data: ")), sse_payload)
+    return payload_chunks(line_payloads(lines))
+
+
+def payload_chunks(payloads: Column) -> Column:
+    """Stage 1 from payloads: parsed chunks before the first end marker."""
     done_at = F.array_position(F.transform(payloads, is_end_marker), F.lit(True))
     kept = F.when(done_at > 0, F.slice(payloads, F.lit(1), done_at - 1)).otherwise(payloads)
     return F.filter(F.transform(kept, J.parse), lambda c: c.isNotNull())
@@ -96,8 +119,17 @@ def result(fold_parts: Column) -> Column:
 
 def with_fold(df: DataFrame, lines: Column, out: str) -> DataFrame:
     """Add column ``out`` = fold of the ordered ``lines`` array, in three stages."""
+    return _staged(df, chunks(lines), out)
+
+
+def with_body_fold(df: DataFrame, body: Column, out: str) -> DataFrame:
+    """Add column ``out`` = fold of a whole SSE body, in three stages."""
+    return _staged(df, payload_chunks(body_payloads(body)), out)
+
+
+def _staged(df: DataFrame, chunk_array: Column, out: str) -> DataFrame:
     return (
-        df.withColumn("sse_chunks_", chunks(lines))
+        df.withColumn("sse_chunks_", chunk_array)
         .withColumn("sse_parts_", parts(F.col("sse_chunks_")))
         .withColumn(out, result(F.col("sse_parts_")))
         .drop("sse_chunks_", "sse_parts_")

@@ -197,7 +197,7 @@ def parse_completions(replies: DataFrame) -> DataFrame:
 
 def assemble_streams(replies: DataFrame) -> DataFrame:
     """``reply_id, ok, answer, tokens`` of streamed bodies, each folded in its own row."""
-    folded = sse.with_fold(replies, sse.body_lines(F.col("body")), "fold_")
+    folded = sse.with_body_fold(replies, F.col("body"), "fold_")
     return folded.select("reply_id", "fold_.ok", "fold_.answer", "fold_.tokens")
 
 
@@ -225,7 +225,7 @@ def classify_replies(replies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     parse_body = failure.isNull() & (code == F.lit(200))
     staged = (
         replies.withColumn("reply_v_", F.when(parse_body & ~streamed, J.parse(F.col("body"))))
-        .withColumn("sse_chunks_", F.when(parse_body & streamed, sse.chunks(sse.body_lines(F.col("body")))))
+        .withColumn("sse_chunks_", F.when(parse_body & streamed, sse.payload_chunks(sse.body_payloads(F.col("body")))))
         .withColumn("sse_parts_", sse.parts(F.col("sse_chunks_")))
         .withColumn(
             "parsed_",
