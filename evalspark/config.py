@@ -49,6 +49,20 @@ def build_session(
     return builder.getOrCreate()
 
 
+def ship_code() -> None:
+    """Let Python workers run this package's functions without installing it.
+
+    Functions and classes of the package are pickled by value when Spark
+    ships them to executors (``mapInPandas``, ``applyInPandasWithState``),
+    so a worker needs only PySpark, pandas and PyArrow.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and streaming checkpoints.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evalspark import schemas
+from evalspark import config, schemas
 from evalspark.functions import json as J
 from evalspark.functions import sse
 from evalspark.functions.text import null_or_empty
@@ -166,6 +166,7 @@ def call_endpoint(
     also when the call fails. Filter prompts before this step: no filter can
     pass through the Python stage.
     """
+    config.ship_code()
     transport = transport or (urllib_transport if endpoint.url else unconfigured_transport)
     attempt = F.col("attempt").cast("int") if "attempt" in pending.columns else F.lit(1)
     requests = pending.select(

@@ -105,6 +105,7 @@ def fold_log(
     lines: DataFrame, lateness: str = "5 minutes", idle_ms: int = 600_000, tombstone_ms: int = 3_600_000
 ) -> DataFrame:
     """Streaming fold of a stream of ``(reply_id, seq, line, arrived_at)`` rows."""
+    config.ship_code()
     timed = lines.withWatermark("arrived_at", lateness).select(
         "reply_id", "seq", "line", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms")
     )
