@@ -194,7 +194,11 @@ def reuploaded_files(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", "original_file_id", "n_lines"
     )
     member_lines = lines.select("file_id", "line_no", "line").join(candidates, "file_id")
-    original_lines = lines.select(
+    # Only the lines of files that are some group's original take part; a
+    # semi-join with those (few) file ids drops every other line before the
+    # line-by-line join shuffles anything.
+    original_ids = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
+    original_lines = lines.join(original_ids, "file_id", "left_semi").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("original_line")
     )
     matched = member_lines.join(original_lines, ["original_file_id", "line_no"]).where(
