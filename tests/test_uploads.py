@@ -75,3 +75,35 @@ def test_union_all_keeps_every_row(spark):
     merged = U.union_all(spark, folder)
     assert merged.count() == stored + len(good)
     assert merged.where("file_id IS NULL").count() == stored
+
+
+def test_reuploaded_files_on_built_uploads(spark, tmp_path):
+    """Files made up for the test: copies, a tie on upload time, a near copy."""
+    import datetime as dt
+
+    import pandas as pd
+
+    from .compare import assert_same
+
+    def t(hour):
+        return dt.datetime(2026, 4, 1, hour, tzinfo=dt.timezone.utc)
+
+    files = {
+        10: (t(3), ["model,category,score,passed,tokens", "a,x,1,true,2", "b,y,3,false,4"]),
+        11: (t(1), ["model,category,score,passed,tokens", "a,x,1,true,2", "b,y,3,false,4"]),
+        12: (t(1), ["model,category,score,passed,tokens", "a,x,1,true,2", "b,y,3,false,4"]),
+        13: (t(0), ["model,category,score,passed,tokens", "a,x,1,true,2", "b,y,3,false,5"]),
+        14: (t(5), ["model,category,score,passed,tokens", "b,y,3,false,4", "a,x,1,true,2"]),
+        15: (t(6), ["model,category,score,passed,tokens", "b,y,3,false,4", "a,x,1,true,2"]),
+    }
+    rows = [
+        {"file_id": fid, "file_name": f"f{fid}.csv", "line_no": i + 1, "line": line, "uploaded_at": up}
+        for fid, (up, lines) in files.items()
+        for i, line in enumerate(lines)
+    ]
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    pd.DataFrame(rows).to_parquet(folder / "eval_uploads.parquet", coerce_timestamps="us")
+    got = U.reuploaded_files(spark, str(folder))
+    assert sorted(tuple(r) for r in got.collect()) == [(10, 11), (12, 11), (15, 14)]
+    assert_same(got, str(folder), U.REUPLOADED_FILES_SQL)
