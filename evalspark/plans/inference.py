@@ -43,6 +43,12 @@ def replies(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_replies")
 
 
+def prompt_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompts to send: id (which also orders them), batch, model, question and
+    each prompt's own stream flag."""
+    return prompts(spark, folder).select("prompt_id", "batch_id", "model", "question", "stream")
+
+
 def replies_to_parse(spark: SparkSession, folder: str, where=None, key: str = "reply_id") -> DataFrame:
     """Stored attempts, filtered at the scan, spread over the cluster for parsing."""
     df = replies(spark, folder)
@@ -96,8 +102,7 @@ def repeated_questions(spark: SparkSession, folder: str) -> DataFrame:
 def resume_pending_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """Prompts with no stored attempt at all: the ones a restarted run must still send."""
     sent = replies(spark, folder).select("prompt_id")
-    pending = prompts(spark, folder).join(sent, "prompt_id", "left_anti")
-    return pending.select("prompt_id", "batch_id", "model", "question", "stream")
+    return prompt_table(spark, folder).join(sent, "prompt_id", "left_anti")
 
 
 # ---------------------------------------------------------------- parsing stored replies
@@ -318,7 +323,7 @@ def batch_call(
     path = store or config.work_path(spark, "batch_call", folder)
     url = spark.conf.get("spark.evalspark.endpoint.url", None)
     endpoint = endpoint or I.Endpoint(url=url)
-    queued = prompts(spark, folder).join(replies(spark, folder).select("prompt_id"), "prompt_id", "left_anti")
+    queued = resume_pending_prompts(spark, folder)
     stored = sinks.read_existing(queued, path)
     if stored is not None:
         queued = queued.join(stored.select("prompt_id"), "prompt_id", "left_anti")
