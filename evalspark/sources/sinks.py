@@ -39,7 +39,7 @@ def write_keyed_report(df: DataFrame, key: str, path: str) -> None:
 def spreadsheet_columns(df: DataFrame) -> DataFrame:
     """Cast a table to the text a spreadsheet user expects.
 
-    Booleans read ``True``/``False``, timestamps ``yyyy-MM-dd HH:mm:ss.ffffff+00:00``,
+    Booleans read ``True``/``False``, timestamps ``yyyy-MM-dd HH:mm:ss.ffffff+00:00`` (session zone offset),
     and the first header name starts with a byte-order mark, so each part file
     opens as UTF-8.
     """
@@ -49,7 +49,7 @@ def spreadsheet_columns(df: DataFrame) -> DataFrame:
         if isinstance(field.dataType, T.BooleanType):
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         elif isinstance(field.dataType, T.TimestampType):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
         name = BYTE_ORDER_MARK + field.name if i == 0 else field.name
         cols.append(c.alias(name))
     return df.select(*cols)
