@@ -126,7 +126,7 @@ def insert_new_rows(
             .where(F.col("already_stored").isNull())
             .drop("already_stored")
         )
-    fresh = fresh.select(*df.columns, KEY_BUCKET).repartition(KEY_BUCKET)
+    fresh = fresh.select(*df.columns, KEY_BUCKET).repartition(count, KEY_BUCKET)
     fresh.write.mode("append").partitionBy(KEY_BUCKET).option("compression", "zstd").parquet(path)
     if existing is None:
         spark.range(1).select(F.lit(count).alias("buckets")).write.mode("overwrite").json(f"{path}/_layout")
