@@ -1,28 +1,10 @@
-"""Start a streaming query and run it over everything available, then stop."""
+"""Waiting for a streaming query that runs over everything available."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_until_idle(query: StreamingQuery, settle_seconds: float = 0.0, rounds: int = 1) -> StreamingQuery:
-    """Process all available input; then, ``rounds`` times, wait ``settle_seconds``
-    and process again so that processing-time timeouts can fire. Stops the query.
-    """
-    try:
-        query.processAllAvailable()
-        for _ in range(rounds if settle_seconds > 0 else 0):
-            time.sleep(settle_seconds)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
-
-
 def run_available_now(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``trigger(availableNow=True)`` to finish."""
     query.awaitTermination()
