@@ -22,6 +22,12 @@ DEFAULT_CONF = {
     # Calendar days and hours are UTC whatever the machine's zone.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (open replies, windows, recent keys) lives in RocksDB on
+    # local disk rather than on the executor heap, so large state cannot
+    # exhaust executor memory; it is still checkpointed to shared storage.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # JSON objects with a repeated key keep the last value, as JSON readers do.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
