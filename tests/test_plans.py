@@ -93,3 +93,23 @@ def test_any_chunking_reassembles_the_text(spark):
     folded = sse.with_fold(df, sse.body_lines(F.col("body")), "f")
     for r in folded.select("id", "text", "f.*").collect():
         assert (r.ok, r.answer, r.tokens) == (True, r.text, len(r.text))
+
+
+def test_spread_only_when_the_scan_is_narrow(spark):
+    from evalspark.operators.relational import spread
+
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide, "id") is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_reply_classes_do_not_depend_on_partitioning(spark):
+    folder = str(data_dir() / "odd")
+    base = sorted(tuple(r) for r in I.reply_outcome_breakdown(spark, folder).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = sorted(tuple(r) for r in I.reply_outcome_breakdown(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert base == again
