@@ -106,10 +106,10 @@ def test_spread_only_when_the_scan_is_narrow(spark):
 
 def test_reply_classes_do_not_depend_on_partitioning(spark):
     folder = str(data_dir() / "odd")
-    base = sorted(tuple(r) for r in I.reply_outcome_breakdown(spark, folder).collect())
+    base = sorted((repr(tuple(r)) for r in I.reply_outcome_breakdown(spark, folder).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        again = sorted(tuple(r) for r in I.reply_outcome_breakdown(spark, folder).collect())
+        again = sorted((repr(tuple(r)) for r in I.reply_outcome_breakdown(spark, folder).collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == again
