@@ -340,8 +340,9 @@ def safety_report(spark: SparkSession, folder: str, out: str | None = None) -> D
 def eval_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The whole evaluation job.
 
-    1. Read all scored items and keep one row per item (checkpointed, so the
-       copy-removing shuffle runs once for the report and every side output).
+    1. Read all scored items and keep one row per item, written once as
+       ``items`` (this cuts the lineage: the copy-removing shuffle runs once
+       for the report and every side output, and survives lost executors).
     2. Add provider and context limit when the metadata table exists; a
        model listed twice gives two rows; without metadata the report keeps
        the item columns only.
@@ -352,8 +353,8 @@ def eval_report(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     Returns the written report.
     """
     path = out or config.work_path(spark, "eval_report", folder)
-    config.work_root(spark)
-    unique = items(scores(spark, folder), EVAL_COLUMNS).checkpoint()
+    sinks.write_report(items(scores(spark, folder), EVAL_COLUMNS), f"{path}/items")
+    unique = spark.read.schema(schemas.EVAL_SCORES).parquet(f"{path}/items")
     meta = read_table_if_exists(spark, folder, "model_meta")
     report = R.enrich_optional(unique, meta)
     sinks.write_report(report, f"{path}/report")
