@@ -195,3 +195,49 @@ def test_windowed_scores_match_batch_sql(spark, tmp_path):
     assert_same(got, folder, sql)
     # A second run finds no new input; it must return the same windows once each.
     assert_same(windows.windowed_scores_stream(spark, folder, out=str(tmp_path / "w")), folder, sql)
+
+
+def test_windowed_scores_resume_after_more_log_arrives(spark, tmp_path):
+    """Run over the first half of the log, then again after the rest lands."""
+    import pyarrow.parquet as pq
+
+    folder = str(data_dir() / "odd")
+    table = pq.read_table(f"{folder}/eval_scores.parquet").sort_by("ingested_at")
+    log = tmp_path / "log" / "eval_scores.parquet"
+    log.mkdir(parents=True)
+    step = -(-table.num_rows // 4)
+    out = str(tmp_path / "w")
+    sql = """
+    SELECT model, time_bucket(INTERVAL 1 hour, scored_at) AS window_start,
+           time_bucket(INTERVAL 1 hour, scored_at) + INTERVAL 1 hour AS window_end,
+           count(*) AS n_items, avg(score) AS score_mean
+    FROM (SELECT DISTINCT * FROM eval_scores)
+    WHERE model IS NOT NULL AND ingested_at <= scored_at + INTERVAL 24 hour
+    GROUP BY ALL
+    """
+    for i in range(2):
+        pq.write_table(table.slice(i * step, step), str(log / f"{i:03d}.parquet"))
+    half = windows.windowed_scores_stream(spark, str(tmp_path / "log"), out=out, max_files_per_trigger=1)
+    assert_same(half, str(tmp_path / "log"), sql)
+    for i in range(2, 4):
+        pq.write_table(table.slice(i * step, step), str(log / f"{i:03d}.parquet"))
+    whole = windows.windowed_scores_stream(spark, str(tmp_path / "log"), out=out, max_files_per_trigger=1)
+    assert_same(whole, folder, sql)
+
+
+def test_ingest_stream_resumes_when_more_log_arrives(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    folder = str(data_dir() / "odd")
+    table = pq.read_table(f"{folder}/eval_scores.parquet").sort_by("ingested_at")
+    log = tmp_path / "log" / "eval_scores.parquet"
+    log.mkdir(parents=True)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), str(log / "000.parquet"))
+    curated = str(tmp_path / "curated")
+    ingest.eval_scores_ingest_stream(spark, str(tmp_path / "log"), table=curated)
+    pq.write_table(table.slice(half), str(log / "001.parquet"))
+    # The second file repeats part of the first, as a replayed delivery would.
+    pq.write_table(table.slice(half - 50, 100), str(log / "002.parquet"))
+    whole = ingest.eval_scores_ingest_stream(spark, str(tmp_path / "log"), table=curated, max_files_per_trigger=1)
+    assert_same(whole, folder, "SELECT DISTINCT * FROM eval_scores")
