@@ -260,7 +260,7 @@ def classify_replies(replies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def final_attempts(classified: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """One row per prompt: its attempt count and the ``payload`` of its last attempt.
+    """One row per prompt: its attempt count, last attempt number and that attempt's ``payload``.
 
     The last attempt has the highest attempt number, ties broken by the
     larger reply id. Stored copies of an attempt are identical and count
@@ -272,7 +272,10 @@ def final_attempts(classified: DataFrame, payload: Sequence[str]) -> DataFrame:
     unique = classified.select("prompt_id", "attempt", "reply_id", *payload).distinct()
     last = F.max(F.struct(F.col("attempt"), F.col("reply_id"), *[F.col(c) for c in payload]))
     return unique.groupBy("prompt_id").agg(F.count(F.lit(1)).alias("n_attempts"), last.alias("last_")).select(
-        "prompt_id", "n_attempts", *[F.col("last_")[c].alias(c) for c in payload]
+        "prompt_id",
+        "n_attempts",
+        F.col("last_")["attempt"].alias("attempt"),
+        *[F.col("last_")[c].alias(c) for c in payload],
     )
 
 

@@ -216,6 +216,39 @@ def answer_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.where(F.col("n") > F.lit(0))
 
 
+def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompts whose last attempt failed in a way worth retrying, with the next attempt number.
+
+    Retryable: a read timeout, a lost connection, status 429 or any 5xx
+    status. Other errors (a 4xx or 201 status, a body that does not parse)
+    would fail the same way again and are left out. The result feeds the
+    next sending round: ``prompt_id, batch_id, model, question, stream``
+    from the prompt, ``attempt`` the number to send it under, and ``reason``
+    the last attempt's error text.
+    """
+    rows = _classified_with_raw_code(spark, folder)
+    last = I.final_attempts(rows, ["status", "answer", "failure", "raw_code"])
+    failure, code = F.col("failure"), F.col("raw_code")
+    retryable = (F.col("status") == F.lit(schemas.ERROR)) & (
+        failure.startswith("ReadTimeout")
+        | failure.startswith("ConnectionError")
+        | (failure.isNull() & ((code == F.lit(429)) | (code >= F.lit(500))))
+    )
+    due = last.where(F.coalesce(retryable, F.lit(False))).select(
+        "prompt_id", (F.col("attempt") + F.lit(1)).cast("int").alias("attempt"), F.col("answer").alias("reason")
+    )
+    return prompt_table(spark, folder).join(due, "prompt_id").select(
+        "prompt_id", "batch_id", "model", "question", "stream", "attempt", "reason"
+    )
+
+
+def _classified_with_raw_code(spark: SparkSession, folder: str) -> DataFrame:
+    raw = replies_to_parse(spark, folder).withColumn("raw_code", F.col("http_status"))
+    return I.classify_replies(raw, keep=("attempt", "failure", "raw_code")).select(
+        "reply_id", "prompt_id", "attempt", "status", "answer", "failure", "raw_code"
+    )
+
+
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: prompts, attempted, pending, and finally successful prompts."""
     rows = I.classify_replies(replies_to_parse(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
@@ -307,6 +340,7 @@ def batch_call(
     transport: I.Transport | None = None,
     parallelism: int | None = None,
     store: str | None = None,
+    retry: bool = False,
 ) -> DataFrame:
     """Send every pending prompt to the endpoint once and store each raw reply.
 
@@ -318,17 +352,25 @@ def batch_call(
     if a task dies mid-call. Without an endpoint URL (argument or the
     ``spark.evalspark.endpoint.url`` setting) every call is recorded as a
     connection failure. Each run's raw attempts land in their own folder
-    next to the store before the merge. Returns the store.
+    next to the store before the merge. With ``retry`` the prompts sent are
+    those of :func:`retry_queue`, under their next attempt number, instead
+    of the never-sent ones. Returns the store.
     """
     path = store or config.work_path(spark, "batch_call", folder)
     url = spark.conf.get("spark.evalspark.endpoint.url", None)
     endpoint = endpoint or I.Endpoint(url=url)
-    queued = resume_pending_prompts(spark, folder)
+    if retry:
+        queued = retry_queue(spark, folder).drop("reason")
+        sent_keys = ["prompt_id", "attempt"]
+    else:
+        queued = resume_pending_prompts(spark, folder)
+        sent_keys = ["prompt_id"]
     stored = sinks.read_existing(queued, path)
     if stored is not None:
-        queued = queued.join(stored.select("prompt_id"), "prompt_id", "left_anti")
+        queued = queued.join(stored.select(*sent_keys).distinct(), sent_keys, "left_anti")
+    columns = ["prompt_id", "model", "question", "stream"] + (["attempt"] if retry else [])
     attempts = I.call_endpoint(
-        queued.select("prompt_id", "model", "question", "stream"),
+        queued.select(*columns),
         endpoint,
         transport,
         parallelism or spark.sparkContext.defaultParallelism,

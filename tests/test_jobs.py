@@ -241,3 +241,38 @@ def test_ingest_stream_resumes_when_more_log_arrives(spark, tmp_path):
     pq.write_table(table.slice(half - 50, 100), str(log / "002.parquet"))
     whole = ingest.eval_scores_ingest_stream(spark, str(tmp_path / "log"), table=curated, max_files_per_trigger=1)
     assert_same(whole, folder, "SELECT DISTINCT * FROM eval_scores")
+
+
+def test_retry_queue_matches_brute_force(spark):
+    from . import brute
+
+    folder = str(data_dir() / "odd")
+    con = duckdb.connect()
+    replies = con.execute(
+        f"SELECT DISTINCT reply_id, prompt_id, attempt, stream, http_status, body, failure FROM '{folder}/raw_replies.parquet'"
+    ).fetchall()
+    prompts = {r[0] for r in con.execute(f"SELECT prompt_id FROM '{folder}/prompts.parquet'").fetchall()}
+    last = {}
+    for reply_id, prompt_id, attempt, stream, code, body, failure in replies:
+        if prompt_id not in last or (attempt, reply_id) > last[prompt_id][:2]:
+            last[prompt_id] = (attempt, reply_id, stream, code, body, failure)
+    expected = set()
+    for prompt_id, (attempt, _, stream, code, body, failure) in last.items():
+        status = brute.classify(stream, code, body, failure)[0]
+        timeout_or_lost = failure is not None and failure.startswith(("ReadTimeout", "ConnectionError"))
+        busy = failure is None and code is not None and (code == 429 or code >= 500)
+        if status == "error" and (timeout_or_lost or busy) and prompt_id in prompts:
+            expected.add((prompt_id, attempt + 1))
+    got = {(r.prompt_id, r.attempt) for r in P.retry_queue(spark, folder).collect()}
+    assert got == expected and expected
+
+
+def test_batch_call_retries_under_the_next_attempt(spark, tmp_path):
+    folder = str(data_dir() / "odd")
+    store = str(tmp_path / "store")
+    endpoint = I.Endpoint(url="http://endpoint.invalid/v1/chat/completions", pause_s=0)
+    queue = {(r.prompt_id, r.attempt) for r in P.retry_queue(spark, folder).collect()}
+    stored = P.batch_call(spark, folder, endpoint=endpoint, transport=FakeEndpoint(), store=store, retry=True)
+    assert {(r.prompt_id, r.attempt) for r in stored.collect()} == queue
+    again = P.batch_call(spark, folder, endpoint=endpoint, transport=FakeEndpoint(), store=store, retry=True)
+    assert again.count() == len(queue)
