@@ -52,13 +52,17 @@ def main(argv: list[str] | None = None) -> int:
     jobs = job_table()
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; known: {', '.join(sorted(jobs))}")
+    from pyspark.sql import SparkSession
+
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(f"evalspark-{args.job}", master=args.master)
     result = jobs[args.job](spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 

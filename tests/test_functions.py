@@ -55,3 +55,15 @@ def test_end_marker_and_payload(spark):
 def test_missing_report_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         scan_report(spark, str(tmp_path / "nothing"))
+
+
+def test_command_line_runner_writes_a_job_result(spark, tmp_path):
+    from evalspark.__main__ import job_table, main
+
+    from .conftest import data_dir
+
+    assert {"model_summary", "validate_report", "windowed_scores_stream"} <= set(job_table())
+    out = str(tmp_path / "shape")
+    assert main(["table_shape", str(data_dir() / "odd"), "--out", out]) == 0
+    row = spark.read.parquet(out).first()
+    assert row.n_columns == 10 and row.n_rows > 0
