@@ -8,6 +8,7 @@ trained in a task of its own from a bounded sample of labelled texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -69,19 +70,31 @@ def gram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
+def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
+    """How often each slot occurs in each text; a few texts at a time are hashed together."""
+    for begin, end in slices(texts, 400_000):
+        slots, starts = gram_slots(texts[begin:end])
+        for a, b in zip(starts, np.append(starts[1:], slots.shape[1])):
+            counts = np.bincount(slots[:, a:b].ravel(), minlength=SLOTS)
+            counts[0] = 0
+            yield counts
+
+
 def train_machine(texts: pa.Array, positive: np.ndarray, rounds: int = 150, loss_weight: float = 20.0) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss) over relative n-gram frequencies.
 
     The classes weigh the same however many texts each has.
     """
-    slots, starts = gram_slots(texts)
-    row = np.repeat(np.arange(len(texts)), np.diff(np.append(starts, slots.shape[1])))
-    keys, counts = np.unique((row * SLOTS + slots).ravel(), return_counts=True)
-    row, slot = keys // SLOTS, keys % SLOTS
+    used, shares = [], []
+    for counts in gram_counts(texts):
+        used.append(np.flatnonzero(counts).astype(np.int32))
+        shares.append((counts[used[-1]] / counts.sum()).astype(np.float32))
+    row = np.repeat(np.arange(len(texts)), [len(x) for x in used])
+    slot, value = np.concatenate(used), np.concatenate(shares)
     spread = np.sqrt(np.bincount(slot, minlength=SLOTS) / len(texts)) + 0.05
-    value = np.where(slot == 0, 0, counts / np.bincount(row, counts)[row] / spread[slot])
-    value = value / np.sqrt(np.bincount(row, value**2))[row]
-    norm = np.sqrt(np.bincount(row, (counts / np.bincount(row, counts)[row] / spread[slot]) ** 2, len(texts)))
+    value = value / spread[slot]
+    norm = np.sqrt(np.bincount(row, value**2, len(texts)))
+    value = value / norm[row]
     sign = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
     weights, ahead, bias, bias_ahead = np.zeros(SLOTS), np.zeros(SLOTS), 0.0, 0.0
@@ -110,20 +123,12 @@ class LanguageModel:
         """Language and confidence (0 to 1) of each text."""
         names = list(self.machines)
         table = np.stack([self.machines[n] for n in names], axis=1) if names else np.zeros((SLOTS, 0), np.float32)
-        found, scores = [], []
-        for begin, end in slices(texts, 400_000):
-            part = texts[begin:end]
-            slots, starts = gram_slots(part)
-            margins = np.zeros((len(part), len(names)))
-            for k, (a, b) in enumerate(zip(starts, np.append(starts[1:], slots.shape[1]))):
-                counts = np.bincount(slots[:, a:b].ravel(), minlength=SLOTS)
-                counts[0] = 0
-                margins[k] = (counts / counts.sum()).astype(np.float32) @ table
-            language, score = self._decide({n: margins[:, k] for k, n in enumerate(names)}, len(part))
-            lettered = pc.match_substring_regex(part, r"\p{L}").to_numpy(zero_copy_only=False)
-            found += [x if ok else UNDETERMINED for x, ok in zip(language, lettered)]
-            scores.append(np.where(lettered, score, 0.0))
-        return found, np.concatenate(scores) if scores else np.zeros(0)
+        margins = np.zeros((len(texts), len(names)))
+        for k, counts in enumerate(gram_counts(texts)):
+            margins[k] = (counts / counts.sum()).astype(np.float32) @ table
+        language, score = self._decide({n: margins[:, k] for k, n in enumerate(names)}, len(texts))
+        lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        return [x if ok else UNDETERMINED for x, ok in zip(language, lettered)], np.where(lettered, score, 0.0)
 
     def _decide(self, margins: dict[tuple[str, str], np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
         if not self.languages:
