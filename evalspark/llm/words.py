@@ -131,3 +131,56 @@ def tokenizer_definition(name: str, path: str | None = None) -> str:
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
+
+
+MULTIPLIER = 0x9E3779B97F4A7C15
+INVERSE = pow(MULTIPLIER, -1, 1 << 64)
+BLANK_BYTES = [0x20, *range(0x09, 0x0E)]
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(30))
+
+
+_known_powers: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    if len(_known_powers.get(base, ())) < n:
+        out = np.full(2 * n, base, np.uint64)
+        out[:1] = 1
+        _known_powers[base] = np.cumprod(out, dtype=np.uint64)
+    return _known_powers[base][:n]
+
+
+def word_hashes(texts: pa.Array, lower_ascii: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every word of the texts, one after another, and each text's number of words.
+
+    Words are runs without ASCII white space. A word's hash is a polynomial in
+    its bytes, read off running sums, so no word becomes a Python object.
+    """
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    if not int(sizes.sum()):
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+    begin = int(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset])
+    raw = np.frombuffer(texts.buffers()[2], np.uint8)[begin : begin + int(sizes.sum())]
+    codes = np.arange(256, dtype=np.uint64) + np.uint64(1)
+    if lower_ascii:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    blank = np.zeros(256, bool)
+    blank[BLANK_BYTES] = True
+    solid = ~blank[raw]
+    first = np.zeros(len(raw) + 1, bool)
+    starts_of_texts = np.cumsum(sizes) - sizes
+    first[starts_of_texts] = True
+    before = np.concatenate([[False], solid[:-1]])
+    starts = np.flatnonzero(solid & (~before | first[:-1]))
+    after = np.concatenate([solid[1:], [False]])
+    ends = np.flatnonzero(solid & (~after | first[1:])) + 1
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[raw] * _powers(MULTIPLIER, len(raw)), dtype=np.uint64)])
+    hashes = mixed((total[ends] - total[starts]) * _powers(INVERSE, len(raw))[starts])
+    counts = np.diff(np.searchsorted(starts, np.append(starts_of_texts, len(raw))))
+    return hashes, counts
