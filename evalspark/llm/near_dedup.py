@@ -162,7 +162,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     signed = written(map_batches(rows, _sign, SIGNED), "signed")
-    texts = signed.groupBy("copy1", "copy2").agg(F.min("row").alias("node"))
+    texts = written(signed.groupBy("copy1", "copy2").agg(F.min("row").alias("node")), "texts")
     members = written(signed.select("row", "doc_id", "copy1", "copy2").join(texts, ["copy1", "copy2"]).select("row", "doc_id", "node"), "members")
     nodes = signed.join(texts.select("node"), F.col("row") == F.col("node")).select("node", "bands", "shingles")
     classes = similar_texts(nodes)
