@@ -63,7 +63,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = as_texts(batch.column(1))
         for begin, end in slices(texts, 500_000):
-            words, counts = word_hashes(texts[begin:end])
+            words, counts, _ = word_hashes(texts[begin:end])
             shingles, n = shingle_hashes(words, counts)
             owner = np.repeat(np.arange(end - begin), n)
             _, first, weight = np.unique(

@@ -156,15 +156,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _known_powers[base][:n]
 
 
-def word_hashes(texts: pa.Array, lower_ascii: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word of the texts, one after another, and each text's number of words.
+def word_hashes(texts: pa.Array, lower_ascii: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hash of every word of the texts, one after another, each text's number of words, and each word's last bytes.
 
     Words are runs without ASCII white space. A word's hash is a polynomial in
     its bytes, read off running sums, so no word becomes a Python object.
     """
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     if not int(sizes.sum()):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64), np.zeros(0, np.int64)
     begin = int(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset])
     raw = np.frombuffer(texts.buffers()[2], np.uint8)[begin : begin + int(sizes.sum())]
     codes = np.arange(256, dtype=np.uint64) + np.uint64(1)
@@ -183,4 +183,5 @@ def word_hashes(texts: pa.Array, lower_ascii: bool = False) -> tuple[np.ndarray,
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[raw] * _powers(MULTIPLIER, len(raw)), dtype=np.uint64)])
     hashes = mixed((total[ends] - total[starts]) * _powers(INVERSE, len(raw))[starts])
     counts = np.diff(np.searchsorted(starts, np.append(starts_of_texts, len(raw))))
-    return hashes, counts
+    last = codes[raw[ends - 1]] * np.uint64(256) + codes[raw[np.maximum(ends - 2, starts)]]
+    return hashes, counts, last.astype(np.int64)
