@@ -24,13 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evalspark.llm.common import corpus_table, map_batches
+from evalspark.llm.common import corpus_table, map_batches, written
 from evalspark.llm.words import MULTIPLIER, as_texts, bounds, mixed, ragged, slices
 
 SPACE = "▁"
 SHARPNESS = 1.5
 SLICE_BYTES = 4_000_000
-SCREEN_BITS = 20
+SCREEN_BITS = 18
+CHARACTERS = 30_000
 LONGEST_WORD = 32
 UNKNOWN_WEIGHT = 1e-6
 # Stands for a written space sign inside words; as half of a surrogate pair it occurs in no text.
@@ -149,30 +150,44 @@ class PieceSampler:
         part = np.arange(int(n_parts.sum())) - np.repeat(np.cumsum(n_parts) - n_parts, n_parts)
         start = np.repeat(np.cumsum(sizes) - sizes, n_parts) + part * LONGEST_WORD
         length = np.diff(np.append(start, len(points)))
-        first, ids, steps, reach = self.lattice(points, np.repeat(start, length))
-
         at = ragged(bounds(n_parts)[codes], n_parts[codes])
         in_text = np.diff(bounds(n_parts[codes])[bounds(n_words)])
         place = np.arange(len(at)) - np.repeat(np.cumsum(in_text) - in_text, in_text)
         seed = mixed(np.repeat(keys, in_text) + mixed(place.astype(np.uint64)))
-        # Occurrences of a word follow one another, so searches that come next to each other end close together.
-        stop, active, drawn = start[at], np.argsort(at, kind="stable"), []
-        node = stop + length[at] - 1
+
+        # A few words at a time, with all their occurrences, so that the arrays stay in the processor's cache.
+        draws, drawn = np.zeros(len(at), np.int64), []
+        by_part = np.argsort(at, kind="stable")
+        cuts = np.unique(np.append(np.searchsorted(start, np.arange(0, len(points), CHARACTERS)), len(start)))
+        rows = np.searchsorted(at[by_part], cuts)
+        for a, b, who in zip(cuts[:-1], cuts[1:], np.split(by_part, rows[1:-1])):
+            origin, end = start[a], start[b - 1] + length[b - 1]
+            for turn, (which, found) in enumerate(
+                self._draw(points[origin:end], start[a:b] - origin, length[a:b], at[who] - a, seed[who])
+            ):
+                draws[who[which]] += 1
+                drawn.append((who[which], turn, found))
+        ends = np.cumsum(draws)
+        pieces = np.zeros(int(draws.sum()), np.int64)
+        for who, turn, found in drawn:
+            pieces[ends[who] - 1 - turn] = found
+        return self._with_bytes(pieces, bounds(draws)[bounds(in_text)])
+
+    def _draw(
+        self, points: np.ndarray, start: np.ndarray, length: np.ndarray, word: np.ndarray, seed: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Draw the last piece of every occurrence, then the one before, and so on: who still draws, and what."""
+        first, ids, steps, reach = self.lattice(points, np.repeat(start, length))
+        stop, active, turn = start[word], np.arange(len(word)), 0
+        node = stop + length[word] - 1
         while len(active):
-            luck = (mixed(seed[active] + np.uint64(len(drawn) + 1)) >> np.uint64(12)).astype(np.float64) * 2.0**-52
+            turn += 1
+            luck = (mixed(seed[active] + np.uint64(turn)) >> np.uint64(12)).astype(np.float64) * 2.0**-52
             here = node[active]
             piece = np.clip(np.searchsorted(reach, here + luck, side="right"), first[here], first[here + 1] - 1)
-            drawn.append((active, ids[piece]))
+            yield active, ids[piece]
             node[active] = here - steps[piece]
             active = active[node[active] >= stop[active]]
-        draws = np.zeros(len(at), np.int64)
-        for who, _ in drawn:
-            draws[who] += 1
-        ends = np.cumsum(draws)
-        pieces = np.zeros(int(draws.sum()), np.int64)
-        for turn, (who, found) in enumerate(drawn):
-            pieces[ends[who] - 1 - turn] = found
-        return self._with_bytes(pieces, bounds(draws)[bounds(in_text)])
 
     def _with_bytes(self, pieces: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Spell characters without a piece in byte pieces."""
@@ -259,5 +274,6 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 def sampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled pieces of every document, decoded again: doc_id, pieces, n_pieces and text_sha256 of the decoded text."""
     model = model_content()
-    decoded = decode_pieces(sample_pieces(corpus_table(spark, folder, "documents"), model), model)
+    encoded = written(sample_pieces(corpus_table(spark, folder, "documents"), model), "pieces")
+    decoded = decode_pieces(encoded, model)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.sha2("text", 256).alias("text_sha256"))
