@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evalspark.llm.common import corpus_table, map_batches, written
-from evalspark.llm.words import MULTIPLIER, as_texts, bounds, mixed, ragged, slices
+from evalspark.llm.words import MULTIPLIER, as_texts, bounds, mixed, ragged, row_ranges, slices
 
 SPACE = "▁"
 SHARPNESS = 1.5
 SLICE_BYTES = 4_000_000
 SCREEN_BITS = 18
 CHARACTERS = 30_000
+DECODED_PIECES = 300_000
 LONGEST_WORD = 32
 UNKNOWN_WEIGHT = 1e-6
 # Stands for a written space sign inside words; as half of a surrogate pair it occurs in no text.
@@ -263,10 +264,12 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = piece_sampler(model)
         for batch in batches:
-            lists = batch.column(1)
-            pieces, offsets = lists.flatten().to_numpy(zero_copy_only=False), lists.offsets.to_numpy().astype(np.int64)
-            text = sampler.decode(pieces.astype(np.int64), offsets - offsets[0]).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, text], ["doc_id", "pieces", "text"])
+            ends = batch.column(1).offsets.to_numpy().astype(np.int64)[1:]
+            for a, b in row_ranges(ends - batch.column(1).offsets[0].as_py(), DECODED_PIECES):
+                part = batch[a:b]
+                pieces, offsets = part.column(1).flatten().to_numpy(zero_copy_only=False), part.column(1).offsets.to_numpy()
+                text = sampler.decode(pieces, (offsets - offsets[0]).astype(np.int64)).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, text], ["doc_id", "pieces", "text"])
 
     return map_batches(encoded.select("doc_id", "pieces"), decode, "doc_id long, pieces array<int>, text string")
 

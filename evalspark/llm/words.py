@@ -23,17 +23,21 @@ def as_texts(column: pa.Array) -> pa.Array:
     return column.cast(pa.large_string()).fill_null("")
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges ``(begin, end)`` of about ``size`` bytes, one row at least."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+def row_ranges(ends: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Row ranges ``(begin, end)`` that hold about ``size``, one row at least; ``ends`` is the running total of the rows' sizes."""
     begin = 0
-    while begin < len(texts):
+    while begin < len(ends):
         done = ends[begin - 1] if begin else 0
         end = max(begin + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield begin, end
         begin = end
 
 
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes of text."""
+    return row_ranges(np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), size)
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices of the concatenated ranges ``starts[i] .. starts[i] + lengths[i]``."""
     before = np.cumsum(lengths) - lengths
