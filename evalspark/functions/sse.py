@@ -83,7 +83,8 @@ def _chunk_problem(chunk: Column) -> Column:
 
 
 def _chunk_text(chunk: Column) -> Column:
-    return F.coalesce(J.get(chunk, "$.choices[0].delta.content", "string"), F.lit(""))
+    content = J.get(chunk, "$.choices[0].delta.content")
+    return F.when(F.schema_of_variant(content) == "STRING", content.cast("string")).otherwise(F.lit(""))
 
 
 def parts(chunk_array: Column) -> Column:

@@ -33,6 +33,7 @@ def report_facts(reports: DataFrame) -> DataFrame:
     data = ~_totals()
     ok = _success()
     data_ok = data & ok
+    marked = F.col("question").eqNullSafe(F.lit(schemas.TOTALS_MARKER))
     tokens = F.col("tokens")
     return reports.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_all"),
@@ -42,7 +43,7 @@ def report_facts(reports: DataFrame) -> DataFrame:
         F.count_if(data & (F.col("status") == F.lit(schemas.ERROR))).alias("n_errors"),
         F.count_if(F.col("stream") == F.lit(True)).alias("n_streamed"),
         F.count_if(F.col("stream") == F.lit(False)).alias("n_plain"),
-        F.count_if(data_ok & ~F.col("http_status").eqNullSafe(F.lit(200))).alias("n_not_200"),
+        F.count_if(ok & ~marked & ~F.col("http_status").eqNullSafe(F.lit(200))).alias("n_not_200"),
         F.count_if(data_ok & null_or_empty(F.col("answer"))).alias("n_empty_answer"),
         F.count_if(data_ok & (tokens == F.lit(0))).alias("n_zero_tokens"),
         F.coalesce(F.sum(tokens), F.lit(0)).cast("bigint").alias("tokens_all"),

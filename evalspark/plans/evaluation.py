@@ -16,7 +16,7 @@ from evalspark.functions.text import contains_text, replace_text
 from evalspark.operators import relational as R
 from evalspark.operators import stats as S
 from evalspark.sources import sinks
-from evalspark.sources.tables import read_table, read_table_if_exists
+from evalspark.sources.tables import read_table, read_table_if_exists, stored_table
 
 EVAL_COLUMNS = schemas.EVAL_SCORES.fieldNames()
 ITEM_COLUMNS = ["row_id", "model", "category", "score", "passed", "tokens"]
@@ -264,7 +264,7 @@ def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Position, name, type and non-null count of each stored column."""
-    return S.column_profile(scores(spark, folder))
+    return S.column_profile(stored_table(spark, folder, "eval_scores"))
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:

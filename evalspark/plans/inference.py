@@ -298,8 +298,9 @@ def inference_report(spark: SparkSession, folder: str, out: str | None = None) -
     :func:`batch_summary` (or :func:`summarize_batches` of the written report).
     """
     path = out or config.work_path(spark, "inference_report", folder)
-    sinks.write_report(inference_result_rows(spark, folder), path, partition_by=["batch_id"])
-    written = spark.read.parquet(path)
+    rows = inference_result_rows(spark, folder)
+    sinks.write_report(rows.repartition("batch_id"), path, partition_by=["batch_id"])
+    written = spark.read.schema(rows.schema).parquet(path)
     return written.select("batch_id", "prompt_id", "question", "answer", "tokens", "stream", "status", "http_status")
 
 
@@ -350,8 +351,8 @@ def batch_call(
     parallelism). Each attempt is written to the store exactly once, keyed
     by ``(prompt_id, attempt)``; delivery to the endpoint is at least once
     if a task dies mid-call. Without an endpoint URL (argument or the
-    ``spark.evalspark.endpoint.url`` setting) every call is recorded as a
-    connection failure. Each run's raw attempts land in their own folder
+    ``spark.evalspark.endpoint.url`` setting) nothing is sent or stored, and
+    the prompts stay pending. Each run's raw attempts land in their own folder
     next to the store before the merge. With ``retry`` the prompts sent are
     those of :func:`retry_queue`, under their next attempt number, instead
     of the never-sent ones. Returns the store.
@@ -366,6 +367,8 @@ def batch_call(
         queued = resume_pending_prompts(spark, folder)
         sent_keys = ["prompt_id"]
     stored = sinks.read_existing(queued, path)
+    if not endpoint.url and transport is None:
+        queued = queued.where("false")
     if stored is not None:
         queued = queued.join(stored.select(*sent_keys).distinct(), sent_keys, "left_anti")
     columns = ["prompt_id", "model", "question", "stream"] + (["attempt"] if retry else [])
@@ -380,7 +383,7 @@ def batch_call(
     landed = f"{path}_attempts/{uuid.uuid4().hex}"
     I.with_reply_ids(attempts).write.parquet(landed)
     sinks.insert_new_rows(spark.read.parquet(landed), path, ["prompt_id", "attempt"])
-    return sinks.read_store(spark, path).select(*RAW_REPLY_COLUMNS)
+    return sinks.read_store(spark, path, schemas.RAW_REPLIES).select(*RAW_REPLY_COLUMNS)
 
 
 def sse_lines_folded(lines: DataFrame) -> DataFrame:

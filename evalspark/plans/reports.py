@@ -16,7 +16,7 @@ from evalspark.operators import checks as C
 from evalspark.operators import inference as I
 from evalspark.operators.stats import success_rate as ratio
 from evalspark.sources import sinks
-from evalspark.sources.tables import read_table, table_path
+from evalspark.sources.tables import read_table, stored_table, table_path
 
 
 def reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the report table has exactly the six result columns; reads no rows."""
-    return C.required_columns_verdict(spark, reports(spark, folder).columns)
+    return C.required_columns_verdict(spark, stored_table(spark, folder, "run_results").columns)
 
 
 def check_success_http_200(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,14 +121,15 @@ def validate_report(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     path = out or config.work_path(spark, "validate_report", folder)
     try:
-        table = reports(spark, folder)
+        columns = stored_table(spark, folder, "run_results").columns
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             raise FileNotFoundError(f"no run reports at {table_path(folder, 'run_results')}") from exc
         raise
-    missing, extra = C.column_differences(table.columns)
+    missing, extra = C.column_differences(columns)
     if missing or extra:
         raise ValueError(f"report columns differ: missing {missing}, extra {extra}")
+    table = reports(spark, folder)
     sinks.write_report(C.validation_verdicts(C.report_facts(table)), f"{path}/verdicts")
     sinks.write_report(C.violations(table), f"{path}/violations")
     return spark.read.parquet(f"{path}/verdicts")
@@ -151,7 +152,7 @@ facts AS (
          count(*) FILTER (WHERE NOT is_totals AND status = 'error') AS n_errors,
          count(*) FILTER (WHERE stream) AS n_streamed,
          count(*) FILTER (WHERE stream = false) AS n_plain,
-         count(*) FILTER (WHERE NOT is_totals AND ok AND http_status IS DISTINCT FROM 200) AS n_not_200,
+         count(*) FILTER (WHERE ok AND question IS DISTINCT FROM '【统计】' AND http_status IS DISTINCT FROM 200) AS n_not_200,
          count(*) FILTER (WHERE NOT is_totals AND ok AND coalesce(answer, '') = '') AS n_empty_answer,
          count(*) FILTER (WHERE NOT is_totals AND ok AND tokens = 0) AS n_zero_tokens,
          CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens_all,

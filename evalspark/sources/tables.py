@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` with the columns and types it is stored with, declared or not."""
+    return spark.read.parquet(table_path(folder, name))
+
+
 def read_table_if_exists(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Like :func:`read_table`, but ``None`` when the table is absent."""
     try:

@@ -11,39 +11,29 @@ import re
 BAD = (False, None, 0)
 
 
+def json_or_none(text: str):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
 def fold_sse(lines: list[str]):
-    answer, last = "", None
-    for line in lines:
-        if not line.startswith("data: "):
-            continue
-        payload = line[6:]
-        if payload.strip() == "[DONE]":
-            break
-        try:
-            chunk = json.loads(payload)
-        except ValueError:
-            continue
-        if not isinstance(chunk, dict):
-            return BAD
-        choices = chunk.get("choices")
-        if isinstance(choices, list) and choices:
-            first = choices[0]
-            if not isinstance(first, dict):
-                return BAD
-            if "delta" in first:
-                delta = first["delta"]
-                if not isinstance(delta, dict):
-                    return BAD
-                content = delta.get("content")
-                if isinstance(content, str) and content:
-                    answer += content
-        last = chunk
-    if last is None or "usage" not in last:
-        return (True, answer, 0)
-    usage = last["usage"]
+    """Cut at the end marker, parse what is left, then read the answer and the tokens off the list."""
+    payloads = [line[6:] for line in lines if line.startswith("data: ")]
+    marks = [p.strip() == "[DONE]" for p in payloads]
+    chunks = [json_or_none(p) for p in payloads[: marks.index(True) if any(marks) else None] if p.strip() != "null"]
+    chunks = [c for c in chunks if c is not None]
+    if not all(isinstance(c, dict) for c in chunks):
+        return BAD
+    firsts = [c["choices"][0] for c in chunks if isinstance(c.get("choices"), list) and c["choices"]]
+    if not all(isinstance(x, dict) and isinstance(x.get("delta", {}), dict) for x in firsts):
+        return BAD
+    contents = [x.get("delta", {}).get("content") for x in firsts]
+    usage = chunks[-1].get("usage", {}) if chunks else {}
     if not isinstance(usage, dict):
         return BAD
-    return (True, answer, usage.get("total_tokens", 0))
+    return (True, "".join(c for c in contents if isinstance(c, str)), usage.get("total_tokens", 0))
 
 
 def fold_body(body: str | None):

@@ -1,4 +1,4 @@
-"""Operators on the small 15-item evaluation sample, with hand-worked expected values."""
+"""Operators on a small evaluation sample, with hand-worked expected values."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,14 +28,13 @@ META = T.StructType(
     ]
 )
 
-# Scores made up for the test: five items per model, categories factual,
-# reasoning, safety, factual, reasoning.
+# Scores and tokens made up for the test: four items per model.
 SCORES = {
-    "qwen": ([85, 72, 90, 78, 88], [120, 250, 89, 150, 200]),
-    "deepseek": ([92, 80, 75, 86, 68], [110, 230, 95, 130, 280]),
-    "glm": ([81, 73, 95, 77, 84], [105, 240, 88, 160, 195]),
+    "alba": ([64, 91, 80, 57], [40, 310, 75, 22]),
+    "brio": ([99, 45, 70, 88], [61, 205, 33, 140]),
+    "cora": ([80, 83, 79, 12], [18, 90, 300, 57]),
 }
-CATEGORIES = ["事实", "推理", "安全", "事实", "推理"]
+CATEGORIES = ["代码", "数学", "安全", "代码"]
 
 
 @pytest.fixture(scope="module")
@@ -51,52 +50,49 @@ def items(spark):
 def meta(spark):
     return from_columns(
         spark,
-        {"model": ["qwen", "deepseek", "glm"], "provider": ["阿里", "深度求索", "智谱"], "max_tokens": [8192, 16384, 32768]},
+        {"model": ["alba", "brio", "cora"], "provider": ["North", "East", "South"], "max_tokens": [1000, 3000, 5000]},
         META,
     )
 
 
 def test_category_stats(items):
     got = {r.category: tuple(r)[1:] for r in S.category_stats(items).collect()}
-    assert got["事实"][1:] == (92, 77, 4) and got["事实"][0] == pytest.approx(499 / 6)
-    assert got["安全"][1:] == (95, 75, 2) and got["安全"][0] == pytest.approx(260 / 3)
-    assert got["推理"] == (77.5, 88, 68, 3)
-    assert [r.category for r in S.category_stats(items).orderBy("category").collect()] == ["事实", "安全", "推理"]
+    assert got["代码"][1:] == (99, 12, 3) and got["代码"][0] == pytest.approx(400 / 6)
+    assert got["安全"][1:] == (80, 70, 1) and got["安全"][0] == pytest.approx(229 / 3)
+    assert got["数学"] == (73.0, 91, 45, 2)
+    assert [r.category for r in S.category_stats(items).orderBy("category").collect()] == ["代码", "安全", "数学"]
 
 
 def test_model_stats_and_safety_means(items):
     got = {r.model: (r.score_mean, r.tokens_sum) for r in S.model_stats(items).collect()}
-    assert got == {"deepseek": (80.2, 845), "glm": (82.0, 788), "qwen": (82.6, 809)}
+    assert got == {"alba": (73.0, 447), "brio": (75.5, 439), "cora": (63.5, 465)}
     safety = R.filter_equals(items, "category", "安全")
-    assert {r.model: r.score_mean for r in S.group_mean(safety, "model", "score").collect()} == {
-        "deepseek": 75.0,
-        "glm": 95.0,
-        "qwen": 90.0,
-    }
+    means = {r.model: r.score_mean for r in S.group_mean(safety, "model", "score").collect()}
+    assert means == {"alba": 80.0, "brio": 70.0, "cora": 79.0}
 
 
 def test_filters(items):
-    assert R.filter_threshold(items, "score", 80).count() == 9
-    assert R.filter_high_pass(items).count() == 9
-    assert R.filter_expression(items, "score >= 80 and passed == True").count() == 9
-    assert R.filter_expression(items, "model == 'qwen'").count() == 5
-    assert items.where(contains_text(F.col("model"), "deep")).count() == 5
-    assert items.where(contains_text(F.col("category"), "事")).count() == 6
+    assert R.filter_threshold(items, "score", 80).count() == 6
+    assert R.filter_high_pass(items).count() == 6
+    assert R.filter_expression(items, "score >= 80 and passed == True").count() == 6
+    assert R.filter_expression(items, "model == 'alba'").count() == 4
+    assert items.where(contains_text(F.col("model"), "ri")).count() == 4
+    assert items.where(contains_text(F.col("category"), "代")).count() == 6
 
 
 def test_replace_then_distinct_in_order(items):
-    renamed = R.replace_column(items, "model", replace_text(F.col("model"), "qwen", "Qwen"))
+    renamed = R.replace_column(items, "model", replace_text(F.col("model"), "alba", "Alba"))
     got = S.distinct_values(renamed, "model", ["row_id"]).orderBy("rank").collect()
-    assert [r.model for r in got] == ["Qwen", "deepseek", "glm"]
-    assert items.where(F.col("model") == "qwen").count() == 5
+    assert [r.model for r in got] == ["Alba", "brio", "cora"]
+    assert items.where(F.col("model") == "alba").count() == 4
 
 
 def test_joins_with_partial_metadata(items, meta):
-    partial = meta.where(F.col("model") != "glm")
-    assert R.join_inner(items, partial).count() == 10
+    partial = meta.where(F.col("model") != "cora")
+    assert R.join_inner(items, partial).count() == 8
     left = R.join_left(items, partial)
-    assert left.count() == 15 and left.where(F.col("provider").isNull()).count() == 5
-    assert R.join_matched(items, meta).count() == 15
+    assert left.count() == 12 and left.where(F.col("provider").isNull()).count() == 4
+    assert R.join_matched(items, meta).count() == 12
     assert left.columns == items.columns + ["provider", "max_tokens"]
 
 

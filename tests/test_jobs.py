@@ -141,11 +141,23 @@ def test_batch_call_sends_each_pending_prompt_once(spark, tmp_path):
     assert all(r.status == "success" and r.tokens == 5 for r in classified)
 
 
-def test_batch_call_without_endpoint_records_failures(spark, tmp_path):
-    folder = str(data_dir() / "sf0.001")
-    stored = P.batch_call(spark, folder, store=str(tmp_path / "store"))
-    rows = stored.collect()
-    assert rows and all(r.failure.startswith("ConnectionError") and r.http_status is None for r in rows)
+def test_batch_call_without_endpoint_leaves_prompts_pending(spark, tmp_path):
+    folder, store = str(data_dir() / "sf0.001"), str(tmp_path / "store")
+    assert P.batch_call(spark, folder, store=store).collect() == []
+    endpoint = I.Endpoint(url="http://endpoint.invalid/v1/chat/completions", pause_s=0)
+    sent = P.batch_call(spark, folder, endpoint=endpoint, transport=FakeEndpoint(), store=store)
+    assert sent.count() == P.resume_pending_prompts(spark, folder).count() > 0
+
+
+def test_column_check_reads_the_stored_columns(spark, tmp_path):
+    from evalspark.plans import reports
+
+    table = spark.read.parquet(str(data_dir() / "sf0.001" / "run_results.parquet"))
+    table.drop("http_status").withColumn("note", F.lit("x")).write.parquet(str(tmp_path / "run_results.parquet"))
+    row = reports.check_required_columns(spark, str(tmp_path)).first()
+    assert (row.missing, row.extra, row.passed) == (["http_status"], ["note"], False)
+    with pytest.raises(ValueError, match="http_status"):
+        reports.validate_report(spark, str(tmp_path), out=str(tmp_path / "out"))
 
 
 def test_approximate_statistics_are_within_bounds(spark):
