@@ -31,4 +31,5 @@ def connected_components(links: DataFrame, first: str = "a", second: str = "b")
         stars = written(smaller.unionByName(lowest.select("node", F.col("root").alias("low"))).distinct(), "links")
         was, mark = mark, stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, low))")).first()
         if mark == was:
-            return stars.select("node", F.col("low").alias("component"))
+            roots = stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+            return stars.select("node", F.col("low").alias("component")).where("node != component").unionByName(roots)
