@@ -232,7 +232,7 @@ def score_texts(docs: DataFrame, model: ClassModel, others: DataFrame) -> DataFr
                         batch.column(1)[begin:stop],
                         pa.array(counts),
                         pa.array(np.bincount(owner[held], minlength=n)),
-                        pa.array(np.bincount(owner[held], logs, n)),
+                        pa.array(np.bincount(owner[held], logs, n).astype(np.float64)),
                         pa.array(np.bincount(owner, model.transitions[before, group] - model.log_sizes[group], n)),
                         pa.ListArray.from_arrays(bounds(rest).astype(np.int32), words[~held].view(np.int64)),
                     ],
