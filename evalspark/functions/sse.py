@@ -69,7 +69,7 @@ def payload_chunks(payloads: Column) -> Column:
     """Stage 1 from payloads: parsed chunks before the first end marker."""
     done_at = F.array_position(F.transform(payloads, is_end_marker), F.lit(True))
     kept = F.when(done_at > 0, F.slice(payloads, F.lit(1), done_at - 1)).otherwise(payloads)
-    return F.filter(F.transform(kept, J.parse), lambda c: c.isNotNull())
+    return J.parse_all(kept)
 
 
 def _chunk_problem(chunk: Column) -> Column:

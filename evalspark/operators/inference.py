@@ -96,6 +96,8 @@ def urllib_transport(url: str, body: bytes, headers: dict, stream: bool, timeout
     except (socket.timeout, TimeoutError) as exc:
         raise EndpointTimeout(str(exc)) from exc
     except (urllib.error.URLError, ConnectionError, OSError) as exc:
+        if isinstance(getattr(exc, "reason", None), TimeoutError):  # the connection itself timed out
+            raise EndpointTimeout(str(exc)) from exc
         raise EndpointUnreachable(str(exc)) from exc
 
 

@@ -33,27 +33,6 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.distinct()
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a freshly scanned table over the cluster before CPU-heavy row work.
-
-    A scan yields one task per file split; a table stored as a few large row
-    groups can give fewer tasks than there are cores, and per-row parsing
-    would then run on a few cores. Only then the rows are repartitioned
-    (by ``keys`` when given, so a later de-duplication on them needs no
-    further shuffle). A large table already scans into many splits and is
-    left as it is. Call it on a scan (plus filters and projections), before
-    any shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
-
-
 def select_columns(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*columns)
 

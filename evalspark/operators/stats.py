@@ -93,12 +93,18 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def distinct_values(df: DataFrame, column: str, order_by: Sequence[str]) -> DataFrame:
     """Distinct values (null included) ranked by first appearance.
 
-    First appearance is the smallest ``order_by`` tuple, found with one
-    ``min`` of a struct per value (a hash aggregation); the rank window then
-    runs over one row per distinct value.
+    First appearance is the smallest ``order_by`` tuple. Its columns are settled
+    one after another: a hash aggregation finds each value's smallest first
+    column, and only the rows that hold it take part in the next step, so the
+    input is never sorted. The rank window runs over one row per distinct value.
     """
-    firsts = df.groupBy(column).agg(F.min(F.struct(*order_by)).alias("first_seen"))
-    order = Window.orderBy(F.asc("first_seen"))
+    rows = df.select(column, *order_by)
+    for name in order_by[:-1]:
+        least = rows.groupBy(F.col(column).alias("value_")).agg(F.min(name).alias("least_"))
+        same = F.col(column).eqNullSafe(F.col("value_")) & F.col(name).eqNullSafe(F.col("least_"))
+        rows = rows.join(least, same, "left_semi")
+    firsts = rows.groupBy(column).agg(*[F.min(name).alias(name) for name in order_by])
+    order = Window.orderBy(*[F.asc(name) for name in order_by])
     return firsts.select(F.row_number().over(order).cast("bigint").alias("rank"), column)
 
 

@@ -12,13 +12,12 @@ then moves the small classified rows instead of the reply bodies.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evalspark import config, schemas
 from evalspark.functions import sse
+from evalspark.functions.json import allow_repeated_keys
 from evalspark.functions.text import (
     is_end_marker,
     mode_label as mode_label_of,
@@ -39,8 +38,16 @@ def prompts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "prompts")
 
 
-def replies(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_replies")
+def replies(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Reply attempts of the table, followed by those in ``store`` when one is given."""
+    allow_repeated_keys(spark)
+    table = read_table(spark, folder, "raw_replies")
+    return table if store is None else table.select(*RAW_REPLY_COLUMNS).unionByName(stored_replies(spark, store))
+
+
+def stored_replies(spark: SparkSession, store: str) -> DataFrame:
+    """Reply attempts stored by :func:`batch_call` or :func:`raw_reply_store`."""
+    return spark.read.schema(schemas.RAW_REPLIES).parquet(store).select(*RAW_REPLY_COLUMNS)
 
 
 def prompt_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,14 +56,6 @@ def prompt_table(spark: SparkSession, folder: str) -> DataFrame:
     return prompts(spark, folder).select("prompt_id", "batch_id", "model", "question", "stream")
 
 
-def replies_to_parse(spark: SparkSession, folder: str, where=None, key: str = "reply_id") -> DataFrame:
-    """Stored attempts, filtered at the scan, spread over the cluster for parsing."""
-    df = replies(spark, folder)
-    if where is not None:
-        df = df.where(where)
-    return R.spread(df, key)
-
-
 # ---------------------------------------------------------------- prompts
 
 
@@ -99,9 +98,9 @@ def repeated_questions(spark: SparkSession, folder: str) -> DataFrame:
     return counts.where(F.col("n") >= 2)
 
 
-def resume_pending_prompts(spark: SparkSession, folder: str) -> DataFrame:
+def resume_pending_prompts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Prompts with no stored attempt at all: the ones a restarted run must still send."""
-    sent = replies(spark, folder).select("prompt_id")
+    sent = replies(spark, folder, store).select("prompt_id")
     return prompt_table(spark, folder).join(sent, "prompt_id", "left_anti")
 
 
@@ -110,7 +109,7 @@ def resume_pending_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def classified(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every stored attempt classified, copies removed (one row per ``reply_id``)."""
-    rows = I.classify_replies(replies_to_parse(spark, folder), keep=keep)
+    rows = I.classify_replies(replies(spark, folder), keep=keep)
     return R.one_per_key(rows, ["reply_id"])
 
 
@@ -121,23 +120,23 @@ def classify_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Answer and tokens of each plain 200 reply that came with a response."""
-    plain = replies_to_parse(
-        spark, folder, (F.col("stream") == F.lit(False)) & (F.col("http_status") == F.lit(200)) & F.col("failure").isNull()
+    plain = replies(spark, folder).where(
+        (F.col("stream") == F.lit(False)) & (F.col("http_status") == F.lit(200)) & F.col("failure").isNull()
     )
     return R.one_per_key(I.parse_completions(plain.select("reply_id", "body")), ["reply_id"])
 
 
 def assemble_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Answer and tokens of each streamed 200 reply, folded from its SSE body."""
-    streamed = replies_to_parse(
-        spark, folder, (F.col("stream") == F.lit(True)) & (F.col("http_status") == F.lit(200)) & F.col("failure").isNull()
+    streamed = replies(spark, folder).where(
+        (F.col("stream") == F.lit(True)) & (F.col("http_status") == F.lit(200)) & F.col("failure").isNull()
     )
     return R.one_per_key(I.assemble_streams(streamed.select("reply_id", "body")), ["reply_id"])
 
 
 def json_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Model, finish reason and total tokens read from plain 200 bodies, tolerating bad JSON."""
-    plain = replies_to_parse(spark, folder, (F.col("stream") == F.lit(False)) & (F.col("http_status") == F.lit(200)))
+    plain = replies(spark, folder).where((F.col("stream") == F.lit(False)) & (F.col("http_status") == F.lit(200)))
     return R.one_per_key(I.extract_reply_fields(plain.select("reply_id", "body")), ["reply_id"])
 
 
@@ -160,7 +159,8 @@ def strip_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 def reply_outcome_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts per model, reply mode, status and status code."""
-    outcomes = classified(spark, folder).select("prompt_id", "stream", "status", "http_status")
+    rows = I.classify_replies(replies(spark, folder)).select("reply_id", "prompt_id", "stream", "status", "http_status")
+    outcomes = R.one_per_key(rows, ["reply_id"])
     models = prompts(spark, folder).select("prompt_id", "model")
     return outcomes.join(models, "prompt_id").groupBy("model", "stream", "status", "http_status").agg(
         F.count(F.lit(1)).alias("n")
@@ -169,7 +169,7 @@ def reply_outcome_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Prompts per number of attempts, and how many of them finally succeeded."""
-    rows = I.classify_replies(replies_to_parse(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
+    rows = I.classify_replies(replies(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
     last = I.final_attempts(rows, ["status"])
     return last.groupBy("n_attempts").agg(
         F.count(F.lit(1)).alias("prompts"),
@@ -201,22 +201,27 @@ def answer_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     filter: a filter on classified columns would be pushed below the
     classification and repeat the whole body parse inside the predicate.
     """
-    rows = classified(spark, folder)
-    ok = (F.col("status") == F.lit(schemas.SUCCESS)) & F.col("answer").isNotNull()
+    rows = R.one_per_key(
+        I.classify_replies(replies(spark, folder)).select(
+            "reply_id", "prompt_id", "stream", "status", F.char_length("answer").alias("n_chars"), "tokens"
+        ),
+        ["reply_id"],
+    )
+    ok = (F.col("status") == F.lit(schemas.SUCCESS)) & F.col("n_chars").isNotNull()
     models = prompts(spark, folder).select("prompt_id", "model")
     stats = (
         rows.join(models, "prompt_id")
         .groupBy("model", "stream")
         .agg(
             F.count_if(ok).alias("n"),
-            F.avg(F.when(ok, F.char_length("answer"))).alias("chars_mean"),
+            F.avg(F.when(ok, F.col("n_chars"))).alias("chars_mean"),
             F.avg(F.when(ok, F.col("tokens"))).alias("tokens_mean"),
         )
     )
     return stats.where(F.col("n") > F.lit(0))
 
 
-def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+def retry_queue(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Prompts whose last attempt failed in a way worth retrying, with the next attempt number.
 
     Retryable: a read timeout, a lost connection, status 429 or any 5xx
@@ -224,9 +229,9 @@ def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
     would fail the same way again and are left out. The result feeds the
     next sending round: ``prompt_id, batch_id, model, question, stream``
     from the prompt, ``attempt`` the number to send it under, and ``reason``
-    the last attempt's error text.
+    the last attempt's error text. Attempts in ``store`` count as well.
     """
-    rows = _classified_with_raw_code(spark, folder)
+    rows = _classified_with_raw_code(spark, folder, store)
     last = I.final_attempts(rows, ["status", "answer", "failure", "raw_code"])
     failure, code = F.col("failure"), F.col("raw_code")
     retryable = (F.col("status") == F.lit(schemas.ERROR)) & (
@@ -242,8 +247,8 @@ def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _classified_with_raw_code(spark: SparkSession, folder: str) -> DataFrame:
-    raw = replies_to_parse(spark, folder).withColumn("raw_code", F.col("http_status"))
+def _classified_with_raw_code(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    raw = replies(spark, folder, store).withColumn("raw_code", F.col("http_status"))
     return I.classify_replies(raw, keep=("attempt", "failure", "raw_code")).select(
         "reply_id", "prompt_id", "attempt", "status", "answer", "failure", "raw_code"
     )
@@ -251,7 +256,7 @@ def _classified_with_raw_code(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: prompts, attempted, pending, and finally successful prompts."""
-    rows = I.classify_replies(replies_to_parse(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
+    rows = I.classify_replies(replies(spark, folder), keep=("attempt",)).select("reply_id", "prompt_id", "attempt", "status")
     last = I.final_attempts(rows, ["status"]).select("prompt_id", "status")
     joined = prompts(spark, folder).select("prompt_id", "batch_id").join(last, "prompt_id", "left")
     return joined.groupBy("batch_id").agg(
@@ -265,13 +270,13 @@ def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 
-def inference_result_rows(spark: SparkSession, folder: str) -> DataFrame:
+def inference_result_rows(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Data rows and one totals row per batch, from the stored replies.
 
     Each prompt with attempts gives one data row from its last attempt; each
     batch with data rows gets a totals row computed before it is appended.
     """
-    rows = I.classify_replies(replies_to_parse(spark, folder), keep=("attempt",))
+    rows = I.classify_replies(replies(spark, folder, store), keep=("attempt",))
     last = I.final_attempts(rows, ["stream", "status", "http_status", "answer", "tokens"])
     data = prompts(spark, folder).select("prompt_id", "batch_id", "question").join(last, "prompt_id")
     data = data.select("batch_id", "prompt_id", "question", "answer", "tokens", "stream", "status", "http_status")
@@ -288,7 +293,7 @@ def inference_result_rows(spark: SparkSession, folder: str) -> DataFrame:
     return data.unionByName(totals)
 
 
-def inference_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def inference_report(spark: SparkSession, folder: str, out: str | None = None, store: str | None = None) -> DataFrame:
     """The whole inference job after the calls.
 
     Turns stored replies into one result row per prompt plus one totals row
@@ -296,9 +301,10 @@ def inference_report(spark: SparkSession, folder: str, out: str | None = None) -
     reports of the same batches) and returns the written report. The
     per-batch success count, error count and token total are in
     :func:`batch_summary` (or :func:`summarize_batches` of the written report).
+    With ``store``, replies that :func:`batch_call` stored there count as well.
     """
     path = out or config.work_path(spark, "inference_report", folder)
-    rows = inference_result_rows(spark, folder)
+    rows = inference_result_rows(spark, folder, store)
     sinks.write_report(rows.repartition("batch_id"), path, partition_by=["batch_id"])
     written = spark.read.schema(rows.schema).parquet(path)
     return written.select("batch_id", "prompt_id", "question", "answer", "tokens", "stream", "status", "http_status")
@@ -342,48 +348,36 @@ def batch_call(
     parallelism: int | None = None,
     store: str | None = None,
     retry: bool = False,
+    round_size: int = 50_000,
 ) -> DataFrame:
     """Send every pending prompt to the endpoint once and store each raw reply.
 
-    Pending prompts are those without an attempt in the given reply table or
-    in the store, so a restarted run never re-sends a stored prompt. Calls
-    are spread over ``parallelism`` tasks (default: the cluster's default
-    parallelism). Each attempt is written to the store exactly once, keyed
-    by ``(prompt_id, attempt)``; delivery to the endpoint is at least once
-    if a task dies mid-call. Without an endpoint URL (argument or the
-    ``spark.evalspark.endpoint.url`` setting) nothing is sent or stored, and
-    the prompts stay pending. Each run's raw attempts land in their own folder
-    next to the store before the merge. With ``retry`` the prompts sent are
-    those of :func:`retry_queue`, under their next attempt number, instead
-    of the never-sent ones. Returns the store.
+    Pending prompts are those without an attempt in the reply table or in the
+    store, so a restarted run never re-sends a stored prompt. With ``retry``
+    the prompts sent are those of :func:`retry_queue`, under their next attempt
+    number, instead of the never-sent ones.
+
+    Prompts are sent in rounds of about ``round_size``, each spread over
+    ``parallelism`` tasks (default: the cluster's default parallelism). The
+    calling stage itself appends a round's replies to the store, so an
+    interrupted run loses, and sends again, one round at most. Without an
+    endpoint URL (argument or the ``spark.evalspark.endpoint.url`` setting)
+    nothing is sent or stored, and the prompts stay pending. Returns the store,
+    which :func:`inference_report` can read.
     """
     path = store or config.work_path(spark, "batch_call", folder)
-    url = spark.conf.get("spark.evalspark.endpoint.url", None)
-    endpoint = endpoint or I.Endpoint(url=url)
-    if retry:
-        queued = retry_queue(spark, folder).drop("reason")
-        sent_keys = ["prompt_id", "attempt"]
-    else:
-        queued = resume_pending_prompts(spark, folder)
-        sent_keys = ["prompt_id"]
-    stored = sinks.read_existing(queued, path)
-    if not endpoint.url and transport is None:
-        queued = queued.where("false")
-    if stored is not None:
-        queued = queued.join(stored.select(*sent_keys).distinct(), sent_keys, "left_anti")
-    columns = ["prompt_id", "model", "question", "stream"] + (["attempt"] if retry else [])
-    attempts = I.call_endpoint(
-        queued.select(*columns),
-        endpoint,
-        transport,
-        parallelism or spark.sparkContext.defaultParallelism,
-    )
-    # The calling stage writes its own output (no shuffle after it), so a
-    # failure further on can never re-run calls; the merge reads that copy.
-    landed = f"{path}_attempts/{uuid.uuid4().hex}"
-    I.with_reply_ids(attempts).write.parquet(landed)
-    sinks.insert_new_rows(spark.read.parquet(landed), path, ["prompt_id", "attempt"])
-    return sinks.read_store(spark, path, schemas.RAW_REPLIES).select(*RAW_REPLY_COLUMNS)
+    endpoint = endpoint or I.Endpoint(url=spark.conf.get("spark.evalspark.endpoint.url", None))
+    # The store exists from here on, also when nothing is sent.
+    spark.createDataFrame([], schemas.RAW_REPLIES).write.mode("append").parquet(path)
+    if endpoint.url or transport is not None:
+        queued = retry_queue(spark, folder, path) if retry else resume_pending_prompts(spark, folder, path)
+        queued = queued.select("prompt_id", "model", "question", "stream", *(["attempt"] if retry else []))
+        rounds = -(-queued.count() // round_size)
+        for turn in range(rounds):
+            due = queued.where(F.pmod(F.xxhash64("prompt_id"), F.lit(rounds)) == F.lit(turn))
+            attempts = I.call_endpoint(due, endpoint, transport, parallelism or spark.sparkContext.defaultParallelism)
+            I.with_reply_ids(attempts).select(*RAW_REPLY_COLUMNS).write.mode("append").parquet(path)
+    return stored_replies(spark, path)
 
 
 def sse_lines_folded(lines: DataFrame) -> DataFrame:
@@ -392,6 +386,7 @@ def sse_lines_folded(lines: DataFrame) -> DataFrame:
     The lines of one reply are one reply body, so gathering them into one
     array per reply is bounded by the size of a single reply.
     """
+    allow_repeated_keys(lines.sparkSession)
     unique = R.one_per_key(lines.select("reply_id", "seq", "line"), ["reply_id", "seq"])
     gathered = unique.groupBy("reply_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("seq", "line"))), lambda s: s["line"]).alias("lines")

@@ -8,6 +8,8 @@ parallel.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +24,8 @@ UPLOAD_FIELDS = ("model", "category", "score", "passed", "tokens")
 
 # A comma is a separator when an even number of quotes follows it to the end
 # of the line, i.e. when it is outside double quotes.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = r"^[+-]?[0-9]+$"
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 PARSED_UPLOAD = T.StructType(
     [
@@ -42,14 +44,9 @@ def uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "eval_uploads")
 
 
-def uploads_to_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Upload lines spread over the cluster for parsing."""
-    return R.spread(uploads(spark, folder))
-
-
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    text = F.when(field.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)
+    text = F.when(field.rlike(r'(?s)^".*"\z'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.when(text != F.lit(""), text)
 
 
@@ -67,12 +64,13 @@ def classify_upload_lines(lines: DataFrame) -> DataFrame:
     skipped. Fields split at commas outside double quotes; a quoted field
     loses its outer quotes and doubled quotes become one; an empty field is
     null. Scores and tokens must be optionally signed integers, ``passed``
-    true or false in any case; a line also needs exactly five fields.
+    true or false in any case; a line also needs exactly five fields and an
+    even number of quotes.
 
     The header of each file is joined to its lines on ``file_id`` (broadcast
     when the measured size allows, otherwise a skew-aware shuffle join).
     """
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     cleaned = lines.select("file_id", "line_no", "line", text.alias("text"))
     headers = cleaned.where(F.col("line_no") == F.lit(1)).select(
         "file_id", F.split(F.regexp_replace(F.col("text"), r"^\x{FEFF}", ""), ",").alias("header")
@@ -94,7 +92,8 @@ def classify_upload_lines(lines: DataFrame) -> DataFrame:
     score = raw["score"].try_cast("bigint")
     tokens = raw["tokens"].try_cast("bigint")
     fits = (raw["score"].isNull() | score.isNotNull()) & (raw["tokens"].isNull() | tokens.isNotNull())
-    good = header_ok & (F.size(fields) == F.lit(len(UPLOAD_FIELDS))) & score_ok & tokens_ok & passed_ok & fits
+    quotes = F.char_length("text") - F.char_length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
+    good = header_ok & (quotes % F.lit(2) == F.lit(0)) & (F.size(fields) == F.lit(len(UPLOAD_FIELDS))) & score_ok & tokens_ok & passed_ok & fits
     return split.select(
         "file_id",
         "line_no",
@@ -122,7 +121,7 @@ def good_rows(classified: DataFrame) -> DataFrame:
 
 def parsed_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Typed evaluation rows of every line that parses (no writes)."""
-    return good_rows(classify_upload_lines(uploads_to_parse(spark, folder)))
+    return good_rows(classify_upload_lines(uploads(spark, folder)))
 
 
 def ingest_eval_uploads(
@@ -130,7 +129,7 @@ def ingest_eval_uploads(
 ) -> DataFrame:
     """Parse uploaded files into the evaluation table and quarantine bad lines.
 
-    Lines are parsed once into a staging table; parsed rows are then merged
+    Lines are parsed once into a staging table of this run; parsed rows are then merged
     into ``target`` and bad lines (``file_id, line_no, line``) into
     ``quarantine``, both keyed by ``(file_id, line_no)``, so running again
     over the same files adds nothing twice. A re-uploaded file is ingested
@@ -139,8 +138,8 @@ def ingest_eval_uploads(
     base = config.work_path(spark, "ingest_eval_uploads", folder)
     target = target or f"{base}/eval_rows"
     quarantine = quarantine or f"{base}/quarantine"
-    staging = f"{base}/staging"
-    sinks.write_report(classify_upload_lines(uploads_to_parse(spark, folder)), staging)
+    staging = f"{base}/staging-{uuid.uuid4().hex}"
+    sinks.write_report(classify_upload_lines(uploads(spark, folder)), staging)
     staged = spark.read.parquet(staging)
     good = staged.where(~F.col("bad")).select(*PARSED_UPLOAD.fieldNames())
     sinks.insert_new_rows(good, target, ["file_id", "line_no"])

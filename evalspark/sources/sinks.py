@@ -100,10 +100,10 @@ def insert_new_rows(
 ) -> None:
     """Append the rows of ``df`` whose key is not yet stored at ``path``.
 
-    The store is partitioned by a hash bucket of the key, so the lookup of
-    existing keys reads only the buckets a batch touches (dynamic partition
-    pruning) instead of the whole store, and each batch writes one file per
-    bucket it touches. Rows repeated within ``df`` are written once. Running
+    The store is partitioned by a hash bucket of the key. Each merge reads the
+    key columns of the store, and nothing else of it. Adaptive execution sizes
+    the write tasks by the data: a large bucket is written by several tasks, and
+    small ones share a task. Rows repeated within ``df`` are written once. Running
     the same input again appends nothing, which makes the merge safe to
     retry after a crash. ``buckets`` applies when the store is created; its
     count is recorded in the store (``_layout``) and reused by every later
@@ -126,7 +126,7 @@ def insert_new_rows(
             .where(F.col("already_stored").isNull())
             .drop("already_stored")
         )
-    fresh = fresh.select(*df.columns, KEY_BUCKET).repartition(count, KEY_BUCKET)
+    fresh = fresh.select(*df.columns, KEY_BUCKET).hint("rebalance", KEY_BUCKET)
     fresh.write.mode("append").partitionBy(KEY_BUCKET).option("compression", "zstd").parquet(path)
     if existing is None:
         spark.range(1).select(F.lit(count).alias("buckets")).write.mode("overwrite").json(f"{path}/_layout")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from evalspark import config, schemas
+from evalspark.functions.json import allow_repeated_keys
 from evalspark.operators.inference import classify_replies
-from evalspark.operators.relational import spread
 from evalspark.sources import sinks
 from evalspark.sources.tables import stream_table
 from evalspark.streaming.ingest import upsert_batches
@@ -23,20 +23,16 @@ from evalspark.streaming.runner import run_available_now
 LAYOUT = "v1"
 
 
-def _classify_batch(batch: DataFrame) -> DataFrame:
-    # A micro-batch of few files is spread over the cores before parsing.
-    return classify_replies(spread(batch, "reply_id"))
-
-
 def classify_replies_stream(
     spark: SparkSession, folder: str, table: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Classify the raw replies in ``folder`` as a stream into the result table; return the table."""
     base = config.work_path(spark, "classify_replies_stream", folder, LAYOUT)
     path = table or f"{base}/results"
+    allow_repeated_keys(spark)
     query = (
         stream_table(spark, folder, "raw_replies", max_files_per_trigger)
-        .writeStream.foreachBatch(upsert_batches(path, ["reply_id"], prepare=_classify_batch))
+        .writeStream.foreachBatch(upsert_batches(path, ["reply_id"], prepare=classify_replies))
         .option("checkpointLocation", f"{path}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -3,10 +3,10 @@
 Lines of a reply arrive as separate rows, out of order and sometimes twice.
 A stateful operator (``applyInPandasWithState``) keeps, per ``reply_id``, the
 lines seen so far. A reply is emitted once its end marker and every earlier
-line have arrived, and then only a tombstone is kept so late lines never emit
-it again. A reply without an end marker is emitted once no line has come for
-``idle`` time of event time (``arrived_at``) under a watermark that allows
-lines to arrive ``lateness`` late. The emitted lines are folded by the same JVM expressions
+line have arrived; from then on only a mark that it was emitted is kept, for good, so
+a line that comes again, however late, never emits it again. Replies without an
+end marker stay in the state, and are folded from the log when a run ends. No
+time limit decides about any reply. The emitted lines are folded by the same JVM expressions
 as the batch fold (:mod:`evalspark.functions.sse`), so both give identical
 rows. Output goes to a Parquet file sink, whose commit log together with the
 checkpoint makes a restart neither lose nor repeat rows.
@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from evalspark import config
 from evalspark.functions import sse
+from evalspark.functions.json import allow_repeated_keys
 from evalspark.plans.inference import sse_lines_folded
 from evalspark.sources.tables import read_table, stream_table
 from evalspark.streaming.runner import run_available_now
@@ -36,13 +37,12 @@ STATE = T.StructType(
         T.StructField("emitted", T.BooleanType()),
         T.StructField("seqs", T.ArrayType(T.IntegerType())),
         T.StructField("lines", T.ArrayType(T.StringType())),
-        T.StructField("newest_ms", T.LongType()),
     ]
 )
 
 # Layout of the state and outputs; a new value starts new default folders,
 # so a changed job never resumes from an incompatible checkpoint.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def _is_end_marker(line: str) -> bool:
@@ -57,64 +57,30 @@ def _complete_prefix(buffer: dict[int, str]) -> int | None:
     return None
 
 
-def assemble_lines(idle_ms: int, tombstone_ms: int):
-    """The per-reply state function: buffer lines, emit complete replies once.
-
-    Timeouts are in event time (``arrived_at``): a reply times out when the
-    watermark passes its newest line plus ``idle_ms``; a tombstone is removed
-    when the watermark passes its newest line plus ``tombstone_ms``.
-    """
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        reply_id = int(key[0])
-        if state.hasTimedOut:
-            if state.exists:
-                emitted, seqs, lines, _ = state.get
-                if not emitted:
-                    ordered = [line for _, line in sorted(zip(seqs, lines))]
-                    yield pd.DataFrame({"reply_id": [reply_id], "lines": [ordered]})
-            state.remove()
-            return
-        emitted, seqs, lines, newest = state.get if state.exists else (False, [], [], 0)
-        buffer = dict(zip(seqs or [], lines or []))
-        for pdf in batches:
-            if len(pdf):
-                newest = max(int(newest or 0), int(pdf["arrived_ms"].max()))
-            if not emitted:
-                for seq, line in zip(pdf["seq"], pdf["line"]):
-                    buffer.setdefault(int(seq), line)
-        floor = state.getCurrentWatermarkMs() + 1
-        if emitted:
-            state.update((True, [], [], newest))
-            state.setTimeoutTimestamp(max(newest + tombstone_ms, floor))
-            return
-        end = _complete_prefix(buffer)
-        if end is not None:
-            yield pd.DataFrame({"reply_id": [reply_id], "lines": [[buffer[i] for i in range(end + 1)]]})
-            state.update((True, [], [], newest))
-            state.setTimeoutTimestamp(max(newest + tombstone_ms, floor))
-            return
+def assemble_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The per-reply state function: buffer lines, emit a complete reply once."""
+    emitted, seqs, lines = state.get if state.exists else (False, [], [])
+    if emitted:
+        return
+    buffer = dict(zip(seqs, lines))
+    for pdf in batches:
+        for seq, line in zip(pdf["seq"], pdf["line"]):
+            buffer.setdefault(int(seq), line)
+    end = _complete_prefix(buffer)
+    if end is None:
         ordered = sorted(buffer)
-        state.update((False, ordered, [buffer[s] for s in ordered], newest))
-        state.setTimeoutTimestamp(max(newest + idle_ms, floor))
+        state.update((False, ordered, [buffer[s] for s in ordered]))
+        return
+    state.update((True, [], []))
+    yield pd.DataFrame({"reply_id": [int(key[0])], "lines": [[buffer[i] for i in range(end + 1)]]})
 
-    return step
 
-
-def fold_log(
-    lines: DataFrame, lateness: str = "5 minutes", idle_ms: int = 600_000, tombstone_ms: int = 3_600_000
-) -> DataFrame:
-    """Streaming fold of a stream of ``(reply_id, seq, line, arrived_at)`` rows."""
+def fold_log(lines: DataFrame) -> DataFrame:
+    """Streaming fold of a stream of ``(reply_id, seq, line)`` rows."""
     config.ship_code()
-    timed = lines.withWatermark("arrived_at", lateness).select(
-        "reply_id", "seq", "line", "arrived_at", F.unix_millis("arrived_at").alias("arrived_ms")
-    )
-    gathered = timed.groupBy("reply_id").applyInPandasWithState(
-        assemble_lines(idle_ms, tombstone_ms),
-        LINES_OUT,
-        STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    allow_repeated_keys(lines.sparkSession)
+    gathered = lines.select("reply_id", "seq", "line").groupBy("reply_id").applyInPandasWithState(
+        assemble_lines, LINES_OUT, STATE, "append", GroupStateTimeout.NoTimeout
     )
     folded = sse.with_fold(gathered, F.col("lines"), "fold_")
     return folded.select("reply_id", "fold_.ok", "fold_.answer", "fold_.tokens")
@@ -124,9 +90,6 @@ def assemble_stream_incremental(
     spark: SparkSession,
     folder: str,
     out: str | None = None,
-    lateness: str = "5 minutes",
-    idle_s: float = 600.0,
-    tombstone_s: float = 3600.0,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the incremental fold over the live log in ``folder``; return every reply's row.
@@ -140,7 +103,7 @@ def assemble_stream_incremental(
     base = out or config.work_path(spark, "assemble_stream_incremental", folder, LAYOUT)
     result, provisional = f"{base}/result", f"{base}/provisional"
     query = (
-        fold_log(stream_table(spark, folder, "sse_lines", max_files_per_trigger), lateness, int(idle_s * 1000), int(tombstone_s * 1000))
+        fold_log(stream_table(spark, folder, "sse_lines", max_files_per_trigger))
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{base}/checkpoint")
         .outputMode("append")

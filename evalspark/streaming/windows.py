@@ -1,16 +1,12 @@
 """Hourly item counts and mean scores per model over the evaluation log as a stream.
 
 Items that arrive more than a day after they were scored are late and left
-out (a stateless filter). The watermark on ``scored_at`` trails the newest
-score by a day, which every kept item satisfies, so no kept item is dropped;
-copies of an item are removed within that watermark. Windows are written in
-append mode to a Parquet file sink, each exactly once when the watermark
-passes its end and it can no longer change.
-
-When a run stops because the log is exhausted, windows the watermark has not
-yet closed are computed by the same aggregation over the recent tail of the
-log (a batch read pruned by ``scored_at``) and written as provisional rows;
-they are replaced on every run and never overlap the final ones.
+out. How late an item may come is a property of the item alone, so no watermark
+decides about it: log files may be read in any order. Each micro-batch finds the
+days its items were scored on and computes the windows of those days again from
+the log, which is read for those days only. The windows of a day replace the
+earlier ones in one commit, so a window is stored once, and a batch replayed after a
+crash changes nothing.
 """
 
 from __future__ import annotations
@@ -20,14 +16,17 @@ from pyspark.sql import functions as F
 
 from evalspark import config
 from evalspark.operators.relational import one_per_key
+from evalspark.sources.sinks import write_report
 from evalspark.sources.tables import read_table, stream_table
 from evalspark.streaming.runner import run_available_now
 
 LATENESS = "24 hours"
+DAY_SECONDS = 86_400
+WINDOWS = "model string, window_start timestamp, window_end timestamp, n_items long, score_mean double, day long"
 
 # Layout of the state and outputs; a new value starts new default folders,
 # so a changed job never resumes from an incompatible checkpoint.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -44,72 +43,48 @@ def hourly(df: DataFrame) -> DataFrame:
     )
 
 
-def hourly_stream(events: DataFrame) -> DataFrame:
-    deduped = kept(events).withWatermark("scored_at", LATENESS).dropDuplicatesWithinWatermark(["row_id"])
-    return hourly(deduped)
+def utc_day(ts: Column) -> Column:
+    """Days since 1970 in UTC, whatever the session time zone."""
+    return F.floor(F.unix_seconds(ts) / F.lit(DAY_SECONDS)).cast("long")
 
 
-def _hour_floor(ts: Column) -> Column:
-    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+def replace_days(folder: str, path: str):
+    """A ``foreachBatch`` function computing the windows of each day a micro-batch touches."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # One number per calendar day, however many items there are.
+        days = sorted(r.day for r in kept(batch).select(utc_day(F.col("scored_at")).alias("day")).distinct().collect())
+        if not days:
+            return
+        log = kept(read_table(batch.sparkSession, folder, "eval_scores")).where(
+            F.col("scored_at").between(
+                F.timestamp_seconds(F.lit(days[0] * DAY_SECONDS)), F.timestamp_seconds(F.lit((days[-1] + 1) * DAY_SECONDS))
+            )
+            & utc_day(F.col("scored_at")).isin(days)
+        )
+        windows = hourly(one_per_key(log, ["row_id"])).withColumn("day", utc_day(F.col("window_start")))
+        write_report(windows.repartition("day"), path, partition_by=["day"])
+
+    return merge
 
 
 def windowed_scores_stream(
     spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the hourly aggregation over the log in ``folder``; return final and provisional windows.
+    """Run the hourly aggregation over the log in ``folder``; return all windows.
 
-    The watermark reached is recorded next to the output, so a run that
-    finds no new input still knows which windows are closed. Provisional
-    windows never repeat a final one.
+    Running it again takes up the log where the last run stopped.
     """
     base = out or config.work_path(spark, "windowed_scores_stream", folder, LAYOUT)
-    final, provisional, mark_path = f"{base}/final", f"{base}/provisional", f"{base}/watermark"
+    path = f"{base}/windows"
+    # The table exists from here on, also when the log holds nothing to keep.
+    spark.createDataFrame([], WINDOWS).write.mode("append").partitionBy("day").parquet(path)
     query = (
-        hourly_stream(stream_table(spark, folder, "eval_scores", max_files_per_trigger))
-        .writeStream.format("parquet")
-        .outputMode("append")
+        stream_table(spark, folder, "eval_scores", max_files_per_trigger)
+        .writeStream.foreachBatch(replace_days(folder, path))
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
-        .start(final)
+        .start()
     )
     run_available_now(query)
-    watermark = _watermark(query)
-    if watermark is not None:
-        spark.range(1).select(F.lit(watermark).alias("watermark")).write.mode("overwrite").json(mark_path)
-    else:
-        watermark = _recorded_watermark(spark, mark_path)
-    columns = ["model", "window_start", "window_end", "n_items", "score_mean"]
-    done = spark.read.parquet(final).select(*columns) if _has_rows_folder(spark, final) else None
-    tail = kept(read_table(spark, folder, "eval_scores"))
-    if watermark is not None:
-        tail = tail.where(F.col("scored_at") >= _hour_floor(F.lit(watermark).cast("timestamp")))
-    pending = hourly(one_per_key(tail, ["row_id"]))
-    if done is not None:
-        pending = pending.join(done.select("model", "window_start"), ["model", "window_start"], "left_anti")
-    pending.select(*columns).write.mode("overwrite").parquet(provisional)
-    written = spark.read.parquet(provisional).select(*columns)
-    return written if done is None else done.unionByName(written)
-
-
-def _watermark(query) -> str | None:
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark or mark.startswith("1970-01-01"):
-        return None
-    return mark
-
-
-def _recorded_watermark(spark: SparkSession, path: str) -> str | None:
-    try:
-        return spark.read.json(path).first()["watermark"]
-    except Exception:
-        return None
-
-
-def _has_rows_folder(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return spark.read.schema(WINDOWS).parquet(path).drop("day")

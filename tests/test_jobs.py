@@ -288,3 +288,58 @@ def test_batch_call_retries_under_the_next_attempt(spark, tmp_path):
     assert {(r.prompt_id, r.attempt) for r in stored.collect()} == queue
     again = P.batch_call(spark, folder, endpoint=endpoint, transport=FakeEndpoint(), store=store, retry=True)
     assert again.count() == len(queue)
+
+
+def test_windows_do_not_depend_on_the_order_of_log_files(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    folder = str(data_dir() / "odd")
+    table = pq.read_table(f"{folder}/eval_scores.parquet").sort_by([("ingested_at", "descending")])
+    log = tmp_path / "log" / "eval_scores.parquet"
+    log.mkdir(parents=True)
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), str(log / f"{i:03d}.parquet"))
+    got = windows.windowed_scores_stream(spark, str(tmp_path / "log"), out=str(tmp_path / "w"), max_files_per_trigger=1)
+    whole = windows.windowed_scores_stream(spark, folder, out=str(tmp_path / "whole"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, whole.collect())) != []
+
+
+def test_late_and_repeated_lines_never_repeat_a_reply(spark, tmp_path):
+    """Lines of made-up replies arrive hours apart, out of order and again after their reply was emitted."""
+    import datetime as dt
+
+    from evalspark.streaming.sse_assembly import assemble_stream_incremental
+
+    def line(text):
+        return f'data: {{"choices": [{{"delta": {{"content": "{text}"}}}}]}}'
+
+    end = "data: [DONE]"
+    log, out = str(tmp_path / "sse_lines.parquet"), str(tmp_path / "out")
+    steps = [
+        [(1, 0, line("a"), 0), (2, 0, line("x"), 0), (2, 1, end, 0)],
+        [(3, 1, end, 5), (2, 0, line("x"), 5)],
+        [(1, 1, line("b"), 9), (1, 2, end, 9), (3, 0, line("y"), 9), (2, 0, line("x"), 99), (2, 1, end, 99)],
+    ]
+    answers = [{1: "a", 2: "x"}, {1: "a", 2: "x", 3: ""}, {1: "ab", 2: "x", 3: "y"}]
+    for rows, expected in zip(steps, answers):
+        stamped = [(r, s, text, dt.datetime(2026, 3, 2) + dt.timedelta(hours=h)) for r, s, text, h in rows]
+        spark.createDataFrame(stamped, schemas.SSE_LINES).coalesce(1).write.mode("append").parquet(log)
+        got = assemble_stream_incremental(spark, str(tmp_path), out=out).collect()
+        assert len(got) == len(expected) and {r.reply_id: r.answer for r in got} == expected
+
+
+def test_stored_replies_reach_the_report_and_failures_are_sent_again(spark, tmp_path):
+    folder, store = str(data_dir() / "sf0.001"), str(tmp_path / "store")
+    endpoint = I.Endpoint(url="http://endpoint.invalid/v1/chat/completions", pause_s=0)
+
+    def unreachable(url, body, headers, stream, timeout):
+        raise I.EndpointUnreachable("made up for the test")
+
+    pending = {r.prompt_id for r in P.resume_pending_prompts(spark, folder).collect()}
+    P.batch_call(spark, folder, endpoint=endpoint, transport=unreachable, store=store, round_size=len(pending) // 2 + 1)
+    assert P.resume_pending_prompts(spark, folder, store).isEmpty()
+    assert pending <= {r.prompt_id for r in P.retry_queue(spark, folder, store).collect()}
+    P.batch_call(spark, folder, endpoint=endpoint, transport=FakeEndpoint(), store=store, retry=True)
+    report = P.inference_report(spark, folder, out=str(tmp_path / "report"), store=store)
+    assert {r.prompt_id for r in report.where("status = 'success'").collect()} >= pending

@@ -95,15 +95,6 @@ def test_any_chunking_reassembles_the_text(spark):
         assert (r.ok, r.answer, r.tokens) == (True, r.text, len(r.text))
 
 
-def test_spread_only_when_the_scan_is_narrow(spark):
-    from evalspark.operators.relational import spread
-
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide, "id") is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_reply_classes_do_not_depend_on_partitioning(spark):
     folder = str(data_dir() / "odd")
     base = sorted((repr(tuple(r)) for r in I.reply_outcome_breakdown(spark, folder).collect()))

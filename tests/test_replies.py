@@ -172,3 +172,45 @@ def test_live_log_fold_equals_body_fold(spark, name):
     shared = set(from_log) & set(from_body) & with_body
     assert shared and len(shared) >= 0.9 * len(from_log)
     assert {k: from_log[k] for k in shared} == {k: from_body[k] for k in shared}
+
+
+def test_json_is_parsed_strictly(spark):
+    from pyspark.sql import functions as F
+
+    from evalspark.functions import json as J
+
+    # Odd texts made up for the test.
+    cases = {
+        '{"a": 1}': '{"a":1}',
+        ' {"a": 1} \n': '{"a":1}',
+        '{"a": 1} trailing': None,
+        '{"a": 1} ] trailing': None,
+        '{"a": 1}, {"b": 2}': None,
+        '{"a": 1, "a": 2}': '{"a":2}',
+        "null": "null",
+        "": None,
+        '{"a": ': None,
+    }
+    J.allow_repeated_keys(spark)
+    rows = spark.createDataFrame([(t,) for t in cases] + [(None,)], "text string")
+    got = {r.text: r.json for r in rows.select("text", F.to_json(J.parse(F.col("text"))).alias("json")).collect()}
+    assert got == cases | {None: None}
+
+
+def test_streamed_content_that_is_no_string_is_skipped(spark):
+    from pyspark.sql import functions as F
+
+    from evalspark.functions import sse
+
+    # A made-up stream whose first content is a number and whose second event has text after its JSON.
+    body = "\n\n".join(
+        f"data: {x}"
+        for x in (
+            '{"choices": [{"delta": {"content": 5}}]}',
+            '{"choices": [{"delta": {"content": "no"}}]} trailing',
+            '{"choices": [{"delta": {"content": "x"}}]}',
+            "[DONE]",
+        )
+    )
+    row = sse.with_body_fold(spark.createDataFrame([(body,)], "body string"), F.col("body"), "f").select("f.*").first()
+    assert (row.ok, row.answer, row.tokens) == (True, "x", 0)

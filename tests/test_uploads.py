@@ -107,3 +107,20 @@ def test_reuploaded_files_on_built_uploads(spark, tmp_path):
     got = U.reuploaded_files(spark, str(folder))
     assert sorted(tuple(r) for r in got.collect()) == [(10, 11), (12, 11), (15, 14)]
     assert_same(got, str(folder), U.REUPLOADED_FILES_SQL)
+
+
+def test_odd_line_ends_and_quotes(spark):
+    from evalspark.plans.uploads import classify_upload_lines
+
+    # Upload lines made up for the test.
+    lines = [
+        "model,category,score,passed,tokens",
+        "m,c,1,true,5\r",
+        "m,c,1,true,5\r\r",
+        've"la,c,1,true,5',
+        '"a b",c,1,true,5',
+    ]
+    rows = spark.createDataFrame([(1, n, line) for n, line in enumerate(lines, 1)], "file_id long, line_no long, line string")
+    got = {r.line_no: (r.bad, r.model) for r in classify_upload_lines(rows).collect()}
+    assert [got[n][0] for n in (2, 3, 4, 5)] == [False, True, True, False]
+    assert got[5][1] == "a b"
