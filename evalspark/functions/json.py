@@ -13,30 +13,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-# Last element of the array that encloses a text while it is parsed.
-_END = "end of the parsed text"
-
-
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let objects with a repeated key parse, the last value winning; Spark rejects them by default."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_all(texts: Column) -> Column:
-    """Variants of the valid JSON texts of an array, in order.
-
-    Spark's parser stops after the first value and ignores what follows. So
-    each text is parsed as the first of two array elements: text after its
-    value then breaks the array or keeps the second element from its place.
-    """
-    enclosed = F.transform(texts, lambda t: F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END}"]'))))
-    whole = F.filter(enclosed, lambda v: F.try_variant_get(v, "$[1]", "string") == F.lit(_END))
-    return F.transform(whole, lambda v: F.try_variant_get(v, "$[0]", "variant"))
-
-
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; invalid text, also after a complete value, gives ``NULL``."""
-    return F.try_element_at(parse_all(F.array(text)), F.lit(1))
+    """Parse JSON text into a variant; invalid text gives ``NULL``. Text after a complete value is ignored."""
+    return F.try_parse_json(text)
 
 
 def get(v: Column, path: str, type_name: str = "variant") -> Column:

@@ -109,7 +109,8 @@ def resume_pending_prompts(spark: SparkSession, folder: str, store: str | None =
 
 def classified(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every stored attempt classified, copies removed (one row per ``reply_id``)."""
-    rows = I.classify_replies(replies(spark, folder), keep=keep)
+    # Dealt by reply before parsing, so removing copies needs no further shuffle.
+    rows = I.classify_replies(replies(spark, folder).repartition("reply_id"), keep=keep)
     return R.one_per_key(rows, ["reply_id"])
 
 
