@@ -1,10 +1,10 @@
-"""Near-duplicate embeddings, found by walking a proximity graph.
+"""Near-duplicate embeddings: every pair of vectors within the range is found.
 
-Equal vectors are collapsed first. The others are dealt to overlapping shards
-around cluster centres, and shards that are too large are split again. Each
-shard links its vectors by robust pruning; the links of all shards are united,
-and every vector then searches its shards from their medoids for all others
-within the range. What a search finds is checked in double precision.
+Equal vectors are collapsed first. The others are dealt to cells around cluster
+centres, and cells to blocks of limited size. Two blocks are compared, in a task
+of their own, unless the angle between their centres shows that no vector of one
+can be within the range of a vector of the other. Single precision decides the
+clear cases, and double precision those near the limit.
 """
 
 from __future__ import annotations
@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from evalspark.llm.common import corpus_table, map_batches, ship_package, written
 from evalspark.llm.components import connected_components
-from evalspark.llm.vector_graph import nearest, range_search, robust_prune, smallest_reachable
+from evalspark.llm.vector_graph import smallest_reachable
 
 COSINE = 0.95
-SHARD_ROWS = 1500
-WANTED_ROWS = 500
-SHARDS_PER_VECTOR = 2
+BLOCKS = 8
+LEAST_BLOCK_ROWS = 2048
+BLOCK_BYTES = 16_000_000
+CELLS = 256
 SAMPLED_ROWS = 4096
-SPLIT_AT_ONCE = 16
-QUERIES = 256
+COMPARED_AT_ONCE = 4_000_000
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -49,92 +49,98 @@ def cluster_centres(sample: np.ndarray, k: int, rounds: int = 4) -> np.ndarray:
     return centres
 
 
-def overlapping_shards(vectors: DataFrame) -> DataFrame:
-    """Rows (shard, node, vector): each vector of ``vectors`` in the shards of its two nearest centres.
-
-    All rows begin in one shard. Shards of more than 1,500 rows are split, the
-    largest 16 at a time, around centres that are fitted to a sample of at most
-    about 4,096 of their rows; every row is then dealt, none is left out.
-    """
-    rows = written(vectors.select(F.lit("0").alias("shard"), "node", "vector"), "shards")
-    while True:
-        large = rows.groupBy("shard").count().where(F.col("count") > SHARD_ROWS)
-        sizes = {r["shard"]: r["count"] for r in large.orderBy(F.desc("count"), "shard").limit(SPLIT_AT_ONCE).collect()}
-        if not sizes:
-            return rows
-        draw = F.pmod(F.xxhash64("node", "shard"), F.lit(1_000_000))
-        share = F.lit(0)
-        for shard, size in sizes.items():
-            share = F.when(F.col("shard") == shard, int(1_000_000 * min(1, SAMPLED_ROWS / size))).otherwise(share)
-        sample = rows.where(draw < share).orderBy("shard", "node").toArrow()
-        of, points = np.array(sample["shard"].to_pylist()), matrix(sample["vector"])
-        centres = {s: cluster_centres(points[of == s], min(256, max(8, n // WANTED_ROWS))) for s, n in sizes.items()}
-
-        def deal(batches: Iterator[pa.RecordBatch], centres=centres) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                of = np.array(batch.column(0).to_pylist())
-                for shard in np.unique(of):
-                    at = np.flatnonzero(of == shard)
-                    part = batch.take(pa.array(at))
-                    likeness = matrix(part.column(2)) @ centres[shard].T
-                    # Ties go to centres in turn, so equal directions cannot fill a shard for ever.
-                    likeness += 1e-9 * np.random.default_rng(0).random(likeness.shape)
-                    chosen = np.argpartition(-likeness, SHARDS_PER_VECTOR - 1, axis=1)[:, :SHARDS_PER_VECTOR]
-                    names = [f"{shard}.{c}" for c in chosen.ravel()]
-                    twice = part.take(pa.array(np.repeat(np.arange(len(at)), SHARDS_PER_VECTOR)))
-                    yield pa.RecordBatch.from_arrays([pa.array(names), twice.column(1), twice.column(2)], ["shard", "node", "vector"])
-
-        split = map_batches(rows.where(F.col("shard").isin(list(sizes))), deal, "shard string, node long, vector array<float>")
-        rows = written(rows.where(~F.col("shard").isin(list(sizes))).unionByName(split).distinct(), "shards")
-
-
-def _link(shard: pa.Table) -> pa.Table:
-    nodes, vectors = shard["node"].to_numpy(), matrix(shard["vector"]).astype(np.float32)
-    links = robust_prune(vectors, nearest(vectors, 48)) if len(nodes) > 1 else np.zeros((0, 2), np.int64)
-    return pa.table({"node": nodes[links[:, 0]], "to": nodes[links[:, 1]]})
-
-
-def _search(least: float):
-    def search(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("node")
-        name, nodes, exact = shard["shard"][0].as_py(), shard["node"].to_numpy(), matrix(shard["vector"])
-        copies = shard["copies"].to_numpy()
-        lists = shard["links"].combine_chunks()
-        start = np.repeat(np.arange(len(nodes)), lists.value_lengths().fill_null(0).to_numpy())
-        to = lists.flatten().to_numpy()
-        at = np.minimum(np.searchsorted(nodes, to), len(nodes) - 1)
-        here = nodes[at] == to
-        links = np.stack([start[here], at[here]], axis=1)
-        vectors = exact.astype(np.float32)
-        medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-        found = []
-        for k in range(0, len(nodes), QUERIES):
-            queries = np.arange(k, min(k + QUERIES, len(nodes)))
-            pairs = range_search(vectors, links, medoid, least - 1e-4, queries)
-            found.append(pairs[np.einsum("ij,ij->i", exact[pairs[:, 0]], exact[pairs[:, 1]]) >= least])
-        pairs = np.unique(np.concatenate([*found, *(p[:, ::-1] for p in found)]), axis=0)
-        # A pair that meets in several shards counts in the first of them.
-        shards = [frozenset(x) for x in shard["shards"].to_pylist()]
-        first = np.array([min(shards[a] & shards[b]) == name for a, b in pairs], bool) if len(pairs) else np.zeros(0, bool)
-        counted = pairs[first]
-        n = np.bincount(counted[:, 0], copies[counted[:, 1]], len(nodes)).astype(np.int64)
-        return pa.table({"node": nodes, "n": n, "root": nodes[smallest_reachable(pairs, len(nodes))]})
-
-    return search
+def cells_in_reach(centres: np.ndarray, widest: np.ndarray, least: float) -> np.ndarray:
+    """Whether two cells can hold vectors with cosine ``least``; ``widest`` is each cell's largest angle to its centre."""
+    between = np.arccos(np.clip(centres @ centres.T, -1, 1))
+    return between <= widest[:, None] + widest + np.arccos(least) + 1e-6
+
+
+def paired_blocks(nodes: DataFrame, least: float) -> DataFrame:
+    """Rows (pair, block, node, copies, vector): each of ``nodes`` once for every pair of blocks it is compared in."""
+    spark = nodes.sparkSession
+    n, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    size = max(LEAST_BLOCK_ROWS, min(-(-n // BLOCKS), BLOCK_BYTES // (4 * width)))
+    drawn = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1_000_000 * min(1, SAMPLED_ROWS / max(1, n)))
+    sample = nodes.where(drawn).orderBy("node").select("vector").toArrow()["vector"]
+    centres = cluster_centres(matrix(sample), min(CELLS, max(1, n // size), len(sample))) if len(sample) else np.ones((1, width)) / width**0.5
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                likeness = matrix(batch.column(2)) @ centres.T
+                angle = np.arccos(np.clip(likeness.max(axis=1), -1, 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(likeness.argmax(axis=1)), pa.array(angle), *batch.columns], ["cell", "angle", "node", "copies", "vector"]
+                )
+
+    placed = map_batches(nodes.select("node", "copies", "vector"), place, "cell long, angle double, node long, copies long, vector array<float>")
+    placed = written(placed, "cells")
+    parts, widest = np.ones(len(centres), np.int64), np.zeros(len(centres))
+    for row in placed.groupBy("cell").agg(F.count("*").alias("rows"), F.max("angle").alias("angle")).collect():
+        parts[row["cell"]], widest[row["cell"]] = -(-row["rows"] // size), row["angle"]
+    cell = np.repeat(np.arange(len(centres)), parts)
+    one, other = np.nonzero(np.triu(cells_in_reach(centres, widest, least)[np.ix_(cell, cell)]))
+    apart = np.flatnonzero(one != other)
+    pairs = pa.table({"block": np.concatenate([one, other[apart]]), "pair": np.concatenate([np.arange(len(one)), apart])})
+    of_cell = lambda values: F.get(F.array(*[F.lit(int(x)) for x in values]), F.col("cell").cast("int"))
+    block = of_cell(np.cumsum(parts) - parts) + F.pmod(F.xxhash64("node", F.lit(1)), of_cell(parts))
+    rows = placed.select(block.cast("long").alias("block"), "node", "copies", "vector")
+    return rows.join(F.broadcast(spark.createDataFrame(pairs)), "block").select("pair", "block", "node", "copies", "vector")
+
+
+def joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Component labels after each of ``a`` is linked to its partner in ``b``."""
+    ends, at = np.unique(np.concatenate([label[a], label[b]]), return_inverse=True)
+    new = np.arange(len(label))
+    new[ends] = ends[smallest_reachable(at.reshape(2, -1).T, len(ends))]
+    return new[label]
+
+
+def _compare(least: float):
+    def compare(pair: pa.Table) -> pa.Table:
+        block, exact = pair["block"].to_numpy(), matrix(pair["vector"])
+        copies, vectors = pair["copies"].to_numpy().astype(np.float64), exact.astype(np.float32)
+        rows, columns = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        within = block.min() == block.max()
+        unsure = (exact.shape[1] + 4) * 2.0**-23
+        n, label = np.zeros(len(block)), np.arange(len(block))
+        against = vectors[columns].T
+        step = max(1, COMPARED_AT_ONCE // len(columns))
+        for k in range(0, len(rows), step):
+            part = rows[k : k + step]
+            likeness = vectors[part] @ against
+            if within:
+                likeness[np.arange(len(part)), np.arange(k, k + len(part))] = -2
+            linked = likeness >= least - unsure
+            r, c = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            if not len(r):
+                continue
+            a, b, linked = part[r], columns[c], linked[np.ix_(r, c)]
+            i, j = np.nonzero(linked & (likeness[np.ix_(r, c)] < least + unsure))
+            for s in range(0, len(i), 100_000):
+                x, y = i[s : s + 100_000], j[s : s + 100_000]
+                linked[x, y] = np.einsum("ij,ij->i", exact[a[x]], exact[b[y]]) >= least
+            n[a] += linked @ copies[b]
+            if not within:
+                n[b] += copies[a] @ linked
+            # One link of each vector first: in a large group that leaves few others to join.
+            x, y = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            label = joined(label, np.append(a[x], a[linked.argmax(axis=0)[y]]), np.append(b[linked.argmax(axis=1)[x]], b[y]))
+            i, j = np.nonzero(linked & (label[a][:, None] != label[b]))
+            label = joined(label, a[i], b[j])
+        found, nodes = np.flatnonzero(n), pair["node"].to_numpy()
+        return pa.table({"node": nodes[found], "n": n[found].astype(np.int64), "root": nodes[label[found]]})
+
+    return compare
 
 
 def similar_vectors(nodes: DataFrame, least: float = COSINE) -> DataFrame:
-    """For each of ``nodes`` (node, vector, copies): ``n``, the rows linked to it, and ``root``, one that it reaches.
+    """For each of ``nodes`` (node, vector, copies) with links: ``n``, the rows linked to it, and ``root``, one that it reaches.
 
-    A node comes once for each of its shards.
+    A node comes once for each pair of blocks that links it.
     """
     ship_package(nodes.sparkSession)
-    shards = overlapping_shards(nodes)
-    links = shards.groupBy("shard").applyInArrow(_link, "node long, to long")
-    united = links.groupBy("node").agg(F.collect_set("to").alias("links"))
-    of_node = shards.groupBy("node").agg(F.collect_set("shard").alias("shards"))
-    rows = shards.join(of_node, "node").join(united, "node", "left").join(nodes.select("node", "copies"), "node")
-    return rows.groupBy("shard").applyInArrow(_search(least), "node long, n long, root long")
+    return paired_blocks(nodes, least).groupBy("pair").applyInArrow(_compare(least), "node long, n long, root long")
 
 
 def usable(vector: Column) -> Column:
@@ -160,7 +166,7 @@ def near_vectors(
     )
     found = written(similar_vectors(nodes, least), "similar")
     counts = found.groupBy("node").agg(F.sum("n").alias("n"))
-    roots = connected_components(found.select("node", "root"), "node", "root")
+    roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     results = written(
         nodes.join(counts, "node", "left")
         .join(roots, "node", "left")

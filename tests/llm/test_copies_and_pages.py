@@ -12,6 +12,7 @@ from evalspark.llm.bag_minhash import signatures
 from evalspark.llm.common import scratch_path
 from evalspark.llm.components import connected_components
 from evalspark.llm.fuse_filter import build_filter, may_contain
+from evalspark.llm.vector_graph import smallest_reachable
 
 
 @pytest.mark.parametrize("n", [0, 1, 7, 5000])
@@ -61,23 +62,40 @@ def test_components_of_a_long_chain(spark):
     assert found == {k: 1 for k in range(1, 41)} | {80: 80, 90: 80}
 
 
+def links_by_brute_force(rows):
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    return unit @ unit.T >= 0.95
+
+
+def vector_links(spark, rows, odd=()):
+    table = [(k, [float(x) for x in v]) for k, v in enumerate(rows)]
+    vectors = spark.createDataFrame(table + list(odd), "vec_id long, embedding array<float>")
+    return {r.vec_id: r for r in embedding_dedup.near_vectors(vectors).collect()}
+
+
 def test_vectors_against_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "SHARD_ROWS", 150)
-    monkeypatch.setattr(embedding_dedup, "WANTED_ROWS", 60)
+    monkeypatch.setattr(embedding_dedup, "LEAST_BLOCK_ROWS", 60)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 16))
     rows = (centres[rng.integers(0, 60, 500)] + 0.12 * rng.normal(size=(500, 16))).astype(np.float32)
     rows[400:440] = rows[7]
-    table = [(k, [float(x) for x in v]) for k, v in enumerate(rows)]
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] + [1.0] * 15), (903, [None] + [1.0] * 15)]
-    found = {r.vec_id: r for r in embedding_dedup.near_vectors(spark.createDataFrame(table + odd, "vec_id long, embedding array<float>"), ).collect()}
-    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
-    n = np.array([found[k].n_links for k in range(500)])
-    assert (n <= linked).all() and n.sum() >= 0.95 * linked.sum() > 0
+    found = vector_links(spark, rows, odd)
+    linked = links_by_brute_force(rows)
+    assert [found[k].n_links for k in range(500)] == (linked.sum(axis=1) - 1).tolist()
+    assert [found[k].component_id for k in range(500)] == smallest_reachable(np.argwhere(linked), 500).tolist()
     assert all(found[k].n_links == 0 and found[k].kept for k, _ in odd)
 
 
+def test_a_group_larger_than_a_block_keeps_all_its_links(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(5000, 16)).astype(np.float32)
+    rows[:4000] = rows[0] + 0.1 * rows[:4000]
+    found = vector_links(spark, rows)
+    linked = links_by_brute_force(rows)
+    assert [found[k].n_links for k in range(5000)] == (linked.sum(axis=1) - 1).tolist()
+
+
 def test_archives_round_trip(spark):
     # Made-up pages: some hold text that looks like a record, and some repeat.
     record = "\r\n\r\nWARC/1.1\r\n"
