@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 6_000_000
 CACHED_WORDS = 600_000
+SPACE_IN_A_RUN = r"[\t-\r\x1c-\x1f\x{85}\p{Z}] | [\t-\r\x1c-\x1f\x{85}\p{Z}]"
 
 
 def as_texts(column: pa.Array) -> pa.Array:
@@ -54,9 +55,9 @@ class WordTokenizer:
 
     No token of the supported vocabularies spans the boundary between a word
     and a following space, so a text's ids are the ids of its words, each with
-    the space before it. Two spaces in a row can form one token; texts that
-    hold them are encoded in one piece. Strings that look like special tokens
-    are ordinary text.
+    the space before it. A space can form one token with other white space next
+    to it, of any kind; texts that hold such runs are encoded in one piece.
+    Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -90,7 +91,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the offsets of the texts in them."""
-        whole = np.flatnonzero(pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False))
+        whole = np.flatnonzero(pc.match_substring_regex(texts, SPACE_IN_A_RUN).to_numpy(zero_copy_only=False))
         if len(whole):
             mask = np.zeros(len(texts), bool)
             mask[whole] = True

@@ -36,7 +36,7 @@ def plain_ids(name: str, text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_ids_of_whole_texts(name):
-    texts = [t or "" for t in TEXTS]
+    texts = [t or "" for t in TEXTS] + ["a \u00a0 \u00a0 b"]
     ids, offsets = word_tokenizer(tokenizer_definition(name)).encode(pa.array(texts, pa.large_string()))
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [plain_ids(name, t) for t in texts]
 
