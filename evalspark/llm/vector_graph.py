@@ -1,94 +1,9 @@
-"""Proximity graphs over unit vectors: robust pruning and range-expanding greedy search.
-
-Both work on one shard of vectors at a time, which its caller keeps small.
-"""
+"""Components of links between vectors that one task holds."""
 
 from __future__ import annotations
 
 import numpy as np
 
-DEGREE = 24
-NEAREST = 48
-STRETCH = 1.2
-BEAM = 16
-
-
-def nearest(vectors: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` nearest others of each vector, nearest first, found in blocks of rows."""
-    n = len(vectors)
-    k = min(k, n - 1)
-    out = np.zeros((n, k), np.int64)
-    for a in range(0, n, 512):
-        likeness = vectors[a : a + 512] @ vectors.T
-        likeness[np.arange(len(likeness)), np.arange(a, a + len(likeness))] = -np.inf
-        top = np.argpartition(-likeness, k - 1, axis=1)[:, :k] if 0 < k < n - 1 else np.argsort(-likeness, axis=1)[:, :k]
-        order = np.argsort(-np.take_along_axis(likeness, top, axis=1), axis=1, kind="stable")
-        out[a : a + 512] = np.take_along_axis(top, order, axis=1)
-    return out
-
-
-def robust_prune(vectors: np.ndarray, candidates: np.ndarray, degree: int = DEGREE, stretch: float = STRETCH) -> np.ndarray:
-    """Links ``(from, to)`` of each vector to at most ``degree`` candidates.
-
-    Candidates come nearest first. One is left out if a link already chosen is
-    closer to it than the vector itself by the factor ``stretch``, so links also
-    lead to far parts of the graph.
-    """
-    n, k = candidates.shape
-    distance = lambda a, b: np.sqrt(np.maximum(0, 2 - 2 * np.einsum("...d,...d->...", a, b)))
-    own = distance(vectors[:, None], vectors[candidates])
-    open_, chosen = np.ones((n, k), bool), np.zeros((n, k), bool)
-    for _ in range(min(degree, k)):
-        rows = np.flatnonzero(open_.any(axis=1))
-        if not len(rows):
-            break
-        pick = open_[rows].argmax(axis=1)
-        chosen[rows, pick] = True
-        between = distance(vectors[candidates[rows, pick]][:, None], vectors[candidates[rows]])
-        open_[rows] &= stretch * between > own[rows]
-        open_[rows, pick] = False
-    start, at = np.nonzero(chosen)
-    return np.stack([start, candidates[start, at]], axis=1)
-
-
-def range_search(
-    vectors: np.ndarray, links: np.ndarray, medoid: int, least: float, queries: np.ndarray, beam: int = BEAM
-) -> np.ndarray:
-    """Pairs ``(query, found)`` of vectors at least ``least`` alike, by walking the graph.
-
-    Every query starts at the medoid and always expands the most similar vector
-    it has seen and not expanded, and with it all others within the range. It
-    ends when its ``beam`` best and all within the range are expanded. All
-    queries take their steps together.
-    """
-    n, q = len(vectors), len(queries)
-    both = np.unique(np.concatenate([links, links[:, ::-1]]), axis=0)
-    first = np.searchsorted(both[:, 0], np.arange(n + 1))
-    likeness = np.full((q, n), -np.inf, np.float32)
-    likeness[:, medoid] = vectors[queries] @ vectors[medoid]
-    waiting, active = likeness.copy(), np.arange(q)
-    while len(active):
-        left, seen = waiting[active], likeness[active]
-        best = left.argmax(axis=1)
-        value = left[np.arange(len(active)), best]
-        bar = np.partition(seen, n - beam, axis=1)[:, n - beam] if n > beam else np.full(len(active), -np.inf)
-        going = (value > -np.inf) & ((value >= bar) | (value >= least))
-        active, best = active[going], best[going]
-        expand = left[going] >= least
-        expand[np.arange(len(active)), best] = True
-        row, at = np.nonzero(expand)
-        waiting[active[row], at] = -np.inf
-        count = first[at + 1] - first[at]
-        who = np.repeat(active[row], count)
-        to = both[np.repeat(first[at] - (np.cumsum(count) - count), count) + np.arange(int(count.sum())), 1]
-        new = likeness[who, to] == -np.inf
-        key = np.unique(who[new] * n + to[new])
-        who, to = key // n, key % n
-        likeness[who, to] = waiting[who, to] = np.einsum("ij,ij->i", vectors[queries[who]], vectors[to])
-    query, found = np.nonzero(likeness >= least)
-    pairs = np.stack([queries[query], found], axis=1)
-    return pairs[pairs[:, 0] != pairs[:, 1]]
-
 
 def smallest_reachable(links: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` vertices the smallest one its component holds."""

@@ -96,6 +96,15 @@ def test_a_group_larger_than_a_block_keeps_all_its_links(spark):
     assert [found[k].n_links for k in range(5000)] == (linked.sum(axis=1) - 1).tolist()
 
 
+def test_groups_far_from_each_other_keep_their_links(spark):
+    rng = np.random.default_rng(5)
+    rows = np.repeat(rng.normal(size=(15, 16)), 80, axis=0)
+    rows = (rows + 0.05 * rng.normal(size=rows.shape)).astype(np.float32)
+    found = vector_links(spark, rows)
+    assert [found[k].n_links for k in range(len(rows))] == (links_by_brute_force(rows).sum(axis=1) - 1).tolist()
+    assert sum(r.kept for r in found.values()) == 15
+
+
 def test_archives_round_trip(spark):
     # Made-up pages: some hold text that looks like a record, and some repeat.
     record = "\r\n\r\nWARC/1.1\r\n"
