@@ -5,7 +5,9 @@ the others are cut into bands, and texts that share a band are candidates.
 Inside a band only the links to one pivot are tried, never all pairs, and every
 link is verified on the shingles themselves. Classes are the connected
 components of the verified links; further passes with other pivots look for
-links between different classes that still share a band.
+links between different classes that still share a band. The texts of bands that
+stay mixed are then joined on their rarest shingles, of which two near copies
+share at least one, so no link between them is missed.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ from pyspark.sql import functions as F
 from evalspark.llm.bag_minhash import signatures
 from evalspark.llm.common import corpus_table, map_batches, ship_package, written
 from evalspark.llm.components import connected_components
-from evalspark.llm.words import as_texts, bounds, mixed, slices, word_hashes
+from evalspark.llm.words import as_texts, bounds, mixed, row_ranges, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 PASSES = 4
+SLOTS = 1 << 20
 SIGNED = "row long, doc_id long, copy1 long, copy2 long, bands array<long>, shingles array<int>"
 
 
@@ -122,6 +125,69 @@ def _candidates(bands: DataFrame, turn: int) -> DataFrame:
     return bands.join(pivots, "band").where("class != pivot_class").groupBy(F.col("node").alias("a"), "b").count()
 
 
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Nodes, all their shingles, and each node's number of them, in parts of limited size."""
+    for batch in batches:
+        sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        for begin, end in row_ranges(np.cumsum(sizes), 2_000_000):
+            shingles = batch.column(1)[begin:end].flatten().to_numpy(zero_copy_only=False).view(np.uint32)
+            yield batch.column(0)[begin:end], shingles.astype(np.int64), sizes[begin:end]
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, np.int64)
+    for _, shingles, _ in _bags(batches):
+        total += np.bincount(shingles % SLOTS, minlength=SLOTS)
+    used = np.flatnonzero(total)
+    for k in range(0, len(used), 200_000):
+        part = used[k : k + 200_000]
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["slot", "n"])
+
+
+def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
+    """Rows (node, size, token): so many of each text's rarest shingles that two texts alike by ``least`` share one.
+
+    Shingles are ordered by how often their slot of a fixed table is used, then
+    by value. Any order common to all texts is right; this one keeps common
+    passages out. Repeats of a shingle in a text are tokens of their own.
+    """
+    counts = map_batches(bags, _slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    used = np.zeros(SLOTS, np.int64)
+    used[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, shingles, sizes in _bags(batches):
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, used[shingles % SLOTS], owner))
+            shingles, place = shingles[order], np.arange(len(order))
+            new = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))[: len(order)]
+            repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+            wanted = sizes - np.ceil(least * sizes - 1e-6).astype(np.int64) + 1
+            at = np.flatnonzero(place - (np.cumsum(sizes) - sizes)[owner] < wanted[owner])
+            token = mixed((shingles[at] + (repeat[at] << 32)).astype(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [nodes.take(pa.array(owner[at])), pa.array(sizes[owner[at]]), pa.array(token)], ["node", "size", "token"]
+            )
+
+    return map_batches(bags, rarest, "node long, size long, token long")
+
+
+def untested_pairs(bags: DataFrame, classes: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """All pairs ``(a, b)`` of texts in different classes that can be alike by ``least``.
+
+    The largest class of a token is never joined with itself.
+    """
+    tokens = written(rare_shingles(bags, least).join(classes, "node"), "tokens")
+    by_class = tokens.groupBy("token", "class").agg(F.count("*").alias("n"))
+    largest = by_class.groupBy("token").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
+    tokens = written(tokens.join(largest.where("classes > 1").select("token", "largest"), "token"), "tokens")
+    one = tokens.where("class != largest").select("token", F.col("node").alias("x"), F.col("class").alias("x_class"), F.col("size").alias("x_size"))
+    alike = (F.least("size", "x_size") >= least * F.greatest("size", "x_size") - 1e-6) & (F.col("class") != F.col("x_class"))
+    once = (F.col("class") == F.col("largest")) | (F.col("x") < F.col("node"))
+    pairs = one.join(tokens, "token").where(alike & once)
+    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+
+
 def similar_texts(nodes: DataFrame, passes: int = PASSES) -> DataFrame:
     """``node`` and ``class`` (its smallest node) of all texts in ``nodes`` (node, bands, shingles) with a near copy."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
@@ -148,7 +214,11 @@ def similar_texts(nodes: DataFrame, passes: int = PASSES) -> DataFrame:
             bands.select("node").distinct().join(known, "node", "left").select("node", F.coalesce("component", "node").alias("class")),
             "classes",
         )
-    return classes
+    mixed_bands = bands.join(classes, "node").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rest = written(bags.join(bands.join(mixed_bands, "band").select("node").distinct(), "node", "left_semi"), "mixed")
+    found = written(verified(written(untested_pairs(rest, classes), "pairs"), bags), "found")
+    known = connected_components(links.unionByName(found))
+    return bands.select("node").distinct().join(known, "node", "left").select("node", F.coalesce("component", "node").alias("class"))
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -56,6 +56,15 @@ def test_near_copies(spark):
     assert all(r.kept == (k == r.class_id) for k, r in found.items())
 
 
+def test_near_copies_in_a_band_of_many_classes(spark):
+    # Pairs of near copies that all share one band and a passage, but no more with other pairs.
+    passage = list(range(60))
+    bag = lambda k: passage + [1000 * (k // 2 + 1) + x for x in range(38)] + [1000 * (k // 2 + 1) + 500 + k % 2] * 2
+    nodes = spark.createDataFrame([(k, [7], bag(k)) for k in range(60)], "node long, bands array<long>, shingles array<int>")
+    found = {r.node: r["class"] for r in near_dedup.similar_texts(nodes).collect()}
+    assert found == {k: k - k % 2 for k in range(60)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).selectExpr("id a", "id + 1 b").union(spark.createDataFrame([(90, 80), (80, 80), (None, 3)], "a long, b long"))
     found = {r.node: r.component for r in connected_components(links).collect()}
