@@ -75,48 +75,50 @@ def write_token_files(
     map_batches(ordered, encode, STORED).write.options(**FILE_OPTIONS).parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of written files: doc_id, start, n_tokens and token_ids.
+def with_starts(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """Replace ``part`` and ``part_start`` by ``start``, the ids of all documents before a document.
 
-    ``start`` counts the ids of all documents before it: those in earlier
-    parts, from one total per part, and those before it in its own part.
+    They are those in earlier parts, from one total per part of ``stored``, and
+    those before it in its own part.
     """
-    stored = spark.read.schema(STORED).parquet(path)
     totals = stored.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("before"))
-    return stored.join(starts, "part").select(
-        "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "token_ids"
-    )
+    others = [c for c in documents.columns if c not in ("part", "doc_id", "part_start")]
+    return documents.join(starts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), *others)
 
 
-def with_checksum(documents: DataFrame) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of written files: doc_id, start, n_tokens and token_ids."""
+    stored = spark.read.schema(STORED).parquet(path)
+    return with_starts(stored, stored)
+
+
+def with_checksum(stored: DataFrame) -> DataFrame:
     """Replace ``token_ids`` by ``ids_crc32``, the CRC-32 of the ids as little-endian unsigned 32-bit integers."""
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(3)
+            lists = batch.column(4)
             ids, offsets = lists.flatten().to_numpy().astype("<u4"), lists.offsets.to_numpy()
             offsets = offsets - offsets[0]
             crc = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(crc, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"]
+                [*batch.columns[:4], pa.array(crc, pa.int64())], ["part", "doc_id", "part_start", "n_tokens", "ids_crc32"]
             )
 
-    return map_batches(
-        documents.select("doc_id", "start", "n_tokens", "token_ids"),
-        checksums,
-        "doc_id long, start long, n_tokens long, ids_crc32 long",
-    )
+    return map_batches(stored, checksums, "part int, doc_id long, part_start long, n_tokens long, ids_crc32 long")
 
 
 def tokenized_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write the token files of all documents and report what they hold.
 
     One row per document: doc_id, start, n_tokens and ids_crc32, all read back
-    from the files. ``tokenizer`` is a JSON file; by default the word-end
-    vocabulary of ``$TOKENIZER_DIR``.
+    from the files; only these numbers are joined with the totals of the parts.
+    ``tokenizer`` is a JSON file; by default the word-end vocabulary of
+    ``$TOKENIZER_DIR``.
     """
     path = scratch_path(spark, "token-files")
     write_token_files(corpus_table(spark, folder, "documents"), path, tokenizer_definition("word_bpe_49k.json", tokenizer), 2)
-    return with_checksum(read_token_files(spark, path))
+    stored = spark.read.schema(STORED).parquet(path)
+    return with_starts(with_checksum(stored), stored)

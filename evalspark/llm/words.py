@@ -7,8 +7,10 @@ and the result is gathered for all its occurrences with numpy.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 6_000_000
 CACHED_WORDS = 600_000
-SPACE_IN_A_RUN = r"[\t-\r\x1c-\x1f\x{85}\p{Z}] | [\t-\r\x1c-\x1f\x{85}\p{Z}]"
+JOINED_WORDS = 256
+HASHED_BYTES = 4_000_000
 
 
 def as_texts(column: pa.Array) -> pa.Array:
@@ -50,13 +53,65 @@ def bounds(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and the offsets of the texts in them."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _blank_after(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character that starts at each place is white space or a control character, in ASCII or beyond."""
+    first, second = raw[at], raw[np.minimum(at + 1, len(raw) - 1)]
+    wide = (first == 0xC2) & ((second == 0x85) | (second == 0xA0)) | (first == 0xE1) & (second == 0x9A)
+    wide |= (first == 0xE2) & ((second == 0x80) | (second == 0x81)) | (first == 0xE3) & (second == 0x80)
+    return (first <= 0x20) | (first == 0x7F) | wide
+
+
+def _blank_before(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The same for the character that ends before each place."""
+    two, three = np.maximum(at - 2, 0), np.maximum(at - 3, 0)
+    ascii_blank = (raw[at - 1] <= 0x20) | (raw[at - 1] == 0x7F)
+    return ascii_blank | (raw[at - 1] >= 0x80) & (_blank_after(raw, two) | _blank_after(raw, three))
+
+
+def word_cuts(raw: np.ndarray, offsets: np.ndarray, marks: bool) -> np.ndarray:
+    """Places that cut texts into words, each with the space before it; all offsets of the texts are among them.
+
+    A text is cut before a space that stands between two characters that are not
+    white space. With ``marks`` it is also cut at a line feed that stands so, on
+    both sides, and between an ASCII letter or digit and one of ``.,;:!?``.
+    """
+    cut = np.zeros(len(raw) + 1, bool)
+    inner = np.zeros(len(raw) + 1, bool)
+    inner[1 : len(raw) - 1] = True
+    inner[offsets] = False
+    inner[np.maximum(offsets - 1, 0)] = False
+    for code in (0x20, 0x0A) if marks else (0x20,):
+        at = np.flatnonzero((raw == code) & inner[:-1])
+        at = at[~_blank_before(raw, at) & ~_blank_after(raw, at + 1)]
+        cut[at] = True
+        if code == 0x0A:
+            cut[at + 1] = True
+    if marks:
+        kind = np.zeros(256, np.uint8)
+        kind[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+        kind[list(b".,;:!?")] = 2
+        kinds = kind[raw]
+        cut[1:-1] |= (kinds[:-1] == 1) & (kinds[1:] == 2)
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
 class WordTokenizer:
     """Token ids of whole texts from a tokenizer of the ``tokenizers`` library.
 
-    No token of the supported vocabularies spans the boundary between a word
-    and a following space, so a text's ids are the ids of its words, each with
-    the space before it. A space can form one token with other white space next
-    to it, of any kind; texts that hold such runs are encoded in one piece.
+    The supported vocabularies split a text by kinds of characters before they
+    look for tokens, and none of their tokens spans a cut of ``word_cuts``. So a
+    text's ids are those of its words, and each distinct word is encoded once.
     Strings that look like special tokens are ordinary text.
     """
 
@@ -66,6 +121,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.lower_case = '"Lowercase"' in json.dumps(json.loads(definition).get("normalizer"))
+        ids, lengths = self.encode_whole([" ", "|"])
+        self.mark = ids[0] if lengths.tolist() == [0, 1] else None
         self._forget()
 
     def _forget(self) -> None:
@@ -73,49 +131,61 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
         self.offsets = np.zeros(1, np.int64)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, and each text's number of them."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words.
+
+        A vocabulary that drops spaces takes many words in one string, which is
+        faster, each closed by a mark that none of the words holds.
+        """
+        if self.mark is None:
+            return self.encode_whole(words)
+        ids, _ = self.encode_whole([" | ".join(words[k : k + JOINED_WORDS]) + " |" for k in range(0, len(words), JOINED_WORDS)])
+        is_mark = ids == self.mark
+        return ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1
 
     def _places(self, words: list[str]) -> np.ndarray:
-        """Place of each word's ids; a leading space marks the first word of a text."""
+        """Place of each word's ids."""
         if len(self.known) > CACHED_WORDS:
             self._forget()
         new = [w for w in words if w not in self.known]
-        if new:
-            got = self._encode([w[1:] if w[:1] == " " else " " + w for w in new])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, *got])
-            ends = self.offsets[-1] + np.cumsum([len(x) for x in got])
-            self.offsets = np.concatenate([self.offsets, ends])
+        marked = [w for w in new if "|" in w] if self.mark is not None else []
+        if marked:
+            new = [w for w in new if "|" not in w]
+        for group, encode in ((new, self._encode_words), (marked, self.encode_whole)):
+            if group:
+                ids, lengths = encode(group)
+                self.known.update(zip(group, range(len(self.known), len(self.known) + len(group))))
+                self.ids = np.concatenate([self.ids, ids])
+                self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the offsets of the texts in them."""
-        whole = np.flatnonzero(pc.match_substring_regex(texts, SPACE_IN_A_RUN).to_numpy(zero_copy_only=False))
-        if len(whole):
-            mask = np.zeros(len(texts), bool)
-            mask[whole] = True
-            texts_by_word = pc.if_else(pa.array(mask), pa.scalar("", pa.large_string()), texts)
-        else:
-            texts_by_word = texts
-        split = pc.split_pattern(texts_by_word, " ")
-        n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
-        coded = split.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        words = coded.dictionary.to_pylist()
-        first = (np.cumsum(n_words) - n_words)[n_words > 0]
-        leading, which = np.unique(codes[first], return_inverse=True)
-        codes[first] = len(words) + which
-        places = self._places(words + [" " + words[k] for k in leading])[codes]
+        raw, ends = text_bytes(texts)
+        if self.lower_case:
+            raw = LOWER_ASCII[raw]
+        words, codes, first = distinct_words(raw, ends, True)
+        places = self._places(words)[codes]
         lengths = self.offsets[places + 1] - self.offsets[places]
-        ids = self.ids[ragged(self.offsets[places], lengths)]
-        offsets = bounds(lengths)[bounds(n_words)]
-        if len(whole):
-            parts = np.split(ids, offsets[1:-1])
-            for row, got in zip(whole, self._encode(texts.take(pa.array(whole)).to_pylist())):
-                parts[row] = got
-            ids, offsets = np.concatenate(parts), bounds(np.array([len(x) for x in parts]))
-        return ids, offsets
+        return self.ids[ragged(self.offsets[places], lengths)], bounds(lengths)[first]
+
+
+LOWER_ASCII = np.arange(256, dtype=np.uint8)
+LOWER_ASCII[ord("A") : ord("Z") + 1] += 32
+
+
+def distinct_words(raw: np.ndarray, offsets: np.ndarray, marks: bool) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of texts cut by ``word_cuts``, the word at each place, and the offsets of the texts in the places."""
+    at = word_cuts(raw, offsets, marks)
+    words = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(raw)))
+    coded = words.dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.searchsorted(at, offsets)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -161,32 +231,35 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _known_powers[base][:n]
 
 
-def word_hashes(texts: pa.Array, lower_ascii: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, lower_ascii: bool = False, apart: Sequence[int] = BLANK_BYTES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hash of every word of the texts, one after another, each text's number of words, and each word's last bytes.
 
-    Words are runs without ASCII white space. A word's hash is a polynomial in
-    its bytes, read off running sums, so no word becomes a Python object.
+    Words are runs without the ASCII characters ``apart``, by default white
+    space. A word's hash is a polynomial in its bytes, read off running sums
+    over a few megabytes at a time, so no word becomes a Python object.
     """
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    if not int(sizes.sum()):
+    raw, offsets = text_bytes(texts)
+    if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64), np.zeros(0, np.int64)
-    begin = int(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset])
-    raw = np.frombuffer(texts.buffers()[2], np.uint8)[begin : begin + int(sizes.sum())]
     codes = np.arange(256, dtype=np.uint64) + np.uint64(1)
     if lower_ascii:
         codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    blank = np.zeros(256, bool)
-    blank[BLANK_BYTES] = True
-    solid = ~blank[raw]
+    between = np.zeros(256, bool)
+    between[list(apart)] = True
+    solid = ~between[raw]
     first = np.zeros(len(raw) + 1, bool)
-    starts_of_texts = np.cumsum(sizes) - sizes
-    first[starts_of_texts] = True
-    before = np.concatenate([[False], solid[:-1]])
-    starts = np.flatnonzero(solid & (~before | first[:-1]))
-    after = np.concatenate([solid[1:], [False]])
-    ends = np.flatnonzero(solid & (~after | first[1:])) + 1
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[raw] * _powers(MULTIPLIER, len(raw)), dtype=np.uint64)])
-    hashes = mixed((total[ends] - total[starts]) * _powers(INVERSE, len(raw))[starts])
-    counts = np.diff(np.searchsorted(starts, np.append(starts_of_texts, len(raw))))
+    first[offsets] = True
+    starts = np.flatnonzero(solid & (np.append(True, ~solid[:-1]) | first[:-1]))
+    ends = np.flatnonzero(solid & (np.append(~solid[1:], True) | first[1:])) + 1
+    hashes = np.zeros(len(starts), np.uint64)
+    for a, b in row_ranges(ends, HASHED_BYTES):
+        base = starts[a]
+        part = codes[raw[base : ends[b - 1]]]
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * _powers(MULTIPLIER, len(part)), dtype=np.uint64)])
+        begin, end = starts[a:b] - base, ends[a:b] - base
+        hashes[a:b] = mixed((total[end] - total[begin]) * _powers(INVERSE, len(part))[begin])
+    counts = np.diff(np.searchsorted(starts, offsets))
     last = codes[raw[ends - 1]] * np.uint64(256) + codes[raw[np.maximum(ends - 2, starts)]]
     return hashes, counts, last.astype(np.int64)

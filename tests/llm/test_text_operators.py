@@ -34,6 +34,12 @@ def plain_ids(name: str, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def plain_batch(name: str, texts: list[str]) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    tokenizer.encode_special_tokens = True
+    return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_ids_of_whole_texts(name):
     texts = [t or "" for t in TEXTS] + ["a \u00a0 \u00a0 b"]
@@ -41,6 +47,16 @@ def test_words_give_the_ids_of_whole_texts(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == [plain_ids(name, t) for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_mix_of_characters_gives_the_ids_of_whole_texts(name):
+    # Made-up texts of letters, marks, and white space of all kinds in any order.
+    parts = ["a", "B", "é", "Σ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u2003", "\u0085", ".", ",", "'s", "|", "3", "¿", "。", "\u0301", "<|endoftext|>", "-"]
+    choose = np.random.default_rng(7)
+    texts = ["".join(choose.choice(parts, choose.integers(0, 12))) for _ in range(3000)]
+    ids, offsets = word_tokenizer(tokenizer_definition(name)).encode(pa.array(texts, pa.large_string()))
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == plain_batch(name, texts)
+
+
 def test_token_files_round_trip(spark, docs):
     path = scratch_path(spark, "test")
     token_files.write_token_files(docs, path, tokenizer_definition("word_bpe_49k.json"), 2)
@@ -48,6 +64,9 @@ def test_token_files_round_trip(spark, docs):
     assert [r.doc_id for r in rows] == [None, *range(len(TEXTS))]
     assert [r.token_ids for r in rows] == [plain_ids("word_bpe_49k.json", t) + [2] for t in ["no id", *TEXTS]]
     assert [r.start for r in rows] == np.cumsum([0] + [r.n_tokens for r in rows])[:-1].tolist()
+    stored = spark.read.schema(token_files.STORED).parquet(path)
+    sums = {r.doc_id: r.ids_crc32 for r in token_files.with_checksum(stored).collect()}
+    assert sums == {r.doc_id: zlib.crc32(np.array(r.token_ids, "<u4").tobytes()) for r in rows}
 
 
 def test_packed_pieces_cover_every_document(docs):
