@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evalspark.llm.bag_minhash import signatures
@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 PASSES = 4
 SLOTS = 1 << 20
+COMMON = 16
+MOST_COMMON = 20_000_000
 SIGNED = "row long, doc_id long, copy1 long, copy2 long, bands array<long>, shingles array<int>"
 
 
@@ -144,48 +146,104 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["slot", "n"])
 
 
-def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
-    """Rows (node, size, token): so many of each text's rarest shingles that two texts alike by ``least`` share one.
+def shingle_use(bags: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each slot of a fixed table is used by shingles, and the common shingles in ascending order.
 
-    Shingles are ordered by how often their slot of a fixed table is used, then
-    by value. Any order common to all texts is right; this one keeps common
-    passages out. Repeats of a shingle in a text are tokens of their own.
+    A shingle is common if it occurs more than ``COMMON`` times, or more than
+    once in ``MOST_COMMON`` of all, which bounds how many there can be.
     """
     counts = map_batches(bags, _slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     used = np.zeros(SLOTS, np.int64)
     used[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    limit = max(COMMON, int(used.sum()) // MOST_COMMON)
+
+    def in_full_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shingles, _ in _bags(batches):
+            found, n = np.unique(shingles[used[shingles % SLOTS] > limit], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["shingle", "n"])
+
+    known = map_batches(bags, in_full_slots, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > limit)
+    return used, np.sort(known.select("shingle").toArrow()["shingle"].to_numpy())
+
+
+def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
+    """So many of each text's rarest shingles that two texts alike by ``least`` share one: node, size, token, common, held, part.
+
+    Common shingles come last, the others are ordered by how often their slot is
+    used, then by value. Any order that all texts share is right. Repeats of a
+    shingle in a text are tokens of their own. ``part`` identifies the multiset
+    of a text's common shingles, and ``held`` is their number.
+    """
+    used, common = shingle_use(bags)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, shingles, sizes in _bags(batches):
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((shingles, used[shingles % SLOTS], owner))
-            shingles, place = shingles[order], np.arange(len(order))
+            known = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(len(shingles), bool)
+            order = np.lexsort((shingles, used[shingles % SLOTS], known, owner))
+            shingles, known, place = shingles[order], known[order], np.arange(len(order))
             new = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))[: len(order)]
             repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+            token = mixed((shingles + (repeat << 32)).astype(np.uint64))
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(known, mixed(token), np.uint64(0)), dtype=np.uint64)])[bounds(sizes)]
+            part = (total[1:] - total[:-1]).view(np.int64)
             wanted = sizes - np.ceil(least * sizes - 1e-6).astype(np.int64) + 1
             at = np.flatnonzero(place - (np.cumsum(sizes) - sizes)[owner] < wanted[owner])
-            token = mixed((shingles[at] + (repeat[at] << 32)).astype(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [nodes.take(pa.array(owner[at])), pa.array(sizes[owner[at]]), pa.array(token)], ["node", "size", "token"]
-            )
+            who = owner[at]
+            held = np.diff(bounds(known)[bounds(sizes)])
+            columns = [nodes.take(pa.array(who)), sizes[who], token[at].view(np.int64), known[at], held[who], part[who]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "size", "token", "common", "held", "part"])
 
-    return map_batches(bags, rarest, "node long, size long, token long")
+    return map_batches(bags, rarest, "node long, size long, token long, common boolean, held long, part long")
 
 
-def untested_pairs(bags: DataFrame, classes: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """All pairs ``(a, b)`` of texts in different classes that can be alike by ``least``.
+def _can_be_alike(shared: Column, sizes: Column, least: float) -> Column:
+    """Whether two texts with so many shingles together are alike if they share so many."""
+    return shared * (1 + least) >= least * sizes - 1e-6
+
+
+def _between_classes(tokens: DataFrame, pairs_of: list[tuple[str, str]], least: float) -> DataFrame:
+    """Pairs of texts of different classes that share a token and can be alike, as ``held`` bounds what they share.
 
-    The largest class of a token is never joined with itself.
+    Of each pair, one text meets the first and the other the second condition of
+    one of ``pairs_of``. The largest class of a token is never joined with itself.
     """
-    tokens = written(rare_shingles(bags, least).join(classes, "node"), "tokens")
     by_class = tokens.groupBy("token", "class").agg(F.count("*").alias("n"))
     largest = by_class.groupBy("token").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
     tokens = written(tokens.join(largest.where("classes > 1").select("token", "largest"), "token"), "tokens")
-    one = tokens.where("class != largest").select("token", F.col("node").alias("x"), F.col("class").alias("x_class"), F.col("size").alias("x_size"))
-    alike = (F.least("size", "x_size") >= least * F.greatest("size", "x_size") - 1e-6) & (F.col("class") != F.col("x_class"))
+    alike = _can_be_alike(F.least("held", "x_held"), F.col("size") + F.col("x_size"), least) & (F.col("class") != F.col("x_class"))
     once = (F.col("class") == F.col("largest")) | (F.col("x") < F.col("node"))
-    pairs = one.join(tokens, "token").where(alike & once)
-    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    found = None
+    for one, other in pairs_of:
+        left = tokens.where(F.expr(one) & (F.col("class") != F.col("largest")))
+        left = left.select("token", F.col("node").alias("x"), F.col("class").alias("x_class"), F.col("size").alias("x_size"), F.col("held").alias("x_held"))
+        pairs = left.join(tokens.where(other), "token").where(alike & (once if len(pairs_of) == 1 else F.lit(True)))
+        pairs = pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+        found = pairs if found is None else found.unionByName(pairs)
+    return found
+
+
+def untested_pairs(bags: DataFrame, classes: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Pairs ``(a, b)`` that join all texts in different classes that are alike by ``least``, if only through others.
+
+    Two such texts share one of their rarest shingles. If it is not common, few
+    texts hold it, and all of them are paired. If it is, then all that the two
+    share is common, and how alike they are depends on their common parts and
+    their sizes alone. So of all texts with the same common part the smallest
+    stands for the others: whatever is alike to one of them is alike to it. It is
+    paired with the others, and with texts that have another common part. However
+    many unlike texts hold a passage, they are not paired with each other.
+    """
+    tokens = written(rare_shingles(bags, least).join(classes, "node"), "tokens")
+    common = tokens.where("common")
+    rare = tokens.where("not common").withColumn("held", F.col("size"))
+    smallest = common.groupBy("part").agg(F.min(F.struct("size", "node", "class")).alias("of_part"))
+    common = written(common.join(smallest, "part").withColumn("smallest", F.col("node") == F.col("of_part.node")), "common")
+    alike = _can_be_alike(F.col("held"), F.col("size") + F.col("of_part.size"), least)
+    same = common.where(alike & F.expr("not smallest and class != of_part.class")).select(F.least("node", "of_part.node").alias("a"), F.greatest("node", "of_part.node").alias("b"))
+    rare = _between_classes(rare, [("true", "true")], least)
+    other = _between_classes(common.drop("of_part"), [("true", "smallest"), ("smallest", "not smallest")], least)
+    return rare.unionByName(same).unionByName(other).distinct()
 
 
 def similar_texts(nodes: DataFrame, passes: int = PASSES) -> DataFrame:

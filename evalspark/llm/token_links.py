@@ -105,7 +105,9 @@ class Aligner:
         (a, n_a), (b, n_b) = ((ids[np.repeat(same, n)].astype(np.int64), n * same) for ids, n in tokens)
         end_a, end_b = (np.cumsum(t[2][ids]) for t, ids in zip(self.tables, (a, b)))
         word_end = np.cumsum(np.diff(ends) * same)
-        either, both = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b)
+        ending = np.zeros((2, int(word_end.max(initial=0)) + 1), bool)
+        ending[0, end_a] = ending[1, end_b] = True
+        either, both = np.flatnonzero(ending.any(axis=0)), np.flatnonzero(ending.all(axis=0))
         links = (a[np.searchsorted(end_a, either)] << ID_BITS) + b[np.searchsorted(end_b, either)]
         n_links, n_groups = (np.diff(np.searchsorted(x, word_end, side="right"), prepend=0) for x in (either, both))
 
@@ -146,6 +148,12 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return _aligners[key]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order, by a sort."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with their summed counts."""
     known, which = np.unique(np.concatenate(keys), return_inverse=True)
@@ -164,10 +172,10 @@ def linked_pairs(texts: DataFrame, definition: str, model: bytes) -> DataFrame:
             for begin, end in slices(column):
                 places, first, whole = align.words(column[begin:end])
                 text = np.repeat(np.arange(end - begin), np.diff(first))
-                both = np.unique((text * len(align.known) + places)[whole[text]])
+                both = _distinct((text * len(align.known) + places)[whole[text]])
                 text, place = both // max(1, len(align.known)), both % max(1, len(align.known))
                 n = align.offsets[place + 1] - align.offsets[place]
-                linked = np.unique((np.repeat(text, n) << 2 * ID_BITS) + align.pairs[ragged(align.offsets[place], n)])
+                linked = _distinct((np.repeat(text, n) << 2 * ID_BITS) + align.pairs[ragged(align.offsets[place], n)])
                 pairs, documents = np.unique(linked & ((1 << 2 * ID_BITS) - 1), return_counts=True)
                 keys.append(pairs)
                 counts.append(documents)
