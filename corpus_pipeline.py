@@ -8,6 +8,7 @@ known by its doc_id: rows that repeat the id of a kept document stay with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evalspark.llm.common import written
 from evalspark.llm.exact_dedup import halves, mark_copies
@@ -22,8 +23,16 @@ def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a text or without any letter."""
-    return docs.where(language(docs["text"], train_languages(docs))["lang"] != UNDETERMINED)
+    """Drop documents in no language, and name the language of those that lack it.
+
+    A document without a text or without any letter is in no language. Where no
+    document names its language nothing can be learned, and ``lang`` stays null.
+    """
+    model = train_languages(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = docs.withColumn("lang", F.struct("lang", language(docs["text"], model)["lang"].alias("found")))
+    return found.where(found["lang.found"] != UNDETERMINED).withColumn("lang", F.coalesce("lang.lang", "lang.found"))
 
 
 def one_of_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
