@@ -18,9 +18,19 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+END_OF_TEXT = "\u2404 end of text"
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; invalid text gives ``NULL``. Text after a complete value is ignored."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; invalid text, also after a complete value, gives ``NULL``.
+
+    Spark's parser ignores what follows the first value. So the text is parsed as
+    the first element of an array whose second and last element marks its end. The
+    parsed array is bound to a lambda variable, so that it is parsed once.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_TEXT}"]')))
+    whole = lambda v: F.when(get(v, "$[1]", "string") == F.lit(END_OF_TEXT), get(v, "$[0]"))
+    return F.get(F.transform(F.array(array), whole), 0)
 
 
 def get(v: Column, path: str, type_name: str = "variant") -> Column:
@@ -38,6 +48,17 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "struct<probe: variant>").isNotNull(), F.lit(False))
 
 
+def is_blank(v: Column) -> Column:
+    """True when the variant is missing, null, false, 0 or empty."""
+    kind = F.schema_of_variant(v)
+    number = kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") | kind.startswith("FLOAT")
+    return (
+        F.when(v.isNull() | (kind == F.lit("VOID")), F.lit(True))
+        .when(number, F.coalesce(get(v, "$", "double") == F.lit(0.0), F.lit(False)))
+        .otherwise(F.to_json(v).isin("false", '""', "[]", "{}"))
+    )
+
+
 def has_key(v: Column, path: str) -> Column:
     """True when ``path`` exists, even if it holds JSON null."""
     return get(v, path).isNotNull()

@@ -16,9 +16,10 @@ Rules, in order:
    ``choices`` is a non-empty array, when that content is a non-empty string.
 5. Tokens come from ``usage.total_tokens`` of the last parsed chunk only, 0 if
    it has no usage or no total; they are never summed.
-6. A chunk that is not an object, a null (or non-object) delta, or a last
-   chunk whose usage is null or not an object makes the reply not ok:
-   answer null, tokens 0. No end marker, or no chunks at all, is still ok.
+6. A chunk, first choice or delta that is null or not an object, choices that
+   are neither blank nor an array, content that is neither blank nor text, or a
+   last chunk whose usage is null or not an object makes the reply not ok:
+   answer null, tokens 0. Blank is null, false, 0 or empty. No end marker, or no chunks at all, is still ok.
 
 The fold is split into three stages (:func:`chunks`, :func:`parts`,
 :func:`result`) that callers materialise as separate columns, so each parse
@@ -75,10 +76,13 @@ def payload_chunks(payloads: Column) -> Column:
 def _chunk_problem(chunk: Column) -> Column:
     first = J.get(chunk, "$.choices[0]")
     delta = J.get(chunk, "$.choices[0].delta")
+    content = J.get(chunk, "$.choices[0].delta.content")
     return (
         F.when(~J.is_object(chunk), F.lit("chunk is not a JSON object"))
+        .when(first.isNull() & ~J.is_blank(J.get(chunk, "$.choices")), F.lit("choices is not an array"))
         .when(first.isNotNull() & ~J.is_object(first), F.lit("choices[0] is not an object"))
         .when(delta.isNotNull() & ~J.is_object(delta), F.lit("delta is null or not an object"))
+        .when(content.isNotNull() & (F.schema_of_variant(content) != "STRING") & ~J.is_blank(content), F.lit("content is not text"))
     )
 
 

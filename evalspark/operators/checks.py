@@ -44,6 +44,7 @@ def report_facts(reports: DataFrame) -> DataFrame:
         F.count_if(F.col("stream") == F.lit(True)).alias("n_streamed"),
         F.count_if(F.col("stream") == F.lit(False)).alias("n_plain"),
         F.count_if(ok & ~marked & ~F.col("http_status").eqNullSafe(F.lit(200))).alias("n_not_200"),
+        F.count_if(data_ok & ~F.col("http_status").eqNullSafe(F.lit(200))).alias("n_data_not_200"),
         F.count_if(data_ok & null_or_empty(F.col("answer"))).alias("n_empty_answer"),
         F.count_if(data_ok & (tokens == F.lit(0))).alias("n_zero_tokens"),
         F.coalesce(F.sum(tokens), F.lit(0)).cast("bigint").alias("tokens_all"),
@@ -135,7 +136,7 @@ def validation_verdicts(
         ("successes", F.col("n_success"), F.lit(successes), F.col("n_success") == F.lit(successes)),
         ("streamed", F.col("n_streamed"), F.lit(streamed), F.col("n_streamed") == F.lit(streamed)),
         ("plain", F.col("n_plain"), F.lit(plain), F.col("n_plain") == F.lit(plain)),
-        ("success_http_200", F.col("n_not_200"), F.lit(0), F.col("n_not_200") == F.lit(0)),
+        ("success_http_200", F.col("n_data_not_200"), F.lit(0), F.col("n_data_not_200") == F.lit(0)),
         ("answers_present", F.col("n_empty_answer"), F.lit(0), F.col("n_empty_answer") == F.lit(0)),
         ("tokens_nonzero", F.col("n_zero_tokens"), F.lit(0), F.col("n_zero_tokens") == F.lit(0)),
         ("total_tokens", F.col("tokens_all"), F.lit(0), F.col("tokens_all") > F.lit(0)),

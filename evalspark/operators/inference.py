@@ -9,6 +9,7 @@ sending a prompt again.
 
 from __future__ import annotations
 
+import json
 import os
 import socket
 import time
@@ -106,6 +107,22 @@ def unconfigured_transport(url: str, body: bytes, headers: dict, stream: bool, t
     raise EndpointUnreachable("no endpoint configured")
 
 
+def echo_transport(url: str, body: bytes, headers: dict, stream: bool, timeout: float) -> tuple[int, str]:
+    """Transport for rehearsals: answers with the question itself and sends nothing.
+
+    The reply comes in the requested mode and counts one token per character; a
+    question that is null is refused with status 400.
+    """
+    content = json.loads(body)["messages"][0]["content"]
+    if content is None:
+        return 400, json.dumps({"error": {"message": "content is null"}})
+    usage = {"total_tokens": len(content)}
+    if not stream:
+        return 200, json.dumps({"choices": [{"message": {"role": "assistant", "content": content}}], "usage": usage})
+    chunks = [{"choices": [{"delta": {"content": content}}]}, {"choices": [], "usage": usage}]
+    return 200, "".join(f"data: {json.dumps(c)}\n\n" for c in chunks) + "data: [DONE]\n\n"
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """Where and how to call the chat-completions endpoint.

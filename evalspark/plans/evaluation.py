@@ -8,15 +8,20 @@ copy-removing shuffle moves only the rows and columns the answer needs.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from evalspark import config, schemas
 from evalspark.functions.text import contains_text, replace_text
 from evalspark.operators import relational as R
 from evalspark.operators import stats as S
 from evalspark.sources import sinks
-from evalspark.sources.tables import read_table, read_table_if_exists, stored_table
+from evalspark.sources.tables import read_table, read_table_if_exists, scan_csv, stored_table
 
 EVAL_COLUMNS = schemas.EVAL_SCORES.fieldNames()
 ITEM_COLUMNS = ["row_id", "model", "category", "score", "passed", "tokens"]
@@ -366,6 +371,71 @@ def eval_report(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return written
 
 
+def csv_eval_report(spark: SparkSession, scores_path: str, meta_path: str, out: str) -> DataFrame:
+    """The evaluation report from CSV files of items and of model metadata.
+
+    Every record counts, also equal ones, and a model listed twice gives two rows.
+    Without a metadata file the metadata columns are null. The report is written
+    as a typed dataset and as CSV for spreadsheets, each replacing an earlier one.
+    """
+    fields = [schemas.EVAL_SCORES[c] for c in ("model", "category", "score", "passed", "tokens")]
+    records = scan_csv(spark, scores_path, T.StructType(fields))
+    meta_type = T.StructType([schemas.MODEL_META[c] for c in ("model", "provider", "max_tokens")])
+    try:
+        meta = scan_csv(spark, meta_path, meta_type)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        meta = spark.createDataFrame([], meta_type)
+    sinks.write_report(records.join(meta, "model", "left"), f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    sinks.write_spreadsheet_csv(report, f"{out}/report_csv")
+    return report
+
+
+def run_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's mean score per category and run, beside the run before that has one.
+
+    Runs are in order of their first scored item. Windows see one row per model,
+    category and run, never single items.
+    """
+    rows = items(scores(spark, folder), ["run_id", "scored_at", "model", "category", "score"])
+    groups = rows.groupBy("run_id", "model", "category").agg(F.avg("score").alias("score_mean"), F.min("scored_at").alias("first"))
+    started = groups.groupBy("run_id").agg(F.min("first").alias("started"))
+    complete = groups.where("model IS NOT NULL AND category IS NOT NULL AND score_mean IS NOT NULL")
+    before = Window.partitionBy("model", "category").orderBy("started", "run_id")
+    beside = complete.join(started, "run_id").select(
+        "model",
+        "category",
+        "run_id",
+        "score_mean",
+        F.lag("run_id").over(before).alias("prev_run_id"),
+        F.lag("score_mean").over(before).alias("prev_score_mean"),
+    )
+    return beside.withColumn("dropped", F.col("score_mean") < F.col("prev_score_mean"))
+
+
+def suggest_model_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluated model names that have no metadata, with the listed names they are alike to.
+
+    Names are alike if they differ only in Unicode compatibility forms, case, ``_``
+    for ``-`` and outer white space. Each distinct name is normalised once.
+    """
+    config.ship_code()
+
+    @F.arrow_udf("string")
+    def plain(names: pa.Array) -> pa.Array:
+        form = lambda n: unicodedata.normalize("NFKC", n).lower().replace("_", "-").strip()
+        return pa.array([None if n is None else form(n) for n in names.to_pylist()], pa.string())
+
+    counted = items(scores(spark, folder), ["model"]).where("model IS NOT NULL").groupBy("model").agg(F.count("*").alias("n_items"))
+    listed = read_table(spark, folder, "model_meta").select("model").distinct()
+    alike = listed.groupBy(plain("model").alias("form")).agg(F.array_sort(F.collect_set("model")).alias("suggestions"))
+    unlisted = counted.join(listed, "model", "left_anti").withColumn("form", plain("model"))
+    none = F.array().cast("array<string>")
+    return unlisted.join(alike, "form", "left").select("model", "n_items", F.coalesce("suggestions", none).alias("suggestions"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their own
 # names. Each states what the job of the same name returns; tests compare
@@ -566,3 +636,14 @@ SELECT e.row_id, e.run_id, e.model, e.category, e.task, e.score, e.passed, e.tok
        e.ingested_at, m.provider, m.max_tokens
 FROM (SELECT DISTINCT * FROM eval_scores) e LEFT JOIN model_meta m ON m.model = e.model
 """
+
+RUN_REGRESSIONS_SQL = """
+WITH items AS (SELECT DISTINCT row_id, run_id, model, category, score, scored_at FROM eval_scores),
+     runs AS (SELECT run_id, min(scored_at) AS started FROM items GROUP BY run_id),
+     means AS (SELECT model, category, run_id, avg(score) AS score_mean FROM items
+               WHERE model IS NOT NULL AND category IS NOT NULL AND score IS NOT NULL GROUP BY ALL),
+     beside AS (SELECT means.*, lag(run_id) OVER w AS prev_run_id, lag(score_mean) OVER w AS prev_score_mean
+                FROM means JOIN runs USING (run_id)
+                WINDOW w AS (PARTITION BY model, category ORDER BY started, run_id))
+SELECT *, score_mean < prev_score_mean AS dropped FROM beside
+"""

@@ -306,7 +306,7 @@ def inference_report(spark: SparkSession, folder: str, out: str | None = None, s
     """
     path = out or config.work_path(spark, "inference_report", folder)
     rows = inference_result_rows(spark, folder, store)
-    sinks.write_report(rows.repartition("batch_id"), path, partition_by=["batch_id"])
+    sinks.write_report(rows.hint("rebalance", "batch_id"), path, partition_by=["batch_id"])
     written = spark.read.schema(rows.schema).parquet(path)
     return written.select("batch_id", "prompt_id", "question", "answer", "tokens", "stream", "status", "http_status")
 
@@ -381,6 +381,71 @@ def batch_call(
     return stored_replies(spark, path)
 
 
+def send_and_report(
+    spark: SparkSession,
+    folder: str,
+    endpoint: I.Endpoint | None = None,
+    transport: I.Transport | None = None,
+    store: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """The whole inference run: send what has no reply yet, then report on all replies.
+
+    Each new reply is stored before anything is parsed, and the report reads it
+    from the store, so a second run sends nothing and returns the same rows.
+    Without an endpoint the run is a rehearsal: :func:`~evalspark.operators.inference.echo_transport`
+    answers every prompt with its own question inside the job.
+    """
+    path = store or config.work_path(spark, "send_and_report", folder, "replies")
+    if endpoint is None and transport is None:
+        endpoint, transport = I.Endpoint(url="echo:", pause_s=0.0), I.echo_transport
+    batch_call(spark, folder, endpoint, transport, store=path)
+    return inference_report(spark, folder, out or config.work_path(spark, "send_and_report", folder, "report"), store=path)
+
+
+def _successful(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+    """Classified attempts once each, their answers and tokens null unless they succeeded.
+
+    Not filtered: a filter would repeat the parse of the body inside itself.
+    """
+    rows = I.classify_replies(replies(spark, folder), keep=keep)
+    ok = F.col("status") == F.lit(schemas.SUCCESS)
+    kept = rows.select("reply_id", "prompt_id", "stream", ok.alias("ok"), F.when(ok, F.col("answer")).alias("answer"), F.when(ok, F.col("tokens")).alias("tokens"), *keep)
+    return kept
+
+
+def reuse_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Waiting prompts that a stored reply answers: the same question to the same model.
+
+    Of all replies that fit, the latest one is taken. Replies are reduced to one
+    per model and question before they meet the waiting prompts.
+    """
+    questions = prompts(spark, folder).where(F.col("question").isNotNull()).select("prompt_id", "model", "question")
+    waiting = questions.join(replies(spark, folder).select("prompt_id"), "prompt_id", "left_anti")
+    usable = F.when(F.col("answer") != F.lit(""), F.struct("received_at", "reply_id", "answer", "tokens"))
+    latest = (
+        _successful(spark, folder, "received_at")
+        .join(questions, "prompt_id")
+        .groupBy("model", "question")
+        .agg(F.max(usable).alias("reply"))
+        .where(F.col("reply").isNotNull())
+    )
+    return waiting.join(latest, ["model", "question"]).select("prompt_id", "reply.reply_id", "reply.answer", "reply.tokens")
+
+
+def stream_vs_plain_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tokens of streamed and of plain successful replies, side by side for each model."""
+    rows = R.one_per_key(_successful(spark, folder).drop("answer"), ["reply_id"])
+    models = prompts(spark, folder).select("prompt_id", "model")
+    tokens = F.col("tokens")
+    stats = rows.join(models, "prompt_id").groupBy("model").agg(
+        F.avg(F.when(F.col("stream"), tokens)).alias("streamed_tokens_mean"),
+        F.avg(F.when(~F.col("stream"), tokens)).alias("plain_tokens_mean"),
+        F.count_if("ok").alias("n"),
+    )
+    return stats.where(F.col("n") > F.lit(0)).drop("n")
+
+
 def sse_lines_folded(lines: DataFrame) -> DataFrame:
     """Fold the live-log lines of each reply (copies removed, in ``seq`` order).
 

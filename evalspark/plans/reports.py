@@ -153,6 +153,7 @@ facts AS (
          count(*) FILTER (WHERE stream) AS n_streamed,
          count(*) FILTER (WHERE stream = false) AS n_plain,
          count(*) FILTER (WHERE ok AND question IS DISTINCT FROM '【统计】' AND http_status IS DISTINCT FROM 200) AS n_not_200,
+         count(*) FILTER (WHERE ok AND NOT is_totals AND http_status IS DISTINCT FROM 200) AS n_data_not_200,
          count(*) FILTER (WHERE NOT is_totals AND ok AND coalesce(answer, '') = '') AS n_empty_answer,
          count(*) FILTER (WHERE NOT is_totals AND ok AND tokens = 0) AS n_zero_tokens,
          CAST(coalesce(sum(tokens), 0) AS BIGINT) AS tokens_all,
@@ -226,7 +227,7 @@ SELECT run_id, 'rows' AS "check", CAST(n_rows AS DOUBLE) AS observed, 20.0 AS ex
 UNION ALL SELECT run_id, 'successes', n_success, 20, n_success = 20 FROM facts
 UNION ALL SELECT run_id, 'streamed', n_streamed, 5, n_streamed = 5 FROM facts
 UNION ALL SELECT run_id, 'plain', n_plain, 15, n_plain = 15 FROM facts
-UNION ALL SELECT run_id, 'success_http_200', n_not_200, 0, n_not_200 = 0 FROM facts
+UNION ALL SELECT run_id, 'success_http_200', n_data_not_200, 0, n_data_not_200 = 0 FROM facts
 UNION ALL SELECT run_id, 'answers_present', n_empty_answer, 0, n_empty_answer = 0 FROM facts
 UNION ALL SELECT run_id, 'tokens_nonzero', n_zero_tokens, 0, n_zero_tokens = 0 FROM facts
 UNION ALL SELECT run_id, 'total_tokens', tokens_all, 0, tokens_all > 0 FROM facts

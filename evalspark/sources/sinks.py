@@ -36,7 +36,7 @@ def write_keyed_report(df: DataFrame, key: str, path: str) -> None:
     write_report(df.select(key, *rest).orderBy(key), path)
 
 
-def spreadsheet_columns(df: DataFrame) -> DataFrame:
+def spreadsheet_columns(df: DataFrame, byte_order_mark: bool = True) -> DataFrame:
     """Cast a table to the text a spreadsheet user expects.
 
     Booleans read ``True``/``False``, timestamps ``yyyy-MM-dd HH:mm:ss.ffffff+00:00`` (session zone offset),
@@ -50,18 +50,18 @@ def spreadsheet_columns(df: DataFrame) -> DataFrame:
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         elif isinstance(field.dataType, T.TimestampType):
             c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSxxx")
-        name = BYTE_ORDER_MARK + field.name if i == 0 else field.name
+        name = BYTE_ORDER_MARK + field.name if i == 0 and byte_order_mark else field.name
         cols.append(c.alias(name))
     return df.select(*cols)
 
 
-def write_spreadsheet_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_spreadsheet_csv(df: DataFrame, path: str, single_file: bool = False, byte_order_mark: bool = True) -> None:
     """Write CSV with header, byte-order mark, ``True``/``False`` and no index column.
 
     Quotes inside fields are doubled and white space is kept as it is. The
     output replaces an earlier one at ``path``.
     """
-    out = spreadsheet_columns(df)
+    out = spreadsheet_columns(df, byte_order_mark)
     if single_file:
         out = out.coalesce(1)
     (

@@ -72,7 +72,8 @@ def scan_csv(
     With ``schema`` the columns are typed as declared; without it types are
     inferred and 32-bit integers are widened to 64 bits. ``True``/``False``
     read as booleans, doubled quotes as one quote, and quoted fields may span
-    lines.
+    lines. Line breaks in them stay as they are, unless the records themselves
+    end in CR LF: then a CR LF inside a field is read as LF.
     """
     reader = (
         spark.read.option("header", True)

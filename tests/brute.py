@@ -11,29 +11,33 @@ import re
 BAD = (False, None, 0)
 
 
-def json_or_none(text: str):
+def valid_json(text: str) -> list:
+    """The value of a JSON text, or nothing."""
     try:
-        return json.loads(text)
+        return [json.loads(text)]
     except ValueError:
-        return None
+        return []
 
 
 def fold_sse(lines: list[str]):
     """Cut at the end marker, parse what is left, then read the answer and the tokens off the list."""
     payloads = [line[6:] for line in lines if line.startswith("data: ")]
     marks = [p.strip() == "[DONE]" for p in payloads]
-    chunks = [json_or_none(p) for p in payloads[: marks.index(True) if any(marks) else None] if p.strip() != "null"]
-    chunks = [c for c in chunks if c is not None]
+    chunks = [c for p in payloads[: marks.index(True) if any(marks) else None] for c in valid_json(p)]
     if not all(isinstance(c, dict) for c in chunks):
         return BAD
-    firsts = [c["choices"][0] for c in chunks if isinstance(c.get("choices"), list) and c["choices"]]
+    if any(c.get("choices") and not isinstance(c["choices"], list) for c in chunks):
+        return BAD
+    firsts = [c["choices"][0] for c in chunks if c.get("choices")]
     if not all(isinstance(x, dict) and isinstance(x.get("delta", {}), dict) for x in firsts):
         return BAD
     contents = [x.get("delta", {}).get("content") for x in firsts]
+    if any(c and not isinstance(c, str) for c in contents):
+        return BAD
     usage = chunks[-1].get("usage", {}) if chunks else {}
     if not isinstance(usage, dict):
         return BAD
-    return (True, "".join(c for c in contents if isinstance(c, str)), usage.get("total_tokens", 0))
+    return (True, "".join(c for c in contents if c), usage.get("total_tokens", 0))
 
 
 def fold_body(body: str | None):

@@ -40,6 +40,7 @@ CASES = [
     (E.join_inner, E.JOIN_INNER_SQL, ()),
     (E.join_matched, E.JOIN_MATCHED_SQL, ()),
     (E.join_left, E.JOIN_LEFT_SQL, ()),
+    (E.run_regressions, E.RUN_REGRESSIONS_SQL, ()),
     (E.filter_not_null, E.FILTER_NOT_NULL_SQL, ()),
     (I.filter_null_or_empty, I.FILTER_NULL_OR_EMPTY_SQL, ()),
     (I.str_replace, I.STR_REPLACE_SQL, ()),

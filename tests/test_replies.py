@@ -187,6 +187,8 @@ def test_json_with_repeated_keys(spark):
         "null": "null",
         "": None,
         '{"a": ': None,
+        '{"a": 1} junk': None,
+        '{"a": 1} {"a": 1}': None,
     }
     J.allow_repeated_keys(spark)
     rows = spark.createDataFrame([(t,) for t in cases] + [(None,)], "text string")
@@ -194,19 +196,21 @@ def test_json_with_repeated_keys(spark):
     assert got == cases | {None: None}
 
 
-def test_streamed_content_that_is_no_string_is_skipped(spark):
+ODD_CHUNKS = [
+    'null', '5', '[]', '{}', '{"choices": null}', '{"choices": false}', '{"choices": {}}', '{"choices": {"a": 1}}', '{"choices": "x"}', '{"choices": ""}',
+    '{"choices": 0}', '{"choices": 0.0}', '{"choices": 7}', '{"choices": [null]}', '{"choices": [{}]}', '{"choices": [{"delta": null}]}', '{"choices": [{"delta": {}}]}',
+    *(f'{{"choices": [{{"delta": {{"content": {c}}}}}]}}' for c in ("5", "0", "0.0", "true", "false", "null", "[]", "[1]", "{}", '"0"', '""', '"x"')),
+    '{"usage": null}', '{"usage": {"total_tokens": null}}', '{"usage": 3}', '{"a": 1} junk', '{"a": 1}, {"b": 2}', '{"a": 1}] x', '{"usage": {"total_tokens": 4}} ',
+]
+
+
+def test_every_odd_chunk_folds_as_in_the_plain_version(spark):
+    """Made-up streams of a good chunk beside an odd one, in both orders."""
     from pyspark.sql import functions as F
 
     from evalspark.functions import sse
 
-    # A made-up stream whose first content is a number.
-    body = "\n\n".join(
-        f"data: {x}"
-        for x in (
-            '{"choices": [{"delta": {"content": 5}}]}',
-            '{"choices": [{"delta": {"content": "x"}}]}',
-            "[DONE]",
-        )
-    )
-    row = sse.with_body_fold(spark.createDataFrame([(body,)], "body string"), F.col("body"), "f").select("f.*").first()
-    assert (row.ok, row.answer, row.tokens) == (True, "x", 0)
+    good = 'data: {"choices": [{"delta": {"content": "ok"}}], "usage": {"total_tokens": 2}}'
+    bodies = [b for c in ODD_CHUNKS for b in (f"{good}\n\ndata: {c}\n\n", f"data: {c}\n\n{good}\n\ndata: [DONE]\n\n")]
+    rows = sse.with_body_fold(spark.createDataFrame([(b,) for b in bodies], "body string"), F.col("body"), "f").select("body", "f.*")
+    assert {r.body: (r.ok, r.answer, r.tokens) for r in rows.collect()} == {b: brute.fold_body(b) for b in bodies}
