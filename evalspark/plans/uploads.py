@@ -22,9 +22,8 @@ from evalspark.sources.tables import read_table
 # Columns an evaluation CSV file holds, in any order.
 UPLOAD_FIELDS = ("model", "category", "score", "passed", "tokens")
 
-# A comma is a separator when an even number of quotes follows it to the end
-# of the line, i.e. when it is outside double quotes.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for the commas between fields; two code points that no text may hold.
+_SEPARATOR = "\ufdd0\ufdd1"
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 PARSED_UPLOAD = T.StructType(
@@ -44,6 +43,12 @@ def uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "eval_uploads")
 
 
+def _split_fields(text: Column) -> Column:
+    """Fields of a line, split at commas outside double quotes, in one pass over the line."""
+    mark = lambda part, at: F.when(at % F.lit(2) == F.lit(0), F.replace(part, F.lit(","), F.lit(_SEPARATOR))).otherwise(part)
+    return F.split(F.array_join(F.transform(F.split(text, '"', -1), mark), '"'), _SEPARATOR, -1)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)
     text = F.when(field.rlike(r'(?s)^".*"\z'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -77,7 +82,7 @@ def classify_upload_lines(lines: DataFrame) -> DataFrame:
     )
     data = cleaned.where((F.col("line_no") > F.lit(1)) & (F.col("text") != F.lit("")))
     split = data.join(headers, "file_id", "left").withColumn(
-        "fields", F.transform(F.split(F.col("text"), _SEPARATOR, -1), _unquote)
+        "fields", F.transform(_split_fields(F.col("text")), _unquote)
     )
     fields, header = F.col("fields"), F.col("header")
     raw = {name: _field(fields, header, name) for name in UPLOAD_FIELDS}

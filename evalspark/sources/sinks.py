@@ -95,13 +95,22 @@ def store_buckets(spark, path: str, default: int) -> int:
         raise
 
 
+def within_range(stored: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``stored`` whose keys are between the lowest and the highest of ``df``; Parquet skips the others unread."""
+    ends = df.agg(*[end(k) for k in keys for end in (F.min, F.max)]).first()
+    for k, low, high in zip(keys, ends[::2], ends[1::2]):
+        stored = stored.where(F.col(k).between(F.lit(low), F.lit(high)))
+    return stored
+
+
 def insert_new_rows(
     df: DataFrame, path: str, keys: Sequence[str], buckets: int = 32, identical_copies: bool = False
 ) -> None:
     """Append the rows of ``df`` whose key is not yet stored at ``path``.
 
-    The store is partitioned by a hash bucket of the key. Each merge reads the
-    key columns of the store, and nothing else of it. Adaptive execution sizes
+    The store is partitioned by a hash bucket of the key. Each merge reads only
+    the key columns of the store, and of them only the row groups whose range
+    of keys meets that of ``df``: with ids that grow over time, the latest ones. Adaptive execution sizes
     the write tasks by the data: a large bucket is written by several tasks, and
     small ones share a task. Rows repeated within ``df`` are written once. Running
     the same input again appends nothing, which makes the merge safe to
@@ -120,7 +129,7 @@ def insert_new_rows(
     unique = df.distinct() if identical_copies else df.dropDuplicates(keys)
     fresh = unique.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(count)))
     if existing is not None:
-        seen = existing.select(KEY_BUCKET, *keys).withColumn("already_stored", F.lit(True))
+        seen = within_range(existing, df, keys).select(KEY_BUCKET, *keys).withColumn("already_stored", F.lit(True))
         fresh = (
             fresh.join(seen, [KEY_BUCKET, *keys], "left")
             .where(F.col("already_stored").isNull())

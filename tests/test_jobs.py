@@ -343,3 +343,15 @@ def test_stored_replies_reach_the_report_and_failures_are_sent_again(spark, tmp_
     P.batch_call(spark, folder, endpoint=endpoint, transport=FakeEndpoint(), store=store, retry=True)
     report = P.inference_report(spark, folder, out=str(tmp_path / "report"), store=store)
     assert {r.prompt_id for r in report.where("status = 'success'").collect()} >= pending
+
+
+def test_a_merge_reads_only_the_range_of_its_keys(spark, tmp_path):
+    path = str(tmp_path / "store")
+    sinks.insert_new_rows(spark.range(1000).withColumnRenamed("id", "k"), path, ["k"], buckets=2)
+    near = spark.range(990, 1010).withColumnRenamed("id", "k")
+    plan = sinks.within_range(sinks.read_existing(near, path), near, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(k,990)" in plan and "LessThanOrEqual(k,1009)" in plan
+    sinks.insert_new_rows(near, path, ["k"])
+    assert sorted(r.k for r in sinks.read_store(spark, path).collect()) == list(range(1010))
+    sinks.insert_new_rows(near.where("false"), path, ["k"])
+    assert sinks.read_store(spark, path).count() == 1010

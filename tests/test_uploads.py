@@ -124,3 +124,11 @@ def test_odd_line_ends_and_quotes(spark):
     got = {r.line_no: (r.bad, r.model) for r in classify_upload_lines(rows).collect()}
     assert [got[n][0] for n in (2, 3, 4, 5)] == [False, True, True, False]
     assert got[5][1] == "a b"
+
+
+def test_a_line_of_many_quotes_parses(spark):
+    # Made-up lines: one field of 40,000 quotes, and the same with one quote too few.
+    long = '"' + '""' * 20_000 + '"'
+    lines = [(1, 1, "model,category,score,passed,tokens"), (1, 2, f"{long},c,1,true,2"), (1, 3, f"{long[1:]},c,1,true,2")]
+    rows = U.classify_upload_lines(spark.createDataFrame(lines, "file_id long, line_no long, line string")).orderBy("line_no").collect()
+    assert [(r.line_no, r.bad) for r in rows] == [(2, False), (3, True)] and rows[0].model == '"' * 20_000
