@@ -28,7 +28,7 @@ from evalspark.llm.words import as_texts, bounds, mixed, row_ranges, slices, wor
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-PASSES = 4
+PASSES = 2
 SLOTS = 1 << 20
 COMMON = 16
 MOST_COMMON = 20_000_000
