@@ -12,7 +12,7 @@ then moves the small classified rows instead of the reply bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evalspark import config, schemas
@@ -461,6 +461,57 @@ def sse_lines_folded(lines: DataFrame) -> DataFrame:
     return folded.select("reply_id", "fold_.ok", "fold_.answer", "fold_.tokens")
 
 
+def pending_token_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, its waiting prompts and the tokens that they will probably use.
+
+    A prompt is expected to use the mean of earlier successful attempts of its
+    model and reply mode, or of all of them where there are none.
+    """
+    attempts = R.one_per_key(_successful(spark, folder).drop("answer"), ["reply_id"])
+    used = F.when(F.col("tokens") > F.lit(0), F.col("tokens"))
+    past = attempts.join(prompts(spark, folder).select("prompt_id", "model"), "prompt_id").groupBy("model", "stream").agg(
+        F.sum(used).alias("total"), F.count(used).alias("n")
+    )
+    overall = past.agg(F.try_divide(F.sum("total"), F.sum("n")).alias("mean")).scalar()
+    means = past.select("model", "stream", F.try_divide("total", "n").alias("mean"))
+    waiting = resume_pending_prompts(spark, folder).select("batch_id", "model", F.coalesce("stream", F.lit(False)).alias("stream"))
+    groups = waiting.groupBy("batch_id", "model", "stream").agg(F.count("*").alias("n"))
+    expected = groups.join(means, ["model", "stream"], "left").withColumn("mean", F.coalesce("mean", overall))
+    return expected.groupBy("batch_id").agg(F.sum("n").alias("n_waiting"), F.sum(F.col("n") * F.col("mean")).alias("tokens_expected"))
+
+
+def stream_stalls(spark: SparkSession, folder: str) -> DataFrame:
+    """When the text of each streamed answer could be read, and the longest wait within it.
+
+    A line can be read once it and all lines before it have arrived. Only lines
+    that add text count, and only replies that fold into a non-empty answer.
+    """
+    log = read_table(spark, folder, "sse_lines")
+    lines = R.one_per_key(log.select("reply_id", "seq", "line", "arrived_at"), ["reply_id", "seq"])
+    so_far = Window.partitionBy("reply_id").orderBy("seq")
+    texts = (
+        lines.withColumn("chunks", sse.chunks(F.array("line")))
+        .select(
+            "reply_id",
+            "seq",
+            F.unix_micros(F.max("arrived_at").over(so_far)).alias("at"),
+            F.max(F.col("line").startswith("data: ") & is_end_marker(sse_payload(F.col("line")))).over(so_far).alias("ended"),
+            F.char_length(sse.parts(F.col("chunks"))["text"]).alias("n_chars"),
+        )
+        .where("NOT ended AND n_chars > 0")
+        .select("reply_id", "at", (F.col("at") - F.lag("at").over(so_far)).alias("wait"))
+    )
+    # Taken as an aggregate: a plain filter on ok would parse every reply twice.
+    timed = texts.join(sse_lines_folded(log).select("reply_id", "ok"), "reply_id").groupBy("reply_id").agg(
+        F.count("*").alias("text_lines"),
+        F.timestamp_micros(F.min("at")).alias("first_text_at"),
+        ((F.max("at") - F.min("at")) / F.lit(1_000_000)).alias("reading_s"),
+        (F.coalesce(F.max("wait"), F.lit(0)) / F.lit(1_000_000)).alias("longest_stall_s"),
+        F.bool_and("ok").alias("ok"),
+    )
+    return timed.where("ok").drop("ok")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their own
 # names; tests compare each with the job of the same name.

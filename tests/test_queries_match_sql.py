@@ -6,6 +6,7 @@ from evalspark.plans import evaluation as E
 from evalspark.plans import inference as I
 from evalspark.plans import reports as R
 from evalspark.plans import uploads as U
+from evalspark.plans import verdict_changes as V
 
 from .compare import assert_same
 
@@ -68,6 +69,8 @@ CASES = [
     (R.append_summary, R.APPEND_SUMMARY_SQL, ()),
     (R.format_percent, R.FORMAT_PERCENT_SQL, ()),
     (U.reuploaded_files, U.REUPLOADED_FILES_SQL, ()),
+    (V.flaky_tasks, V.FLAKY_TASKS_SQL, ()),
+    (V.question_regressions, V.QUESTION_REGRESSIONS_SQL, ()),
 ]
 
 WRITING = [
