@@ -20,16 +20,15 @@ def connected_components(links: DataFrame, first: str = "a", second: str = "b")
     a, b = F.col(first).cast("long"), F.col(second).cast("long")
     stars = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).where(a.isNotNull() & b.isNotNull() & (a != b))
     stars = written(stars.distinct(), "links")
-    mark = None
     while True:
         both = stars.unionByName(stars.select(F.col("low").alias("node"), F.col("node").alias("low")))
-        lowest = both.groupBy("node").agg(F.least("node", F.min("low")).alias("root"))
+        near = both.groupBy("node").agg(F.min("low").alias("low"), F.count_if(F.col("low") < F.col("node")).alias("below"), F.count("*").alias("n"))
+        # In a finished star, only the centre has larger neighbours, and every other node has the centre alone.
+        if near.agg(F.count_if((F.col("below") > 0) & (F.col("n") > 1))).first()[0] == 0:
+            roots = stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+            return stars.select("node", F.col("low").alias("component")).unionByName(roots)
+        lowest = near.select("node", F.least("node", "low").alias("root"))
         larger = both.where("low > node").join(lowest, "node").select(F.col("low").alias("node"), F.col("root").alias("low"))
-        larger = written(larger.distinct(), "links")
         lowest = larger.groupBy("node").agg(F.min("low").alias("root"))
         smaller = larger.join(lowest, "node").where("low > root").select(F.col("low").alias("node"), F.col("root").alias("low"))
         stars = written(smaller.unionByName(lowest.select("node", F.col("root").alias("low"))).distinct(), "links")
-        was, mark = mark, stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, low))")).first()
-        if mark == was:
-            roots = stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
-            return stars.select("node", F.col("low").alias("component")).where("node != component").unionByName(roots)

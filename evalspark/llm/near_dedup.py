@@ -246,13 +246,21 @@ def untested_pairs(bags: DataFrame, classes: DataFrame, least: float = SIMILARIT
     return rare.unionByName(same).unionByName(other).distinct()
 
 
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, class) after joining those that ``links`` (a, b) connect; a class keeps its smallest node as its name."""
+    ends = [classes.select(F.col("node").alias(end), F.col("class").alias(f"{end}_class")) for end in ("a", "b")]
+    between = links.join(ends[0], "a").join(ends[1], "b")
+    known = connected_components(between, "a_class", "b_class").select(F.col("node").alias("class"), "component")
+    return classes.join(known, "class", "left").select("node", F.coalesce("component", "class").alias("class"))
+
+
 def similar_texts(nodes: DataFrame, passes: int = PASSES) -> DataFrame:
     """``node`` and ``class`` (its smallest node) of all texts in ``nodes`` (node, bands, shingles) with a near copy."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     bands = written(bands.join(shared, "band"), "bands")
     bags = written(nodes.select("node", "shingles").join(bands.select("node").distinct(), "node"), "bags")
-    links, classes, tried = None, bands.select("node", F.col("node").alias("class")).distinct(), None
+    classes, tried = bands.select("node", F.col("node").alias("class")).distinct(), None
     for turn in range(passes):
         pairs = written(_candidates(bands.join(classes, "node"), turn), "candidates")
         if turn == 0:
@@ -265,18 +273,11 @@ def similar_texts(nodes: DataFrame, passes: int = PASSES) -> DataFrame:
         if turn and pairs.isEmpty():
             break
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = written(verified(pairs, bags), "found")
-        links = found if links is None else links.unionByName(found)
-        known = connected_components(links)
-        classes = written(
-            bands.select("node").distinct().join(known, "node", "left").select("node", F.coalesce("component", "node").alias("class")),
-            "classes",
-        )
+        classes = written(joined_classes(classes, written(verified(pairs, bags), "found")), "classes")
     mixed_bands = bands.join(classes, "node").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     rest = written(bags.join(bands.join(mixed_bands, "band").select("node").distinct(), "node", "left_semi"), "mixed")
     found = written(verified(written(untested_pairs(rest, classes), "pairs"), bags), "found")
-    known = connected_components(links.unionByName(found))
-    return bands.select("node").distinct().join(known, "node", "left").select("node", F.coalesce("component", "node").alias("class"))
+    return joined_classes(classes, found)
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
