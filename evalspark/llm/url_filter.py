@@ -1,10 +1,12 @@
 """Allow or block urls by host and path rules, and by a list of canonical urls.
 
 The list is screened by a blocked Bloom filter: every listed url sets a few bits
-of a single block. Its size is fixed, so it is broadcast however long the list
-is, and it lets most urls leave without a shuffle. Only possible hits are joined
-with the list itself, which removes false positives. Everything is DataFrame
-expressions; no Python runs on the executors.
+of a single block. The number of blocks follows the length of the list, up to a
+bound that keeps the filter small enough to broadcast, and lets most urls leave
+without a shuffle. Only possible hits are joined with the list itself, which
+removes false positives; a list too long for the bound makes more of them, and the
+result stays the same. Everything is DataFrame expressions; no Python runs on the
+executors.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evalspark.llm.common import corpus_table
+from evalspark.llm.common import corpus_table, written
 
-BLOCKS = 1 << 15
+URLS_PER_BLOCK = 16
+MOST_BLOCKS = 1 << 20
 WORDS = 4
 
 # (verdict, host, start of the path); a rule is reported as host and path together.
@@ -62,8 +65,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<verdict:string,rule:string>")
 
 
-def _block(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(BLOCKS))
+def filter_blocks(n_urls: int) -> int:
+    """Blocks for a list of so many urls: under 1 % false positives up to 16 million urls."""
+    return min(MOST_BLOCKS, n_urls // URLS_PER_BLOCK + 1)
+
+
+def _block(url: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(url), F.lit(blocks))
 
 
 def _bits(url: Column) -> list[Column]:
@@ -76,34 +84,38 @@ def _bits(url: Column) -> list[Column]:
     ]
 
 
-def bloom_filter(listed: DataFrame) -> DataFrame:
-    """Blocked Bloom filter of the column ``canonical_url``: at most ``BLOCKS`` rows of ``WORDS`` 64-bit words."""
+def bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
+    """Blocked Bloom filter of the column ``canonical_url``: at most ``blocks`` rows of ``WORDS`` 64-bit words."""
     url = F.col("canonical_url")
-    rows = listed.where(url.isNotNull()).select(_block(url).alias("block"), *[b.alias(f"w{k}") for k, b in enumerate(_bits(url))])
+    rows = listed.where(url.isNotNull()).select(_block(url, blocks).alias("block"), *[b.alias(f"w{k}") for k, b in enumerate(_bits(url))])
     return rows.groupBy("block").agg(*[F.bit_or(f"w{k}").alias(f"w{k}") for k in range(WORDS)])
 
 
+def screened(urls: DataFrame, listed: DataFrame, blocks: int) -> DataFrame:
+    """``urls`` with a column ``possible``: false only if its ``canonical_url`` is not in the list."""
+    url = F.col("canonical_url")
+    bits = reduce(lambda a, b: a & b, [F.col(f"w{k}").bitwiseAND(b) == b for k, b in enumerate(_bits(url))])
+    return (
+        urls.withColumn("block", _block(url, blocks))
+        .join(F.broadcast(bloom_filter(listed, blocks)), "block", "left")
+        .withColumn("possible", F.coalesce(bits & url.isNotNull(), F.lit(False)))
+        .select(*urls.columns, "possible")
+    )
+
+
 def listed_urls(urls: DataFrame, listed: DataFrame) -> DataFrame:
     """``urls`` with a column ``listed``: whether its ``canonical_url`` is in the list.
 
     ``listed`` has a column ``canonical_url`` and may repeat urls or hold null.
-    A null url is never listed.
+    A null url is never listed. The distinct list is written once, as its length
+    sizes the filter.
     """
-    url = F.col("canonical_url")
-    bits = reduce(
-        lambda a, b: a & b, [F.col(f"w{k}").bitwiseAND(b) == b for k, b in enumerate(_bits(url))]
-    )
-    screened = (
-        urls.withColumn("block", _block(url))
-        .join(F.broadcast(bloom_filter(listed)), "block", "left")
-        .withColumn("possible", F.coalesce(bits & url.isNotNull(), F.lit(False)))
-        .select(*urls.columns, "possible")
-    )
-    known = listed.select("canonical_url").distinct().withColumn("found", F.lit(True))
-    hits = screened.where("possible").join(known, "canonical_url", "left")
+    known = written(listed.select("canonical_url").where("canonical_url IS NOT NULL").distinct(), "listed-urls")
+    passed = screened(urls, known, filter_blocks(known.count()))
+    hits = passed.where("possible").join(known.withColumn("found", F.lit(True)), "canonical_url", "left")
     return (
         hits.select(*urls.columns, F.coalesce("found", F.lit(False)).alias("listed"))
-        .unionByName(screened.where("not possible").select(*urls.columns, F.lit(False).alias("listed")))
+        .unionByName(passed.where("not possible").select(*urls.columns, F.lit(False).alias("listed")))
     )
 
 
