@@ -19,6 +19,8 @@ from evalspark.llm.common import corpus_table, map_batches, scratch_path, writte
 
 SHARED_BYTES = 1000
 CHUNK_BYTES = 8 << 10
+# The profile that the standard names for revisits of an equal payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SEGMENT_BYTES = 32 << 10
 RECORDS_PER_FILE = 2048
 LINE = "\r\n"
@@ -93,6 +95,7 @@ def write_archives(
         _field("Page-ID", F.col("page_id")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _field("WARC-Refers-To", F.col("refers_to")),
+        _field("WARC-Profile", F.when(F.col("refers_to").isNotNull(), F.lit(SAME_PAYLOAD))),
         _field("WARC-Segment-Number", F.when(F.col("count") > 1, number)),
         _field("WARC-Segment-Origin-ID", F.when(~first, F.col("record_id"))),
         _field("WARC-Segment-Total-Length", F.when((F.col("count") > 1) & (number == F.col("count")), F.col("total"))),

@@ -128,6 +128,8 @@ def test_archives_round_trip(spark):
         (k, len(b := (t or "").encode()), hashlib.sha1(b).hexdigest(), "revisit" if k in refers else "response", refers.get(k, 0))
         for k, _, t in rows
     )
+    profiles = spark.read.text(path).where("value LIKE 'WARC-Profile: %'").collect()
+    assert [r.value.strip() for r in profiles] == [f"WARC-Profile: {warc.SAME_PAYLOAD}"] * len(refers)
 
 
 def test_a_missing_segment_is_noticed(spark):
