@@ -167,12 +167,13 @@ def shingle_use(bags: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
-    """So many of each text's rarest shingles that two texts alike by ``least`` share one: node, size, token, common, held, part.
+    """So many of each text's rarest shingles that two texts alike by ``least`` share one: node, size, token, left, common, held, part.
 
     Common shingles come last, the others are ordered by how often their slot is
     used, then by value. Any order that all texts share is right. Repeats of a
-    shingle in a text are tokens of their own. ``part`` identifies the multiset
-    of a text's common shingles, and ``held`` is their number.
+    shingle in a text are tokens of their own. ``left`` is the number of a text's
+    shingles from this one on, ``part`` identifies the multiset of its common
+    shingles, and ``held`` is their number.
     """
     used, common = shingle_use(bags)
 
@@ -188,13 +189,14 @@ def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(known, mixed(token), np.uint64(0)), dtype=np.uint64)])[bounds(sizes)]
             part = (total[1:] - total[:-1]).view(np.int64)
             wanted = sizes - np.ceil(least * sizes - 1e-6).astype(np.int64) + 1
-            at = np.flatnonzero(place - (np.cumsum(sizes) - sizes)[owner] < wanted[owner])
+            left = np.cumsum(sizes)[owner] - place
+            at = np.flatnonzero(sizes[owner] - left < wanted[owner])
             who = owner[at]
             held = np.diff(bounds(known)[bounds(sizes)])
-            columns = [nodes.take(pa.array(who)), sizes[who], token[at].view(np.int64), known[at], held[who], part[who]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "size", "token", "common", "held", "part"])
+            columns = [nodes.take(pa.array(who)), sizes[who], token[at].view(np.int64), left[at], known[at], held[who], part[who]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "size", "token", "left", "common", "held", "part"])
 
-    return map_batches(bags, rarest, "node long, size long, token long, common boolean, held long, part long")
+    return map_batches(bags, rarest, "node long, size long, token long, left long, common boolean, held long, part long")
 
 
 def _can_be_alike(shared: Column, sizes: Column, least: float) -> Column:
@@ -203,20 +205,22 @@ def _can_be_alike(shared: Column, sizes: Column, least: float) -> Column:
 
 
 def _between_classes(tokens: DataFrame, pairs_of: list[tuple[str, str]], least: float) -> DataFrame:
-    """Pairs of texts of different classes that share a token and can be alike, as ``held`` bounds what they share.
+    """Pairs of texts of different classes that share a token and can be alike.
 
+    Two texts share nothing before the first token they have in common, so what
+    is ``left`` from there on bounds what they share.
     Of each pair, one text meets the first and the other the second condition of
     one of ``pairs_of``. The largest class of a token is never joined with itself.
     """
     by_class = tokens.groupBy("token", "class").agg(F.count("*").alias("n"))
     largest = by_class.groupBy("token").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
     tokens = written(tokens.join(largest.where("classes > 1").select("token", "largest"), "token"), "tokens")
-    alike = _can_be_alike(F.least("held", "x_held"), F.col("size") + F.col("x_size"), least) & (F.col("class") != F.col("x_class"))
+    alike = _can_be_alike(F.least("left", "x_left"), F.col("size") + F.col("x_size"), least) & (F.col("class") != F.col("x_class"))
     once = (F.col("class") == F.col("largest")) | (F.col("x") < F.col("node"))
     found = None
     for one, other in pairs_of:
         left = tokens.where(F.expr(one) & (F.col("class") != F.col("largest")))
-        left = left.select("token", F.col("node").alias("x"), F.col("class").alias("x_class"), F.col("size").alias("x_size"), F.col("held").alias("x_held"))
+        left = left.select("token", F.col("node").alias("x"), F.col("class").alias("x_class"), F.col("size").alias("x_size"), F.col("left").alias("x_left"))
         pairs = left.join(tokens.where(other), "token").where(alike & (once if len(pairs_of) == 1 else F.lit(True)))
         pairs = pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
         found = pairs if found is None else found.unionByName(pairs)
@@ -236,7 +240,7 @@ def untested_pairs(bags: DataFrame, classes: DataFrame, least: float = SIMILARIT
     """
     tokens = written(rare_shingles(bags, least).join(classes, "node"), "tokens")
     common = tokens.where("common")
-    rare = tokens.where("not common").withColumn("held", F.col("size"))
+    rare = tokens.where("not common")
     smallest = common.groupBy("part").agg(F.min(F.struct("size", "node", "class")).alias("of_part"))
     common = written(common.join(smallest, "part").withColumn("smallest", F.col("node") == F.col("of_part.node")), "common")
     alike = _can_be_alike(F.col("held"), F.col("size") + F.col("of_part.size"), least)

@@ -67,5 +67,17 @@ def test_unlike_texts_around_a_passage_are_not_paired(spark, n):
     assert (5, n) in pairs and len(pairs) <= 2 * n
 
 
+def test_groups_around_a_passage_are_not_paired(spark):
+    choose = random.Random(9)
+    rows = []
+    for group in range(10):
+        start = [choose.randrange(1 << 30) for _ in range(20)]
+        rows += [(len(rows) + k, 20 * group, list(range(164)) + start + [choose.randrange(1 << 30) for _ in range(16)]) for k in range(20)]
+    near = rows[5][2][:-4] + [choose.randrange(1 << 30) for _ in range(4)]
+    table = written(spark.createDataFrame([*rows, (200, 200, near)], "node long, class long, shingles array<int>"), "bags")
+    pairs = {tuple(r) for r in near_dedup.untested_pairs(table.select("node", "shingles"), table.select("node", "class")).collect()}
+    assert (5, 200) in pairs and len(pairs) <= 40
+
+
 def test_no_documents(spark):
     assert near_dedup.near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
