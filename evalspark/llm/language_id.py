@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evalspark.llm.common import corpus_table, ship_package
-from evalspark.llm.words import as_texts, slices
+from evalspark.llm.words import as_texts, row_ranges, slices
 
 UNDETERMINED = "und"
 SLOTS = (1 << 14) + 1
@@ -83,26 +83,39 @@ def gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
 def train_machine(texts: pa.Array, positive: np.ndarray, rounds: int = 150, loss_weight: float = 20.0) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss) over relative n-gram frequencies.
 
-    The classes weigh the same however many texts each has.
+    The classes weigh the same however many texts each has. The frequencies are
+    worked through in parts, as temporary copies of all would take more memory
+    than they do.
     """
     used, shares = [], []
     for counts in gram_counts(texts):
         used.append(np.flatnonzero(counts).astype(np.int32))
         shares.append((counts[used[-1]] / counts.sum()).astype(np.float32))
-    row = np.repeat(np.arange(len(texts)), [len(x) for x in used])
-    slot, value = np.concatenate(used), np.concatenate(shares)
+    sizes = np.array([len(x) for x in used], np.int64)
+    slot = np.concatenate(used)
+    del used
     spread = np.sqrt(np.bincount(slot, minlength=SLOTS) / len(texts)) + 0.05
-    value = value / spread[slot]
-    norm = np.sqrt(np.bincount(row, value**2, len(texts)))
-    value = value / norm[row]
+    value, norm, ends = np.concatenate(shares, dtype=np.float64), np.zeros(len(texts)), np.cumsum(sizes)
+    del shares
+    parts = [(slice(a, b), slice(ends[a] - sizes[a], ends[b - 1])) for a, b in row_ranges(ends, 200_000)]
+    for some, at in parts:
+        value[at] /= spread[slot[at]]
+        row = np.repeat(np.arange(len(sizes[some])), sizes[some])
+        norm[some] = np.sqrt(np.bincount(row, value[at] ** 2, len(sizes[some])))
+        value[at] /= norm[some][row]
     sign = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
     weights, ahead, bias, bias_ahead = np.zeros(SLOTS), np.zeros(SLOTS), 0.0, 0.0
     step = 1 / (1 + 4 * loss_weight)
     for k in range(rounds):
-        short = np.maximum(0, 1 - sign * (np.bincount(row, value * ahead[slot], len(texts)) + bias_ahead))
-        pull = 2 * loss_weight * share * sign * short
-        new = ahead - step * (ahead - np.bincount(slot, value * pull[row], SLOTS))
+        pull, pulled = np.zeros(len(texts)), np.zeros(SLOTS)
+        for some, at in parts:
+            row = np.repeat(np.arange(len(sizes[some])), sizes[some])
+            margin = np.bincount(row, value[at] * ahead[slot[at]], len(sizes[some])) + bias_ahead
+            short = np.maximum(0, 1 - sign[some] * margin)
+            pull[some] = 2 * loss_weight * share[some] * sign[some] * short
+            np.add.at(pulled, slot[at], value[at] * pull[some][row])
+        new = ahead - step * (ahead - pulled)
         new_bias = bias_ahead + step * pull.sum()
         momentum = k / (k + 3)
         ahead, bias_ahead = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)
@@ -216,7 +229,8 @@ def train_languages(
 def language(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` and ``score`` for each text.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. Each text is
+    judged once, even where a filter and the result both use the struct.
     """
 
     @F.arrow_udf("lang string, score double")
@@ -224,7 +238,8 @@ def language(text: Column, model: LanguageModel) -> Column:
         found, scores = model.predict(as_texts(column))
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return predict(text.cast("string"))
+    # Spark evaluates a deterministic function again for every filter it pushes below the result.
+    return predict.asNondeterministic()(text.cast("string"))
 
 
 def held_out(id_column: str = "doc_id") -> Column:

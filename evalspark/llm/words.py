@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 6_000_000
 CACHED_WORDS = 600_000
 JOINED_WORDS = 256
+ENCODED_TEXTS = 2_000
 HASHED_BYTES = 4_000_000
 
 
@@ -132,10 +133,17 @@ class WordTokenizer:
         self.offsets = np.zeros(1, np.int64)
 
     def encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after another, and each text's number of them."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+        """All ids one after another, and each text's number of them.
+
+        The library's results take far more memory than the ids, so a few texts
+        at a time are encoded.
+        """
+        found, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(texts), ENCODED_TEXTS):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts[k : k + ENCODED_TEXTS], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            found.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(found), np.concatenate(sizes)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words.

@@ -29,6 +29,11 @@ def test_documents_in_no_language_go_and_others_are_named(spark, rows):
     assert kept == {d: lang for d, _, lang in rows if d not in (101, 102)} | {100: "es"}
 
 
+def test_each_text_is_judged_once(spark, rows):
+    plan = after(spark, rows, corpus_pipeline.STAGES[:1])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_documents_stay_where_no_language_is_known(spark, rows):
     kept = after(spark, [(d, t, None) for d, t, _ in rows], corpus_pipeline.STAGES[:1]).collect()
     assert {r.doc_id for r in kept} == {d for d, _, _ in rows} - {101, 102}
