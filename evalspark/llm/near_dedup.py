@@ -6,12 +6,14 @@ Inside a band only the links to one pivot are tried, never all pairs, and every
 link is verified on the shingles themselves. Classes are the connected
 components of the verified links; further passes with other pivots look for
 links between different classes that still share a band. The texts of bands that
-stay mixed are then joined on their rarest shingles, of which two near copies
-share at least one, so no link between them is missed.
+stay mixed are tried with the plainest text that has a passage in common with
+them, then joined on their rarest shingles, of which two near copies share at
+least one, so no link between them is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +34,7 @@ PASSES = 2
 SLOTS = 1 << 20
 COMMON = 16
 MOST_COMMON = 20_000_000
+SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 SIGNED = "row long, doc_id long, copy1 long, copy2 long, bands array<long>, shingles array<int>"
 
 
@@ -167,13 +170,15 @@ def shingle_use(bags: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
-    """So many of each text's rarest shingles that two texts alike by ``least`` share one: node, size, token, left, common, held, part.
+    """So many of each text's rarest shingles that two texts alike by ``least`` share one: node, size, token, left, common, held, part and a sketch.
 
     Common shingles come last, the others are ordered by how often their slot is
     used, then by value. Any order that all texts share is right. Repeats of a
     shingle in a text are tokens of their own. ``left`` is the number of a text's
     shingles from this one on, ``part`` identifies the multiset of its common
-    shingles, and ``held`` is their number.
+    shingles, and ``held`` is their number. The bits of the sketch tell whether
+    an odd number of the text's shingles falls on each of them, so two texts
+    differ in at least as many shingles as their sketches do in bits.
     """
     used, common = shingle_use(bags)
 
@@ -194,9 +199,14 @@ def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
             who = owner[at]
             held = np.diff(bounds(known)[bounds(sizes)])
             columns = [nodes.take(pa.array(who)), sizes[who], token[at].view(np.int64), left[at], known[at], held[who], part[who]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "size", "token", "left", "common", "held", "part"])
+            bit = np.uint64(1) << (token >> np.uint64(56)) % np.uint64(64)
+            for k in range(len(SKETCH)):
+                odd = np.bitwise_xor.accumulate(np.append(np.uint64(0), np.where(token >> np.uint64(62) == k, bit, np.uint64(0))))[bounds(sizes)]
+                columns.append((odd[1:] ^ odd[:-1]).view(np.int64)[who])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "size", "token", "left", "common", "held", "part", *SKETCH])
 
-    return map_batches(bags, rarest, "node long, size long, token long, left long, common boolean, held long, part long")
+    schema = "node long, size long, token long, left long, common boolean, held long, part long"
+    return map_batches(bags, rarest, ", ".join([schema, *(f"{name} long" for name in SKETCH)]))
 
 
 def _can_be_alike(shared: Column, sizes: Column, least: float) -> Column:
@@ -208,26 +218,45 @@ def _between_classes(tokens: DataFrame, pairs_of: list[tuple[str, str]], least:
     """Pairs of texts of different classes that share a token and can be alike.
 
     Two texts share nothing before the first token they have in common, so what
-    is ``left`` from there on bounds what they share.
+    is ``left`` from there on bounds what they share. So do their sketches, which
+    tell apart texts that each lack another piece of what many texts hold.
     Of each pair, one text meets the first and the other the second condition of
     one of ``pairs_of``. The largest class of a token is never joined with itself.
     """
     by_class = tokens.groupBy("token", "class").agg(F.count("*").alias("n"))
     largest = by_class.groupBy("token").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
     tokens = written(tokens.join(largest.where("classes > 1").select("token", "largest"), "token"), "tokens")
-    alike = _can_be_alike(F.least("left", "x_left"), F.col("size") + F.col("x_size"), least) & (F.col("class") != F.col("x_class"))
+    sizes = F.col("size") + F.col("x_size")
+    differ = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"x_{name}"))) for name in SKETCH), F.lit(0))
+    alike = _can_be_alike(F.least("left", "x_left"), sizes, least) & _can_be_alike((sizes - differ) / 2, sizes, least)
+    alike &= F.col("class") != F.col("x_class")
     once = (F.col("class") == F.col("largest")) | (F.col("x") < F.col("node"))
     found = None
     for one, other in pairs_of:
         left = tokens.where(F.expr(one) & (F.col("class") != F.col("largest")))
-        left = left.select("token", F.col("node").alias("x"), F.col("class").alias("x_class"), F.col("size").alias("x_size"), F.col("left").alias("x_left"))
+        left = left.select("token", F.col("node").alias("x"), *(F.col(name).alias(f"x_{name}") for name in ["class", "size", "left", *SKETCH]))
         pairs = left.join(tokens.where(other), "token").where(alike & (once if len(pairs_of) == 1 else F.lit(True)))
         pairs = pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
         found = pairs if found is None else found.unionByName(pairs)
     return found
 
 
-def untested_pairs(bags: DataFrame, classes: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def with_plainest(rarest: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of a text and the plainest one of those about as long that share a common token with it.
+
+    The plainest text has the fewest shingles that are not common, as the
+    original of many versions has. Joined with it first, the versions need not be
+    paired with each other. Pairs within a class are left out.
+    """
+    common = rarest.where("common").join(classes, "node")
+    common = common.withColumn("scale", F.floor(F.log(F.col("size")) / math.log(1 / SIMILARITY)))
+    order = F.struct(F.col("size") - F.col("held"), -F.col("size"), "node")
+    plainest = common.groupBy("token", "scale").agg(F.min_by(F.struct("node", "class"), order).alias("plainest"))
+    pairs = common.join(plainest, ["token", "scale"]).where("class != plainest.class")
+    return pairs.select(F.least("node", "plainest.node").alias("a"), F.greatest("node", "plainest.node").alias("b")).distinct()
+
+
+def untested_pairs(bags: DataFrame, classes: DataFrame, least: float = SIMILARITY, rarest: DataFrame | None = None) -> DataFrame:
     """Pairs ``(a, b)`` that join all texts in different classes that are alike by ``least``, if only through others.
 
     Two such texts share one of their rarest shingles. If it is not common, few
@@ -237,8 +266,10 @@ def untested_pairs(bags: DataFrame, classes: DataFrame, least: float = SIMILARIT
     stands for the others: whatever is alike to one of them is alike to it. It is
     paired with the others, and with texts that have another common part. However
     many unlike texts hold a passage, they are not paired with each other.
+    ``rarest`` are the texts' rarest shingles, if they are known already.
     """
-    tokens = written(rare_shingles(bags, least).join(classes, "node"), "tokens")
+    rarest = rare_shingles(bags, least) if rarest is None else rarest
+    tokens = written(rarest.join(classes, "node"), "tokens")
     common = tokens.where("common")
     rare = tokens.where("not common")
     smallest = common.groupBy("part").agg(F.min(F.struct("size", "node", "class")).alias("of_part"))
@@ -280,7 +311,10 @@ def similar_texts(nodes: DataFrame, passes: int = PASSES) -> DataFrame:
         classes = written(joined_classes(classes, written(verified(pairs, bags), "found")), "classes")
     mixed_bands = bands.join(classes, "node").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     rest = written(bags.join(bands.join(mixed_bands, "band").select("node").distinct(), "node", "left_semi"), "mixed")
-    found = written(verified(written(untested_pairs(rest, classes), "pairs"), bags), "found")
+    rarest = written(rare_shingles(rest, SIMILARITY), "rarest")
+    found = written(verified(written(with_plainest(rarest, classes), "pairs"), bags), "found")
+    classes = written(joined_classes(classes, found), "classes")
+    found = written(verified(written(untested_pairs(rest, classes, rarest=rarest), "pairs"), bags), "found")
     return joined_classes(classes, found)
 
 

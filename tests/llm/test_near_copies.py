@@ -79,5 +79,28 @@ def test_groups_around_a_passage_are_not_paired(spark):
     assert (5, 200) in pairs and len(pairs) <= 40
 
 
+def test_versions_of_a_text_are_not_all_paired(spark):
+    choose = random.Random(3)
+    rows = [(0, list(range(146)))]
+    for node in range(1, 300):
+        bag = list(range(146))
+        for start in choose.sample(range(0, 140, 5), 3):
+            bag[start : start + 5] = [choose.randrange(1 << 30) for _ in range(5)]
+        rows.append((node, bag))
+    table = written(spark.createDataFrame(rows, "node long, shingles array<int>"), "bags")
+    classes = table.selectExpr("node", "node as class")
+    rarest = written(near_dedup.rare_shingles(table, 0.8), "rarest")
+    assert {tuple(r) for r in near_dedup.with_plainest(rarest, classes).collect()} == {(0, node) for node in range(1, 300)}
+
+    bags = {node: Counter(bag) for node, bag in rows[1:]}
+    alike = {(a, b) for a in bags for b in bags if a < b and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()}
+    versions = table.where("node > 0")
+    pairs = written(near_dedup.untested_pairs(versions, classes), "pairs")
+    assert pairs.count() <= len(alike) + 2 * len(rows)
+    expected = near_dedup.joined_classes(classes, spark.createDataFrame(sorted(alike), "a long, b long"))
+    found = near_dedup.joined_classes(classes, near_dedup.verified(pairs, table))
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_no_documents(spark):
     assert near_dedup.near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
