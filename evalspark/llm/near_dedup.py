@@ -34,6 +34,7 @@ PASSES = 2
 SLOTS = 1 << 20
 COMMON = 16
 MOST_COMMON = 20_000_000
+SORTED_SHINGLES = 250_000
 SKETCH = ["sketch0", "sketch1", "sketch2", "sketch3"]
 SIGNED = "row long, doc_id long, copy1 long, copy2 long, bands array<long>, shingles array<int>"
 
@@ -130,11 +131,11 @@ def _candidates(bands: DataFrame, turn: int) -> DataFrame:
     return bands.join(pivots, "band").where("class != pivot_class").groupBy(F.col("node").alias("a"), "b").count()
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Nodes, all their shingles, and each node's number of them, in parts of limited size."""
+def _bags(batches: Iterator[pa.RecordBatch], size: int = 1_000_000) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Nodes, all their shingles, and each node's number of them, in parts of about ``size`` shingles."""
     for batch in batches:
         sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        for begin, end in row_ranges(np.cumsum(sizes), 2_000_000):
+        for begin, end in row_ranges(np.cumsum(sizes), size):
             shingles = batch.column(1)[begin:end].flatten().to_numpy(zero_copy_only=False).view(np.uint32)
             yield batch.column(0)[begin:end], shingles.astype(np.int64), sizes[begin:end]
 
@@ -183,7 +184,7 @@ def rare_shingles(bags: DataFrame, least: float) -> DataFrame:
     used, common = shingle_use(bags)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, shingles, sizes in _bags(batches):
+        for nodes, shingles, sizes in _bags(batches, SORTED_SHINGLES):
             owner = np.repeat(np.arange(len(sizes)), sizes)
             known = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(len(shingles), bool)
             order = np.lexsort((shingles, used[shingles % SLOTS], known, owner))

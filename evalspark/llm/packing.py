@@ -23,6 +23,7 @@ from evalspark.llm.common import corpus_table, map_batches, written
 from evalspark.llm.words import as_texts, slices, tokenizer_definition, word_tokenizer
 
 SEQUENCE_TOKENS = 2048
+ENCODED_BYTES = 2_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -188,7 +189,7 @@ def token_pieces(
         tokenizer = word_tokenizer(definition)
         for batch in batches:
             texts = as_texts(batch.column(1))
-            for begin, end in slices(texts):
+            for begin, end in slices(texts, ENCODED_BYTES):
                 ids, offsets = tokenizer.encode(texts[begin:end])
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
                 offsets = offsets + np.arange(len(offsets))

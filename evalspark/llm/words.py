@@ -157,21 +157,30 @@ class WordTokenizer:
         is_mark = ids == self.mark
         return ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1) - 1
 
-    def _places(self, words: list[str]) -> np.ndarray:
-        """Place of each word's ids."""
+    def _places(self, words: list[str], repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of words one after another, their offsets by word, and the place of each of ``words`` among them.
+
+        Only ``repeated`` words are remembered. Most distinct words of a large
+        corpus hardly ever come again and would only take memory.
+        """
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.known]
-        marked = [w for w in new if "|" in w] if self.mark is not None else []
-        if marked:
-            new = [w for w in new if "|" not in w]
-        for group, encode in ((new, self._encode_words), (marked, self.encode_whole)):
-            if group:
-                ids, lengths = encode(group)
-                self.known.update(zip(group, range(len(self.known), len(self.known) + len(group))))
-                self.ids = np.concatenate([self.ids, ids])
-                self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        ids, offsets = self.ids, self.offsets
+        places = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
+        marked = np.fromiter(("|" in w for w in words), bool, len(words)) & (self.mark is not None)
+        for lasting in (True, False):
+            for encode, fits in ((self._encode_words, ~marked), (self.encode_whole, marked)):
+                at = np.flatnonzero((places < 0) & (repeated == lasting) & fits)
+                if len(at):
+                    new = [words[k] for k in at.tolist()]
+                    found, lengths = encode(new)
+                    places[at] = len(offsets) - 1 + np.arange(len(at))
+                    ids, offsets = np.concatenate([ids, found]), np.concatenate([offsets, offsets[-1] + np.cumsum(lengths)])
+                    if lasting:
+                        self.known.update(zip(new, places[at].tolist()))
+            if lasting:
+                self.ids, self.offsets = ids, offsets
+        return ids, offsets, places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the offsets of the texts in them."""
@@ -179,9 +188,10 @@ class WordTokenizer:
         if self.lower_case:
             raw = LOWER_ASCII[raw]
         words, codes, first = distinct_words(raw, ends, True)
-        places = self._places(words)[codes]
-        lengths = self.offsets[places + 1] - self.offsets[places]
-        return self.ids[ragged(self.offsets[places], lengths)], bounds(lengths)[first]
+        ids, starts, places = self._places(words, np.bincount(codes, minlength=len(words)) > 1)
+        places = places[codes]
+        lengths = starts[places + 1] - starts[places]
+        return ids[ragged(starts[places], lengths)], bounds(lengths)[first]
 
 
 LOWER_ASCII = np.arange(256, dtype=np.uint8)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from evalspark.llm import class_lm, language_id, packing, piece_sampling, token_files
 from evalspark.llm.common import scratch_path
-from evalspark.llm.words import tokenizer_definition, word_tokenizer
+from evalspark.llm.words import WordTokenizer, tokenizer_definition, word_tokenizer
 
 # Made-up texts with odd spacing, a written space sign, a special token's name and one very long text.
 TEXTS = [
@@ -57,6 +57,17 @@ def test_any_mix_of_characters_gives_the_ids_of_whole_texts(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == plain_batch(name, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_only_repeated_words_take_memory(name):
+    # Made-up words: two that come again and again, one of them with a bar, among thousands that do not.
+    texts = [f"again a|b rare{k}x r|{k}y" for k in range(3000)]
+    tokenizer = WordTokenizer(tokenizer_definition(name))
+    for _ in range(2):
+        ids, offsets = tokenizer.encode(pa.array(texts, pa.large_string()))
+        assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == plain_batch(name, texts)
+        assert len(tokenizer.known) == len(tokenizer.offsets) - 1 < 10
+
+
 def test_token_files_round_trip(spark, docs):
     path = scratch_path(spark, "test")
     token_files.write_token_files(docs, path, tokenizer_definition("word_bpe_49k.json"), 2)
